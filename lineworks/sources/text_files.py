@@ -38,14 +38,15 @@ def qualify(path: str) -> str:
 
 
 def check_output_path(output: str, inputs: Sequence[str]) -> None:
-    """Refuse an output path equal to, or containing, any input path.
+    """Refuse an output path equal to, containing, or inside any input path.
 
-    Overwriting such an output would delete the input before it is read.
+    Overwriting such an output would delete the input before it is read, or
+    mix the output into the input.
     """
     out = qualify(output).rstrip("/") + "/"
     for p in inputs:
         src = qualify(p.split("*")[0].split("?")[0].split("[")[0]).rstrip("/") + "/"
-        if src.startswith(out):
+        if src.startswith(out) or out.startswith(src):
             raise ValueError(f"output {output!r} equals or contains input {p!r}")
 
 
