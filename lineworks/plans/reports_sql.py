@@ -239,3 +239,7 @@ LEFT JOIN (SELECT file_id, byte_offset FROM event_lines WHERE line IS NOT NULL
   ON a.file_id = f.file_id
 WHERE f.file_id IN (SELECT file_id FROM hidden)
 GROUP BY f.file_id, f.path, f.kind"""
+
+PADDED_DATED_RECORDS_SQL = _with("record_lines") + f"""
+SELECT file_id, byte_offset, line || '|\\N' AS line
+FROM vis WHERE regexp_matches({_LAST}, '2015-0[1-5]')"""
