@@ -243,3 +243,9 @@ GROUP BY f.file_id, f.path, f.kind"""
 PADDED_DATED_RECORDS_SQL = _with("record_lines") + f"""
 SELECT file_id, byte_offset, line || '|\\N' AS line
 FROM vis WHERE regexp_matches({_LAST}, '2015-0[1-5]')"""
+
+REJECTED_KEY_VALUE_RESULTS_SQL = _with("result_lines") + """
+SELECT file_id, byte_offset, line FROM vis
+WHERE strpos(line, chr(9)) = 0
+   OR NOT regexp_full_match(substr(line, strpos(line, chr(9)) + 1), '[+-]?[0-9]+')
+   OR TRY_CAST(substr(line, strpos(line, chr(9)) + 1) AS BIGINT) IS NULL"""
