@@ -5,9 +5,13 @@ sort stays parallel and partition ``i`` holds keys no greater than those of
 partition ``i + 1``; written out, part files in name order are ascending.
 The 1-based position of each row in that written order is derived without
 funnelling rows anywhere: the sorted rows are tagged with their partition
-and in-partition index, saved to the shared checkpoint folder (so the
+and in-partition index, written once to the shared work folder (so the
 partition layout is fixed), and each partition's starting offset comes from
 a table with one row per partition.
+
+Columns with few distinct values (line lengths) take a counting sort
+instead: only their histogram is shuffled, and the sorted rows are generated
+in order.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineworks.session import work_dir
+from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
+from lineworks.session import scratch_path
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -29,14 +34,20 @@ def with_positions(spark: SparkSession, ordered: DataFrame, pos_col: str = "pos"
     """Add the 1-based position of each row in the partition-by-partition order.
 
     ``ordered`` must already be in its final order (for example the result of
-    :func:`total_sort`). The returned DataFrame keeps that partitioning, so
-    writing it keeps the order across part files.
+    :func:`total_sort`). Its rows are tagged with partition and index and
+    written once as a Parquet table in the shared work folder, which fixes
+    the layout; the per-partition counts then read only the 8-byte tag
+    column, and the rows get their offsets from a broadcast table with one
+    row per partition. Returns ``pos, *columns`` (row order not kept; the
+    ``pos`` column carries it).
     """
-    work_dir(spark)
-    tagged = ordered.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    path = scratch_path(spark, "ordered")
+    ordered.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
     part = F.shiftright("_row", _INDEX_BITS)
     index = F.col("_row").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.select(part.alias("_part")).groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, so one window partition is fine.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
@@ -47,6 +58,42 @@ def with_positions(spark: SparkSession, ordered: DataFrame, pos_col: str = "pos"
             .select((F.col("_start") + index + 1).cast("long").alias(pos_col), *cols))
 
 
+def counting_sort(spark: SparkSession, values: DataFrame, value_col: str, pos_col: str = "pos",
+                  max_distinct: int = MAX_BROADCAST_ROWS, chunk_rows: int = 1_000_000,
+                  rows_per_partition: int = 8_000_000) -> DataFrame:
+    """Sorted ``pos, value`` rows of a column with few distinct values.
+
+    Counts each value (a partially aggregated histogram), numbers the value
+    runs, and regenerates the rows run by run in chunks of at most
+    ``chunk_rows``; the chunk table is range-partitioned by start position,
+    so the output is in ``pos`` order across partitions and no value row is
+    ever shuffled. Falls back to a range sort when there are more than
+    ``max_distinct`` values.
+    """
+    hist_path = scratch_path(spark, "histogram")
+    values.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")).write.parquet(hist_path)
+    hist = spark.read.parquet(hist_path)
+    if not fits_broadcast(hist, max_distinct):
+        return sort_with_positions(spark, values.select(value_col), value_col, pos_col)
+    total = hist.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return spark.createDataFrame([], values.select(
+            F.lit(1).cast("long").alias(pos_col), value_col).schema)
+    before = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    runs = hist.select(value_col, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                       .alias("_start"))
+    chunk = F.lit(chunk_rows).cast("long")
+    chunks = (runs.select(value_col, "_n", "_start", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.expr(f"(_n - 1) div {chunk_rows}"))).alias("_k"))
+              .select(value_col, (F.col("_start") + F.col("_k") * chunk).alias("_from"),
+                      F.least(chunk, F.col("_n") - F.col("_k") * chunk).alias("_len")))
+    parts = max(1, -(-total // rows_per_partition))
+    ordered_chunks = chunks.repartitionByRange(parts, "_from").sortWithinPartitions("_from")
+    return ordered_chunks.select(
+        F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len"))).alias(pos_col),
+        F.col(value_col))
+
+
 def sort_with_positions(spark: SparkSession, df: DataFrame, key: str,
                         pos_col: str = "pos") -> DataFrame:
     """Total sort by ``key`` and number the rows: ``pos, *columns``."""

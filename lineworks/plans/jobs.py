@@ -19,7 +19,7 @@ from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, PAD_SUFFI
                                       RECORD_DATE_PATTERN, utf16_length)
 from lineworks.operators import integers, keys, lengths, records, words
 from lineworks.operators.joins import replicate_side
-from lineworks.operators.sort import total_sort
+from lineworks.operators.sort import counting_sort, total_sort
 from lineworks.sources.text_files import (check_output_path, read_key_value_text,
                                           read_text_lines, write_key_values, write_lines,
                                           write_named_outputs)
@@ -81,9 +81,13 @@ def mean_word_length_job(spark: SparkSession, inputs: Sequence[str], output: str
 
 
 def sort_lengths_job(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    """Line lengths ascending, one per line, across part files in name order."""
+    """Line lengths ascending, one per line, across part files in name order.
+
+    Lengths have few distinct values, so this is a counting sort: only the
+    histogram is shuffled and the output is generated in order.
+    """
     lens = _lines(spark, inputs, output).select(utf16_length("line").alias("len"))
-    write_lines(total_sort(lens, "len"), output, F.col("len").cast("string"), inputs)
+    write_lines(counting_sort(spark, lens, "len"), output, F.col("len").cast("string"), inputs)
 
 
 def sort_integers_job(spark: SparkSession, inputs: Sequence[str], output: str,

@@ -51,7 +51,8 @@ def upsert_first_event_lines(spark: SparkSession, base_dir: str,
     """First-line-per-key table from run 1, merged with run 2; earliest arrival wins."""
     table_dir = table_dir or scratch_path(spark, "first-lines-table")
     files = read_input_files(spark, base_dir)
-    keyed = load_visible(spark, base_dir, "event_lines", derive=_KEY, input_files=files)
+    keyed = load_visible(spark, base_dir, "event_lines", derive=_KEY, input_files=files,
+                         dedup=False)
     run1, run2 = _split_runs(keyed, files, LANDING_CUTOFF)
     incremental.upsert_first_lines(run1, files, table_dir, "1")
     incremental.upsert_first_lines(run2, files, table_dir, "2")

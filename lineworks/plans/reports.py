@@ -24,7 +24,7 @@ from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, RECORD_DA
                                       extract_key, has_key, last_field, utc_day, utf16_length)
 from lineworks.operators import integers, keys, lengths, loads, records, words
 from lineworks.operators.joins import join_small, replicate_side
-from lineworks.operators.sort import sort_with_positions
+from lineworks.operators.sort import counting_sort, sort_with_positions
 from lineworks.sources import key_values
 from lineworks.sources.tables import (LINE_TABLES, attach_file_info, load_visible,
                                       read_input_files, read_lines)
@@ -121,7 +121,8 @@ def tokens_per_line_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    return words.approx_distinct_words(_prose(spark, base_dir))
+    # The sketch ignores repeated tokens, so copies of a line need not be removed.
+    return words.approx_distinct_words(_prose(spark, base_dir, dedup=False))
 
 
 def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,11 +189,14 @@ def event_key_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_event_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keys.distinct_key_count(_events(spark, base_dir, derive=_KEY, keep_line=False))
+    # A distinct count ignores repeated rows, so copies need not be removed first.
+    return keys.distinct_key_count(_events(spark, base_dir, derive=_KEY, keep_line=False,
+                                           dedup=False))
 
 
 def approx_distinct_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keys.approx_distinct_keys(_events(spark, base_dir, derive=_KEY, keep_line=False))
+    return keys.approx_distinct_keys(_events(spark, base_dir, derive=_KEY, keep_line=False,
+                                             dedup=False))
 
 
 def approx_hot_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,17 +209,22 @@ def unmatched_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_line_per_event_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One whole line per event key; the smallest line, so reruns agree."""
-    return keys.smallest_line_per_key(_events(spark, base_dir, derive=_KEY))
+    """One whole line per event key; the smallest line, so reruns agree.
+
+    ``min`` ignores repeated rows, so copies are not removed first: one
+    shuffle, of partially reduced rows, instead of two.
+    """
+    return keys.smallest_line_per_key(_events(spark, base_dir, derive=_KEY, dedup=False))
 
 
 def smallest_line_per_event_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keys.smallest_line_per_key(_events(spark, base_dir, derive=_KEY))
+    return keys.smallest_line_per_key(_events(spark, base_dir, derive=_KEY, dedup=False))
 
 
 def first_event_line_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earliest-arrived line per key (the earliest of a set ignores repeated rows)."""
     files = read_input_files(spark, base_dir)
-    keyed = _events(spark, base_dir, derive=_KEY, input_files=files)
+    keyed = _events(spark, base_dir, derive=_KEY, input_files=files, dedup=False)
     return keys.first_line_by_arrival(keyed, files)
 
 
@@ -278,7 +287,7 @@ def sort_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sort_line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     lens = _events(spark, base_dir, derive=_LEN, keep_line=False).select("len")
-    return sort_with_positions(spark, lens, "len")
+    return counting_sort(spark, lens, "len")
 
 
 def union_line_inputs(spark: SparkSession, base_dir: str) -> DataFrame:

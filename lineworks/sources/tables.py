@@ -55,7 +55,7 @@ Derived = Mapping[str, Callable[[Column], Column]]
 
 def visible_lines(lines: DataFrame, input_files: DataFrame,
                   derive: Derived | None = None, keep_line: bool = True,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), dedup: bool = True) -> DataFrame:
     """The lines a text reader of the files would see, one row per position.
 
     ``derive`` maps output names to functions of the cleaned line. They are
@@ -64,6 +64,10 @@ def visible_lines(lines: DataFrame, input_files: DataFrame,
     ``keep_line=False`` the text itself is dropped before the shuffle. Copies
     of a position are whole-row copies, so per-line values commute with the
     de-duplication. ``keep`` names extra input columns to carry along.
+
+    With ``dedup=False`` copies of a position are kept; that is exact, and
+    saves the shuffle, for consumers that ignore repeated rows (``min``,
+    ``max``, distinct counts, sketches).
     """
     clean = _drop_hidden(lines.where(F.col("line").isNotNull()), input_files)
     line = strip_bom("line", "byte_offset")
@@ -72,6 +76,8 @@ def visible_lines(lines: DataFrame, input_files: DataFrame,
         cols.append(line.alias("line"))
     for name, fn in (derive or {}).items():
         cols.append(fn(line).alias(name))
+    if not dedup:
+        return clean.select(*cols)
     # Copies are identical rows, so a distinct over the projected columns is
     # the same as keeping one row per (file_id, byte_offset); it plans as a
     # hash aggregate with a map-side partial step.
@@ -84,10 +90,11 @@ def _drop_hidden(lines: DataFrame, input_files: DataFrame) -> DataFrame:
 
 def load_visible(spark: SparkSession, base_dir: str, name: str,
                  derive: Derived | None = None, keep_line: bool = True,
-                 input_files: DataFrame | None = None) -> DataFrame:
+                 input_files: DataFrame | None = None, dedup: bool = True) -> DataFrame:
     """Read line table ``name`` of a dataset folder as a text reader would."""
     files = input_files if input_files is not None else read_input_files(spark, base_dir)
-    return visible_lines(read_lines(spark, base_dir, name), files, derive, keep_line)
+    return visible_lines(read_lines(spark, base_dir, name), files, derive, keep_line,
+                         dedup=dedup)
 
 
 def attach_file_info(df: DataFrame, input_files: DataFrame, *cols: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineworks.operators.joins import replicate_side
-from lineworks.operators.sort import sort_with_positions
+from lineworks.operators.sort import counting_sort, sort_with_positions, total_sort
 from lineworks.operators.integers import sort_integers
 from conftest import lines_df
 
@@ -38,7 +38,7 @@ def test_positions_match_written_order(spark, scratch, no_coalesce):
     by_pos = [r.line for r in sorted(rows, key=lambda r: r.pos)]
     assert by_pos == sorted(values, key=lambda s: s.encode("utf-8"))
     out = os.path.join(scratch, "sorted")
-    ranked.select("line").write.text(out)
+    total_sort(df, "line").write.text(out)  # what the jobs write
     assert read_parts(out) == by_pos
     assert len(glob.glob(os.path.join(out, "part-*"))) > 1
 
@@ -74,3 +74,18 @@ def test_replicate_side_brute_force(spark):
     assert [r.line for r in rows] == want
     assert [r.pos for r in rows] == list(range(1, len(want) + 1))
     assert got.rdd.getNumPartitions() > 1
+
+
+def test_counting_sort_matches_python(spark, scratch, no_coalesce):
+    values = [i % 13 for i in range(5000)] + [0, 0, 12345]
+    df = spark.createDataFrame([(v,) for v in values], "len BIGINT").repartition(5)
+    got = counting_sort(spark, df, "len", chunk_rows=300, rows_per_partition=700)
+    rows = got.collect()
+    assert [r.pos for r in rows] == list(range(1, len(values) + 1))  # generated in order
+    assert [r.len for r in rows] == sorted(values)
+    assert got.rdd.getNumPartitions() > 1
+    out = os.path.join(scratch, "lens")
+    got.select(F.col("len").cast("string")).write.text(out)
+    assert [int(x) for x in read_parts(out)] == sorted(values)
+    empty = spark.createDataFrame([], "len BIGINT")
+    assert counting_sort(spark, empty, "len").count() == 0
