@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import is_hidden_path, strip_bom
-from lineworks.operators.joins import join_small
+from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_small
 
 LINE_TABLES = ("event_lines", "prose_lines", "record_lines", "number_lines",
                "result_lines", "side_lines")
@@ -55,7 +55,8 @@ Derived = Mapping[str, Callable[[Column], Column]]
 
 def visible_lines(lines: DataFrame, input_files: DataFrame,
                   derive: Derived | None = None, keep_line: bool = True,
-                  keep: tuple[str, ...] = (), dedup: bool = True) -> DataFrame:
+                  keep: tuple[str, ...] = (), dedup: bool = True,
+                  repeats: str = "rows") -> DataFrame:
     """The lines a text reader of the files would see, one row per position.
 
     ``derive`` maps output names to functions of the cleaned line. They are
@@ -68,6 +69,11 @@ def visible_lines(lines: DataFrame, input_files: DataFrame,
     With ``dedup=False`` copies of a position are kept; that is exact, and
     saves the shuffle, for consumers that ignore repeated rows (``min``,
     ``max``, distinct counts, sketches).
+
+    ``repeats`` picks how copies are removed: ``"rows"`` shuffles every row
+    once (cheapest for small inputs); ``"keys"`` first finds the repeated
+    positions from the two key columns alone, then shuffles only the rows
+    at those positions (see :func:`drop_repeats_by_keys`).
     """
     clean = _drop_hidden(lines.where(F.col("line").isNotNull()), input_files)
     line = strip_bom("line", "byte_offset")
@@ -78,23 +84,67 @@ def visible_lines(lines: DataFrame, input_files: DataFrame,
         cols.append(fn(line).alias(name))
     if not dedup:
         return clean.select(*cols)
+    if repeats == "keys":
+        return drop_repeats_by_keys(clean, cols)
     # Copies are identical rows, so a distinct over the projected columns is
     # the same as keeping one row per (file_id, byte_offset); it plans as a
     # hash aggregate with a map-side partial step.
     return clean.select(*cols).distinct()
 
 
+def drop_repeats_by_keys(clean: DataFrame, cols: list[Column],
+                         max_repeated: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Remove copies while shuffling only the copied rows.
+
+    The positions held by more than one row are found by counting
+    ``(file_id, byte_offset)`` alone, sixteen bytes a row, reading just those
+    two columns. When that set is within the broadcast bound, rows at other
+    positions pass through untouched and only the rows at repeated positions
+    are de-duplicated. A larger set (a third of the data loaded twice, say)
+    falls back to one de-duplication shuffle of all rows.
+    """
+    positions = ["file_id", "byte_offset"]
+    repeated = (clean.groupBy(*positions).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1).select(*positions))
+    if not fits_broadcast(repeated, max_repeated):
+        return clean.select(*cols).distinct()
+    once = clean.join(F.broadcast(repeated), positions, "left_anti").select(*cols)
+    copied = clean.join(F.broadcast(repeated), positions, "left_semi").select(*cols).distinct()
+    return once.unionByName(copied)
+
+
 def _drop_hidden(lines: DataFrame, input_files: DataFrame) -> DataFrame:
     return join_small(lines, hidden_file_ids(input_files), "file_id", "left_anti")
 
 
+# Line tables beyond this many bytes on disk have copies removed by key
+# (shuffling only repeated rows) when their text is kept.
+KEYED_REPEATS_MIN_BYTES = 8 << 30
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from a listing (no data is read)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load(path).select("length"))
+    return int(listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+
+
 def load_visible(spark: SparkSession, base_dir: str, name: str,
                  derive: Derived | None = None, keep_line: bool = True,
-                 input_files: DataFrame | None = None, dedup: bool = True) -> DataFrame:
-    """Read line table ``name`` of a dataset folder as a text reader would."""
+                 input_files: DataFrame | None = None, dedup: bool = True,
+                 repeats: str = "auto") -> DataFrame:
+    """Read line table ``name`` of a dataset folder as a text reader would.
+
+    ``repeats="auto"`` removes copies by key when the text is kept and the
+    table is large, and by whole rows otherwise.
+    """
     files = input_files if input_files is not None else read_input_files(spark, base_dir)
+    if repeats == "auto":
+        big = dedup and keep_line and stored_bytes(
+            spark, table_path(base_dir, name)) >= KEYED_REPEATS_MIN_BYTES
+        repeats = "keys" if big else "rows"
     return visible_lines(read_lines(spark, base_dir, name), files, derive, keep_line,
-                         dedup=dedup)
+                         dedup=dedup, repeats=repeats)
 
 
 def attach_file_info(df: DataFrame, input_files: DataFrame, *cols: str) -> DataFrame:
