@@ -1,8 +1,13 @@
 """Command line: ``python -m lineworks JOB [options] INPUT... OUTPUT``.
 
-Jobs: tokens, wordcount, linestats, linemean, wordmean, sortlengths, sortints,
-dedup, sidefile, filterpad, splitpatterns. The Spark master and settings come
-from ``spark-submit`` or the environment as usual.
+Jobs over text files (or, with ``--table NAME``, over that line table of each
+input dataset folder): tokens, wordcount, linestats, linemean, wordmean,
+sortlengths, sortints, dedup, sidefile, filterpad, splitpatterns.
+
+Jobs over one dataset folder: kvresults (accepted and rejected stored result
+lines), sortnumbers (valid number lines sorted, the rest quarantined with
+``--rejected``). The Spark master and settings come from ``spark-submit`` or
+the environment as usual.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from lineworks.session import build_session
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="lineworks", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=sorted(jobs.JOBS))
+    p.add_argument("job", choices=sorted([*jobs.JOBS, *jobs.DATASET_JOBS]))
     p.add_argument("paths", nargs="+", help="one or more input paths, then the output path")
     p.add_argument("--named-output", action="append", default=[],
                    help="wordcount: extra output names (repeatable)")
@@ -26,6 +31,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--suffix", default=None, help="filterpad/splitpatterns: padding suffix")
     p.add_argument("--lenient", action="store_true", help="sortints: skip bad lines")
     p.add_argument("--rejected", help="sortints --lenient: folder for the bad lines")
+    p.add_argument("--table", default=None,
+                   help="read this line table of each input dataset folder instead of text")
     p.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = p.parse_args(argv)
     if len(args.paths) < 2:
@@ -37,7 +44,17 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     inputs, output = args.paths[:-1], args.paths[-1]
     spark = build_session(args.master, app_name=f"lineworks-{args.job}")
-    kwargs = {}
+    if args.job in jobs.DATASET_JOBS:
+        if len(inputs) != 1:
+            raise SystemExit(f"{args.job} takes one dataset folder, then the output path")
+        if args.job == "sortnumbers":
+            if not args.rejected:
+                raise SystemExit("sortnumbers needs --rejected")
+            jobs.sort_number_lines_job(spark, inputs[0], output, args.rejected)
+        else:
+            jobs.key_value_results_job(spark, inputs[0], output)
+        return 0
+    kwargs = {"table": args.table}
     if args.job == "wordcount":
         kwargs["named_outputs"] = args.named_output
     elif args.job == "sidefile":

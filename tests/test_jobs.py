@@ -157,3 +157,40 @@ def test_command_line(spark, scratch):
     out = os.path.join(scratch, "out")
     assert main(["wordcount", src, out]) == 0
     assert sorted(read_parts(out)) == ["a\t2", "b\t1"]
+
+
+def test_jobs_over_line_tables(spark, data_root, scratch):
+    from lineworks.__main__ import main
+    from lineworks.plans import reports
+
+    base = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "wc")
+    assert main(["wordcount", "--table", "prose_lines", base, out]) == 0
+    got = sorted(read_parts(out))
+    want = sorted(f"{r.word}\t{r.n}" for r in reports.word_counts(spark, base).collect())
+    assert got == want
+
+
+def test_key_value_results_job_splits_rejected(spark, data_root, scratch):
+    from lineworks.plans import reports
+
+    base = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "kv")
+    jobs.key_value_results_job(spark, base, out)
+    accepted = spark.read.parquet(os.path.join(out, "output=accepted"))
+    rejected = spark.read.parquet(os.path.join(out, "output=rejected"))
+    assert accepted.count() == reports.read_key_value_results(spark, base).count()
+    assert rejected.count() == reports.rejected_key_value_results(spark, base).count()
+    assert rejected.where("line IS NULL").count() == 0
+
+
+def test_sort_number_lines_job_quarantines(spark, data_root, scratch):
+    from lineworks.plans import reports
+
+    base = os.path.join(data_root, "odd")
+    out, bad = os.path.join(scratch, "sorted"), os.path.join(scratch, "bad")
+    jobs.sort_number_lines_job(spark, base, out, bad)
+    got = [int(x) for x in read_parts(out)]
+    assert got == sorted(got)
+    assert len(got) == reports.sort_valid_integer_lines(spark, base).count()
+    assert spark.read.parquet(bad).count() == reports.invalid_integer_lines(spark, base).count()

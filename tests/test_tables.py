@@ -19,8 +19,8 @@ def small(spark):
         (1, "hdfs://h:8020/d/a.txt", "corpus", None),
         (2, "hdfs://h:8020/d/_tmp/b.txt", "corpus", None)], FILES)
     lines = spark.createDataFrame([
-        (1, 0, "﻿head"), (1, 0, "﻿head"), (1, 9, "x﻿"), (1, 12, None),
-        (2, 0, "hidden"), (9, 0, "﻿orphan"), (9, 10, "")],
+        (1, 0, "\ufeffhead"), (1, 0, "\ufeffhead"), (1, 9, "x\ufeff"), (1, 12, None),
+        (2, 0, "hidden"), (9, 0, "\ufefforphan"), (9, 10, "")],
         "file_id BIGINT, byte_offset BIGINT, line STRING")
     return lines, files
 
@@ -29,7 +29,7 @@ def small(spark):
 def test_visible_rules(spark, small, repeats):
     lines, files = small
     got = sorted(tuple(r) for r in tables.visible_lines(lines, files, repeats=repeats).collect())
-    assert got == [(1, 0, "head"), (1, 9, "x﻿"), (9, 0, "orphan"), (9, 10, "")]
+    assert got == [(1, 0, "head"), (1, 9, "x\ufeff"), (9, 0, "orphan"), (9, 10, "")]
 
 
 def test_copies_kept_when_asked(spark, small):
