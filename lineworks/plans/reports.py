@@ -252,6 +252,11 @@ def filter_pad_dated_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return sort_with_positions(spark, kept, "line")
 
 
+def padded_dated_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated records padded, unsorted, with their positions: ``file_id, byte_offset, line``."""
+    return records.filter_pad(_records(spark, base_dir)).select("file_id", "byte_offset", "line")
+
+
 def records_by_pattern_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.split_by_patterns(_records(spark, base_dir), SPLIT_PATTERNS)
 
