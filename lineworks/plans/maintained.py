@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import utc_day, utf16_length
-from lineworks.operators import keys, records
+from lineworks.operators import records
 from lineworks.operators.joins import join_small
 from lineworks.plans import incremental
 from lineworks.plans.reports import LANDING_CUTOFF, _KEY
@@ -90,20 +90,26 @@ def append_padded_records_once(spark: SparkSession, base_dir: str,
                                table_dir: str | None = None) -> DataFrame:
     """Padded dated records appended batch by batch (one batch per landing day).
 
-    The first batch is run a second time to show that a rerun adds no rows.
+    Each batch reads only its own files: their ids become a filter pushed
+    into the scan. The first batch is run a second time to show that a
+    rerun adds no rows.
     """
     table_dir = table_dir or scratch_path(spark, "padded-records")
     files = read_input_files(spark, base_dir)
-    kept = records.filter_pad(load_visible(spark, base_dir, "record_lines", input_files=files))
-    day = files.select("file_id", F.coalesce(utc_day("modified_at").cast("string"),
-                                             F.lit("unknown")).alias("batch"))
-    dated = join_small(kept, day, "file_id", "left").fillna({"batch": "unknown"})
-    batch_ids = sorted(r[0] for r in dated.select("batch").distinct().collect())
+    raw = read_lines(spark, base_dir, "record_lines")
+    present = raw.select("file_id").distinct()
+    # Files without a landing time, and files missing from the listing, form the last batch.
+    batches = join_small(present, files.select("file_id", "modified_at"), "file_id", "left") \
+        .select("file_id", F.coalesce(utc_day("modified_at").cast("string"),
+                                      F.lit("unknown")).alias("batch"))
+    batch_ids = sorted(r[0] for r in batches.select("batch").distinct().collect())
     for b in batch_ids + batch_ids[:1]:
-        rows = dated.where(F.col("batch") == b).select("file_id", "byte_offset", "line")
-        incremental.append_batch_once(rows, table_dir, b)
+        ids = [r[0] for r in batches.where(F.col("batch") == b).select("file_id").collect()]
+        lines = visible_lines(raw.where(F.col("file_id").isin(ids)), files)
+        incremental.append_batch_once(
+            records.filter_pad(lines).select("file_id", "byte_offset", "line"), table_dir, b)
     return incremental.appended_rows(spark, table_dir)
 
 
 __all__ = ["upsert_word_count_table", "upsert_first_event_lines", "incremental_line_totals",
-           "append_padded_records_once", "keys"]
+           "append_padded_records_once"]
