@@ -9,6 +9,8 @@ the table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,14 @@ from lineworks.sources.tables import load_visible, read_input_files, read_lines,
 
 
 def _landed_before(files: DataFrame, cutoff: str) -> DataFrame:
-    """``file_id`` of files that landed before ``cutoff`` (UTC)."""
-    return files.where(F.col("modified_at") < F.to_timestamp(F.lit(cutoff))).select("file_id")
+    """``file_id`` of files that landed before ``cutoff``, a UTC time.
+
+    Compared as microseconds since the epoch, so the session time zone does
+    not move the cutoff.
+    """
+    at = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
+    micros = int(at.timestamp()) * 1_000_000
+    return files.where(F.unix_micros("modified_at") < F.lit(micros)).select("file_id")
 
 
 def _split_runs(lines: DataFrame, files: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:

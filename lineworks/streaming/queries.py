@@ -182,7 +182,7 @@ def bounded_first_per_key(lines: DataFrame, input_files: DataFrame,
     timed = join_small(lines, landed, "file_id", "left").withColumn(
         "event_time", F.coalesce(
             F.try_to_timestamp(F.regexp_extract("line", EVENT_TIME_PATTERN, 1)),
-            F.col("_landed"), F.lit("1970-01-01 00:00:00").cast("timestamp")))
+            F.col("_landed"), F.timestamp_seconds(F.lit(0))))
     keyed = timed.withColumn("key", extract_key("line", pattern, NO_MATCH_KEY))
     return (keyed.withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["key"])

@@ -56,3 +56,20 @@ def test_write_run_is_idempotent(spark, scratch):
     incremental.write_run(df, table, "2")
     got = {r.word: r.n for r in incremental.word_count_table(spark, table).collect()}
     assert got == {"a": 2, "b": 4}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, base, scratch):
+    from lineworks.plans import reports_sql
+    from oracle import compare, duck
+
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        con = duck(base)
+        got = maintained.upsert_word_count_table(spark, base, os.path.join(scratch, "t"))
+        assert compare(got, con, reports_sql.WORD_COUNTS_SQL)[0]
+        for name in ("line_totals_per_landing_day", "word_counts_per_landing_day"):
+            ok, msg = compare(getattr(reports, name)(spark, base), con,
+                              getattr(reports_sql, name.upper() + "_SQL"))
+            assert ok, msg
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
