@@ -38,13 +38,14 @@ def sum_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def token_totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row: token occurrences, their total UTF-16 length and the mean length.
 
-    Per line, the token length total is the length of the line with its
-    separators removed, so no row is exploded. With no tokens the row is
+    Tokens are extracted once per line; their count and summed length come
+    from that array, so no row is exploded. With no tokens the row is
     ``(0, 0, NULL)``.
     """
-    per_line = lines.select(
-        token_count(line_col).alias("c"),
-        utf16_length(F.regexp_replace(F.col(line_col), "[ \\t\\n\\r\\f]+", "")).alias("l"))
+    per_line = lines.select(tokens(line_col).alias("t")).select(
+        F.size("t").cast("long").alias("c"),
+        F.aggregate("t", F.lit(0).cast("long"), lambda acc, t: acc + utf16_length(t))
+        .alias("l"))
     totals = per_line.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("count"),
                           F.coalesce(F.sum("l"), F.lit(0)).cast("long").alias("length"))
     return totals.select("count", "length",
