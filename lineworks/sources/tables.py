@@ -14,6 +14,7 @@ would see:
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,8 +114,17 @@ def drop_repeats_by_keys(clean: DataFrame, cols: list[Column],
     return once.unionByName(copied)
 
 
+# Whether a listing's hidden-file ids fit the broadcast bound, decided once per
+# listing DataFrame: a report reading several tables checks it a single time.
+_HIDDEN_FITS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def _drop_hidden(lines: DataFrame, input_files: DataFrame) -> DataFrame:
-    return join_small(lines, hidden_file_ids(input_files), "file_id", "left_anti")
+    hidden = hidden_file_ids(input_files)
+    fits = _HIDDEN_FITS.get(input_files)
+    if fits is None:
+        fits = _HIDDEN_FITS[input_files] = fits_broadcast(hidden)
+    return lines.join(F.broadcast(hidden) if fits else hidden, "file_id", "left_anti")
 
 
 # Line tables beyond this many bytes on disk have copies removed by key
