@@ -111,16 +111,18 @@ def mean_line_length_job(spark: SparkSession, inputs: Sequence[str], output: str
 
 
 def mean_word_length_job(spark: SparkSession, inputs: Sequence[str], output: str,
-                         table: str | None = None) -> None:
-    """``count``, ``length`` and ``mean`` of token lengths as key/value lines."""
+                         table: str | None = None) -> DataFrame:
+    """Token ``count`` and total ``length`` as key/value lines, then the mean read back.
+
+    Returns one row ``count, length, mean`` (``(0, 0, NULL)`` with no tokens).
+    """
     totals = words.token_totals(_lines(spark, inputs, output, table))
     tagged = totals.select(F.explode(F.array(
-        F.struct(F.lit("count").alias("k"), F.col("count").cast("string").alias("v")),
-        F.struct(F.lit("length").alias("k"), F.col("length").cast("string").alias("v")),
-        F.struct(F.lit("mean").alias("k"), F.coalesce(F.col("mean").cast("string"),
-                                                      F.lit("NaN")).alias("v")))).alias("t"))
+        F.struct(F.lit("count").alias("k"), F.col("count").alias("v")),
+        F.struct(F.lit("length").alias("k"), F.col("length").alias("v")))).alias("t"))
     write_key_values(tagged.select("t.k", "t.v"), output, "k", "v", inputs,
-                     single_file=True)
+                     single_file=True, order_by="k")
+    return stored_totals_mean(read_key_value_text(spark, output))
 
 
 def sort_lengths_job(spark: SparkSession, inputs: Sequence[str], output: str,
@@ -139,13 +141,19 @@ def sort_integers_job(spark: SparkSession, inputs: Sequence[str], output: str,
                       table: str | None = None) -> None:
     """Integer lines ascending by value; strict mode fails on any bad line.
 
-    In lenient mode the bad lines, with a reason, can go to ``rejected``.
+    Strict mode looks for a bad line before the output is replaced, so a
+    failed run leaves the previous output in place. In lenient mode the bad
+    lines, with a reason, can go to ``rejected``.
     """
     lines = _lines(spark, inputs, output, table)
+    if strict:
+        bad = integers.invalid_integer_lines(lines).select("line", "reason").limit(1).collect()
+        if bad:
+            raise ValueError(f"not a 64-bit integer line ({bad[0].reason}): {bad[0].line!r}")
     values = integers.parse_integers_strict(lines) if strict else integers.valid_integers(lines)
     if rejected and not strict:
-        bad = integers.invalid_integer_lines(lines)
-        write_key_values(bad, rejected, "reason", "line", inputs)
+        bad_lines = integers.invalid_integer_lines(lines)
+        write_key_values(bad_lines, rejected, "reason", "line", inputs)
     write_lines(total_sort(values, "n"), output, F.col("n").cast("string"), inputs)
 
 

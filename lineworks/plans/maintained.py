@@ -18,7 +18,7 @@ from lineworks.functions.text import utc_day, utf16_length
 from lineworks.operators import records
 from lineworks.operators.joins import join_small
 from lineworks.plans import incremental
-from lineworks.plans.reports import LANDING_CUTOFF, _KEY
+from lineworks.plans.reports import LANDING_CUTOFF, EVENT_KEY
 from lineworks.session import scratch_path
 from lineworks.sources.tables import load_visible, read_input_files, read_lines, visible_lines
 
@@ -59,7 +59,7 @@ def upsert_first_event_lines(spark: SparkSession, base_dir: str,
     """First-line-per-key table from run 1, merged with run 2; earliest arrival wins."""
     table_dir = table_dir or scratch_path(spark, "first-lines-table")
     files = read_input_files(spark, base_dir)
-    keyed = load_visible(spark, base_dir, "event_lines", derive=_KEY, input_files=files,
+    keyed = load_visible(spark, base_dir, "event_lines", derive=EVENT_KEY, input_files=files,
                          dedup=False)
     run1, run2 = _split_runs(keyed, files, LANDING_CUTOFF)
     incremental.upsert_first_lines(run1, files, table_dir, "1")

@@ -35,8 +35,9 @@ NAMED_OUTPUTS = ("part", "name111", "name222")
 SPLIT_PATTERNS = ("2015-0[1-5]", "2016-0[1-5]", "1995-0[1-5]")
 LANDING_CUTOFF = "2016-06-15 00:00:00"
 
-_LEN = {"len": utf16_length}
-_KEY = {"key": lambda line: extract_key(line, EVENT_KEY_PATTERN, NO_MATCH_KEY)}
+# Per-line values computed by the reader before copies are removed.
+LINE_LENGTH = {"len": utf16_length}
+EVENT_KEY = {"key": lambda line: extract_key(line, EVENT_KEY_PATTERN, NO_MATCH_KEY)}
 
 
 def _prose(spark, base_dir, **kw):
@@ -139,32 +140,32 @@ def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_length_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of visible prose lines and their total length, as two tagged rows."""
-    return lengths.line_stats(_prose(spark, base_dir, derive=_LEN, keep_line=False))
+    return lengths.line_stats(_prose(spark, base_dir, derive=LINE_LENGTH, keep_line=False))
 
 
 def mean_line_length_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, total length and mean length of the visible prose lines."""
-    return lengths.length_totals(_prose(spark, base_dir, derive=_LEN, keep_line=False))
+    return lengths.length_totals(_prose(spark, base_dir, derive=LINE_LENGTH, keep_line=False))
 
 
 def line_stats_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    lens = _events(spark, base_dir, derive=_LEN, keep_line=False)
+    lens = _events(spark, base_dir, derive=LINE_LENGTH, keep_line=False)
     return lengths.with_mean(lengths.stats_by(lens, "file_id"))
 
 
 def line_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lengths.length_histogram(_events(spark, base_dir, derive=_LEN, keep_line=False))
+    return lengths.length_histogram(_events(spark, base_dir, derive=LINE_LENGTH, keep_line=False))
 
 
 def approx_line_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return lengths.approx_length_quantiles(
-        _events(spark, base_dir, derive=_LEN, keep_line=False))
+        _events(spark, base_dir, derive=LINE_LENGTH, keep_line=False))
 
 
 def line_totals_per_landing_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and total length of event input per UTC landing day of the file."""
     files = read_input_files(spark, base_dir)
-    per_file = lengths.stats_by(_events(spark, base_dir, derive=_LEN, keep_line=False,
+    per_file = lengths.stats_by(_events(spark, base_dir, derive=LINE_LENGTH, keep_line=False,
                                         input_files=files), "file_id")
     dated = attach_file_info(per_file, files.select(
         "file_id", utc_day("modified_at").alias("day")), "day")
@@ -176,7 +177,7 @@ def line_stats_per_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line count and total length per kind of input over all line tables."""
     files = read_input_files(spark, base_dir)
     per_file = reduce(DataFrame.unionByName, [
-        lengths.stats_by(load_visible(spark, base_dir, t, derive=_LEN, keep_line=False,
+        lengths.stats_by(load_visible(spark, base_dir, t, derive=LINE_LENGTH, keep_line=False,
                                       input_files=files), "file_id")
         for t in LINE_TABLES])
     kinds = attach_file_info(per_file, files, "kind")
@@ -187,26 +188,26 @@ def line_stats_per_kind(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- event keys ------------------------------------------------------------
 
 def event_key_of_each_line(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _events(spark, base_dir, derive=_KEY, keep_line=False)
+    return _events(spark, base_dir, derive=EVENT_KEY, keep_line=False)
 
 
 def event_key_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keys.key_line_counts(_events(spark, base_dir, derive=_KEY, keep_line=False))
+    return keys.key_line_counts(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False))
 
 
 def distinct_event_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
     # A distinct count ignores repeated rows, so copies need not be removed first.
-    return keys.distinct_key_count(_events(spark, base_dir, derive=_KEY, keep_line=False,
+    return keys.distinct_key_count(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False,
                                            dedup=False))
 
 
 def approx_distinct_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keys.approx_distinct_keys(_events(spark, base_dir, derive=_KEY, keep_line=False,
+    return keys.approx_distinct_keys(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False,
                                              dedup=False))
 
 
 def approx_hot_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keys.hot_keys(_events(spark, base_dir, derive=_KEY, keep_line=False), 0.01)
+    return keys.hot_keys(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False), 0.01)
 
 
 def unmatched_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,17 +221,17 @@ def first_line_per_event_id(spark: SparkSession, base_dir: str) -> DataFrame:
     ``min`` ignores repeated rows, so copies are not removed first: one
     shuffle, of partially reduced rows, instead of two.
     """
-    return keys.smallest_line_per_key(_events(spark, base_dir, derive=_KEY, dedup=False))
+    return keys.smallest_line_per_key(_events(spark, base_dir, derive=EVENT_KEY, dedup=False))
 
 
 def smallest_line_per_event_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    return keys.smallest_line_per_key(_events(spark, base_dir, derive=_KEY, dedup=False))
+    return keys.smallest_line_per_key(_events(spark, base_dir, derive=EVENT_KEY, dedup=False))
 
 
 def first_event_line_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest-arrived line per key (the earliest of a set ignores repeated rows)."""
     files = read_input_files(spark, base_dir)
-    keyed = _events(spark, base_dir, derive=_KEY, input_files=files, dedup=False)
+    keyed = _events(spark, base_dir, derive=EVENT_KEY, input_files=files, dedup=False)
     return keys.first_line_by_arrival(keyed, files)
 
 
@@ -297,7 +298,7 @@ def sort_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sort_line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
-    lens = _events(spark, base_dir, derive=_LEN, keep_line=False).select("len")
+    lens = _events(spark, base_dir, derive=LINE_LENGTH, keep_line=False).select("len")
     return counting_sort(spark, lens, "len")
 
 

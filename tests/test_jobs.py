@@ -113,8 +113,9 @@ def test_sort_jobs_order_across_parts(spark, scratch):
     got = [int(x) for x in read_parts(out)]
     assert got == sorted(got) and len(got) == 300
     bad = write(os.path.join(scratch, "bad", "n.txt"), b"1\n 12\n")
-    with pytest.raises(Exception):
-        jobs.sort_integers_job(spark, [bad], os.path.join(scratch, "bad_out"))
+    with pytest.raises(ValueError, match="not_integer"):
+        jobs.sort_integers_job(spark, [bad], out)
+    assert [int(x) for x in read_parts(out)] == got  # the earlier output is kept
 
 
 def test_dedup_job_key_order(spark, scratch):
@@ -194,3 +195,11 @@ def test_sort_number_lines_job_quarantines(spark, data_root, scratch):
     assert got == sorted(got)
     assert len(got) == reports.sort_valid_integer_lines(spark, base).count()
     assert spark.read.parquet(bad).count() == reports.invalid_integer_lines(spark, base).count()
+
+
+def test_mean_word_length_job(spark, scratch):
+    src = write(os.path.join(scratch, "in", "a.txt"), b"to be or\n  not\tto be \n\nTo be,\n")
+    out = os.path.join(scratch, "out")
+    row = jobs.mean_word_length_job(spark, [src], out).first()
+    assert (row["count"], row["length"], row["mean"]) == (8, 18, 2.25)
+    assert sorted(read_parts(out)) == ["count\t8", "length\t18"]

@@ -53,10 +53,10 @@ def test_word_counts_restart_neither_loses_nor_repeats(spark, scratch, files):
 
 
 def test_first_line_per_key_is_published_once(spark, scratch, files):
-    from lineworks.plans.reports import _KEY
+    from lineworks.plans.reports import EVENT_KEY
 
     landing, out, cp = (os.path.join(scratch, d) for d in ("landing", "out", "cp"))
-    start = lambda s: sq.publish_first_per_key(visible_line_stream(s, files, _KEY), files,
+    start = lambda s: sq.publish_first_per_key(visible_line_stream(s, files, EVENT_KEY), files,
                                                out, cp)
     land(spark, landing, "f2", [(2, 10, '{"eventId":"k"} second'),
                                 (2, 0, '{"eventId":"k"} first'), (2, 30, "no key")])
