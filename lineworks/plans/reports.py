@@ -64,6 +64,18 @@ def _results_under(spark, base_dir, folder: str):
     return join_small(lines, chosen, "file_id", "left_semi")
 
 
+# --- lines -----------------------------------------------------------------
+
+def scan_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visible prose lines, one row per position: ``file_id, byte_offset, line``."""
+    return _prose(spark, base_dir)
+
+
+def line_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """UTF-16 length of every visible prose line: ``file_id, byte_offset, len``."""
+    return _prose(spark, base_dir, derive=LINE_LENGTH, keep_line=False)
+
+
 # --- words -----------------------------------------------------------------
 
 def word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,6 +271,16 @@ def filter_pad_dated_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return sort_with_positions(spark, kept, "line")
 
 
+def filter_last_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record lines whose last field contains a match of 2015-0[1-5], unpadded."""
+    return records.filter_last_field(_records(spark, base_dir))
+
+
+def append_suffix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every visible record line with the padding suffix appended."""
+    return records.pad(_records(spark, base_dir))
+
+
 def padded_dated_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dated records padded, unsorted, with their positions: ``file_id, byte_offset, line``."""
     return records.filter_pad(_records(spark, base_dir)).select("file_id", "byte_offset", "line")
@@ -321,6 +343,12 @@ def rejected_key_value_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_values.rejected_key_values(load_visible(spark, base_dir, "result_lines"))
 
 
+def sum_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """64-bit sum of the values of every stored result key, over all result files."""
+    kv = key_values.valid_key_values(load_visible(spark, base_dir, "result_lines"))
+    return key_values.sum_by_key(kv)
+
+
 def merge_stored_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     kv = key_values.valid_key_values(_results_under(spark, base_dir, WORDCOUNT_RESULTS))
     return key_values.sum_by_key(kv).select(F.col("key").alias("word"), F.col("total").alias("n"))

@@ -249,3 +249,18 @@ SELECT file_id, byte_offset, line FROM vis
 WHERE strpos(line, chr(9)) = 0
    OR NOT regexp_full_match(substr(line, strpos(line, chr(9)) + 1), '[+-]?[0-9]+')
    OR TRY_CAST(substr(line, strpos(line, chr(9)) + 1) AS BIGINT) IS NULL"""
+
+SCAN_TEXT_LINES_SQL = _with("prose_lines") + """
+SELECT file_id, byte_offset, line FROM vis"""
+
+LINE_LENGTH_SQL = _with("prose_lines") + f"""
+SELECT file_id, byte_offset, {_u16('line')}::BIGINT AS len FROM vis"""
+
+FILTER_LAST_FIELD_SQL = _with("record_lines") + f"""
+SELECT file_id, byte_offset, line FROM vis WHERE regexp_matches({_LAST}, '2015-0[1-5]')"""
+
+APPEND_SUFFIX_SQL = _with("record_lines") + """
+SELECT file_id, byte_offset, line || '|\\N' AS line FROM vis"""
+
+SUM_BY_KEY_SQL = _with("result_lines") + f""", {_KV}
+SELECT key, sum(value)::BIGINT AS total FROM kv WHERE value IS NOT NULL GROUP BY key"""
