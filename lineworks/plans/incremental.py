@@ -107,16 +107,15 @@ def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
     return {int(r[0]) for r in runs.collect()}
 
 
-def run_line_totals(spark: SparkSession, lens_of: Callable[[list[int]], DataFrame],
+def run_line_totals(spark: SparkSession, lens_of: Callable[[DataFrame], DataFrame],
                     batches: DataFrame, table_dir: str, stop_after: int | None = None) -> int:
     """Fold line counts and lengths into the stored totals, one file batch at a time.
 
-    ``lens_of(file_ids)`` returns ``file_id, len`` for the visible lines of
-    those files (the id list becomes a filter pushed into the scan);
-    ``batches`` maps each file to its landing batch. Committed batches are
-    skipped, so a restart resumes after the last one; ``stop_after`` ends the
-    call after that many new batches. Only one batch's file ids are held on
-    the driver at a time. Returns the number of batches processed.
+    ``lens_of(batch_files)`` returns ``file_id, len`` for the visible lines
+    of the files listed in ``batch_files``; ``batches`` maps each file to its
+    landing batch. Committed batches are skipped, so a restart resumes after
+    the last one; ``stop_after`` ends the call after that many new batches.
+    Returns the number of batches processed.
     """
     done = committed_batches(spark, table_dir)
     pending = sorted({int(r[0]) for r in batches.select("batch").distinct().collect()} - done)
@@ -124,8 +123,7 @@ def run_line_totals(spark: SparkSession, lens_of: Callable[[list[int]], DataFram
     for b in pending:
         if stop_after is not None and processed >= stop_after:
             break
-        ids = [int(r[0]) for r in batches.where(F.col("batch") == b).select("file_id").collect()]
-        part = lens_of(ids).agg(
+        part = lens_of(batches.where(F.col("batch") == b)).agg(
             F.count(F.lit(1)).cast("long").alias("lines"),
             F.coalesce(F.sum("len"), F.lit(0)).cast("long").alias("length"))
         write_run(part, table_dir, str(b))

@@ -20,7 +20,8 @@ from lineworks.operators.joins import join_small
 from lineworks.plans import incremental
 from lineworks.plans.reports import LANDING_CUTOFF, EVENT_KEY
 from lineworks.session import scratch_path
-from lineworks.sources.tables import load_visible, read_input_files, read_lines, visible_lines
+from lineworks.sources.tables import (lines_of_files, load_visible, read_input_files, read_lines,
+                                      visible_lines)
 
 
 def _landed_before(files: DataFrame, cutoff: str) -> DataFrame:
@@ -84,8 +85,8 @@ def incremental_line_totals(spark: SparkSession, base_dir: str, files_per_batch:
     landing = join_small(present, files.select("file_id", "modified_at"), "file_id", "left")
     batches = incremental.landing_batches(spark, landing, files_per_batch)
 
-    def lens_of(ids: list[int]) -> DataFrame:
-        chosen = raw.where(F.col("file_id").isin(ids))
+    def lens_of(batch_files: DataFrame) -> DataFrame:
+        chosen = lines_of_files(raw, batch_files)
         return visible_lines(chosen, files, derive={"len": utf16_length}, keep_line=False)
 
     while incremental.run_line_totals(spark, lens_of, batches, table_dir,
@@ -98,8 +99,8 @@ def append_padded_records_once(spark: SparkSession, base_dir: str,
                                table_dir: str | None = None) -> DataFrame:
     """Padded dated records appended batch by batch (one batch per landing day).
 
-    Each batch reads only its own files: their ids become a filter pushed
-    into the scan. The first batch is run a second time to show that a
+    Each batch reads only its own files (see
+    :func:`lineworks.sources.tables.lines_of_files`). The first batch is run a second time to show that a
     rerun adds no rows.
     """
     table_dir = table_dir or scratch_path(spark, "padded-records")
@@ -112,8 +113,8 @@ def append_padded_records_once(spark: SparkSession, base_dir: str,
                                       F.lit("unknown")).alias("batch"))
     batch_ids = sorted(r[0] for r in batches.select("batch").distinct().collect())
     for b in batch_ids + batch_ids[:1]:
-        ids = [r[0] for r in batches.where(F.col("batch") == b).select("file_id").collect()]
-        lines = visible_lines(raw.where(F.col("file_id").isin(ids)), files)
+        chosen = lines_of_files(raw, batches.where(F.col("batch") == b))
+        lines = visible_lines(chosen, files)
         incremental.append_batch_once(
             records.filter_pad(lines).select("file_id", "byte_offset", "line"), table_dir, b)
     return incremental.appended_rows(spark, table_dir)

@@ -157,6 +157,25 @@ def load_visible(spark: SparkSession, base_dir: str, name: str,
                          dedup=dedup, repeats=repeats)
 
 
+# Most file ids a batch filter lists literally (pushed into the Parquet scan);
+# larger batches are selected with a size-checked semi join instead.
+MAX_LITERAL_IDS = 10_000
+
+
+def lines_of_files(lines: DataFrame, file_ids: DataFrame,
+                   max_literal: int = MAX_LITERAL_IDS) -> DataFrame:
+    """The rows of ``lines`` whose file is listed in ``file_ids`` (one ``file_id`` column).
+
+    A short list becomes an ``IN`` filter that reaches the scan and skips row
+    groups; only a bounded number of ids is fetched to build it.
+    """
+    ids = file_ids.select("file_id").distinct()
+    few = ids.limit(max_literal + 1).collect()
+    if len(few) <= max_literal:
+        return lines.where(F.col("file_id").isin([r[0] for r in few]))
+    return join_small(lines, ids, "file_id", "left_semi")
+
+
 def attach_file_info(df: DataFrame, input_files: DataFrame, *cols: str) -> DataFrame:
     """Add columns of each row's file; rows of unlisted files get NULLs.
 

@@ -57,3 +57,13 @@ def test_key_strategy_equals_row_strategy(spark, data_root, table):
 def test_stored_bytes(spark, data_root):
     path = tables.table_path(os.path.join(data_root, "sf0.001"), "input_files")
     assert tables.stored_bytes(spark, path) == os.path.getsize(path)
+
+
+def test_lines_of_files_literal_and_join(spark):
+    lines = spark.createDataFrame([(i % 7, i, str(i)) for i in range(50)],
+                                  "file_id BIGINT, byte_offset BIGINT, line STRING")
+    ids = spark.createDataFrame([(1,), (3,), (3,)], "file_id BIGINT")
+    want = sorted(r.byte_offset for r in lines.where("file_id IN (1, 3)").collect())
+    for bound in (10, 1):  # literal IN list, then the semi-join path
+        got = tables.lines_of_files(lines, ids, max_literal=bound)
+        assert sorted(r.byte_offset for r in got.collect()) == want
