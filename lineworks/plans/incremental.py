@@ -29,16 +29,24 @@ def write_run(df: DataFrame, table_dir: str, run_id: str) -> None:
      .partitionBy(RUN_COL).parquet(table_dir))
 
 
-def read_runs(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+WORD_COUNT_SCHEMA = "word STRING, n BIGINT"
+FIRST_LINE_SCHEMA = "key STRING, file_id BIGINT, byte_offset BIGINT, line STRING"
+TOTALS_SCHEMA = "lines BIGINT, length BIGINT"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored Parquet folder with a known schema; empty when nothing was written yet."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_runs(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """All runs of a stored table whose rows have ``schema`` (plus the ``run`` column)."""
+    return read_stored(spark, table_dir, f"{schema}, {RUN_COL} STRING")
 
 
 # --- word-count table ------------------------------------------------------
@@ -50,7 +58,7 @@ def upsert_word_counts(lines: DataFrame, table_dir: str, run_id: str) -> None:
 
 def word_count_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored word counts: ``word, n`` summed over all runs."""
-    return words.sum_counts(read_runs(spark, table_dir).select("word", "n"))
+    return words.sum_counts(read_runs(spark, table_dir, WORD_COUNT_SCHEMA).select("word", "n"))
 
 
 # --- first-line-per-key table ----------------------------------------------
@@ -67,7 +75,8 @@ def upsert_first_lines(keyed: DataFrame, input_files: DataFrame, table_dir: str,
 
 def first_lines_table(spark: SparkSession, table_dir: str, input_files: DataFrame) -> DataFrame:
     """The stored first line per key: ``key, file_id, byte_offset, line``."""
-    runs = read_runs(spark, table_dir).select("key", "file_id", "byte_offset", "line")
+    runs = read_runs(spark, table_dir, FIRST_LINE_SCHEMA).select(
+        "key", "file_id", "byte_offset", "line")
     timed = attach_file_info(runs, input_files, "modified_at")
     return keys.first_by_order(timed)
 
@@ -79,8 +88,8 @@ def append_batch_once(rows: DataFrame, table_dir: str, batch_id: str) -> None:
     write_run(rows, table_dir, batch_id)
 
 
-def appended_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_runs(spark, table_dir).drop(RUN_COL)
+def appended_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    return read_runs(spark, table_dir, schema).drop(RUN_COL)
 
 
 # --- restartable totals over files in landing order ------------------------
@@ -101,9 +110,7 @@ def landing_batches(spark: SparkSession, files: DataFrame, files_per_batch: int)
 
 def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
     """Batch numbers already stored (the run partitions present)."""
-    if not table_exists(spark, table_dir):
-        return set()
-    runs = read_runs(spark, table_dir).select(RUN_COL).distinct()
+    runs = read_runs(spark, table_dir, TOTALS_SCHEMA).select(RUN_COL).distinct()
     return {int(r[0]) for r in runs.collect()}
 
 
@@ -133,7 +140,7 @@ def run_line_totals(spark: SparkSession, lens_of: Callable[[DataFrame], DataFram
 
 def stored_line_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored totals as the length job's two tagged rows (none for no lines)."""
-    runs = read_runs(spark, table_dir)
+    runs = read_runs(spark, table_dir, TOTALS_SCHEMA)
     total = runs.agg(F.sum("lines").cast("long").alias("count"),
                      F.sum("length").cast("long").alias("length"))
     return (total.where(F.col("count") > 0)

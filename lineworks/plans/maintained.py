@@ -117,7 +117,8 @@ def append_padded_records_once(spark: SparkSession, base_dir: str,
         lines = visible_lines(chosen, files)
         incremental.append_batch_once(
             records.filter_pad(lines).select("file_id", "byte_offset", "line"), table_dir, b)
-    return incremental.appended_rows(spark, table_dir)
+    return incremental.appended_rows(spark, table_dir,
+                                     "file_id BIGINT, byte_offset BIGINT, line STRING")
 
 
 __all__ = ["upsert_word_count_table", "upsert_first_event_lines", "incremental_line_totals",

@@ -29,9 +29,21 @@ from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, extract_k
 from lineworks.operators import keys, records
 from lineworks.operators.integers import invalid_integer_lines
 from lineworks.operators.joins import join_small
-from lineworks.plans.incremental import RUN_COL, write_run
+from lineworks.plans.incremental import (FIRST_LINE_SCHEMA, RUN_COL, read_runs, read_stored,
+                                         write_run)
 from lineworks.sources.key_values import valid_key_values
 
+# Row schemas of the published results, for reading them back (also before
+# the first micro-batch has written anything).
+WORD_TOTALS = "word STRING, n BIGINT"
+KEY_TOTALS = "key STRING, lines BIGINT"
+LENGTH_TOTALS = "count BIGINT, length BIGINT"
+DAILY_TOTALS = "day DATE, lines BIGINT, length BIGINT"
+TOKEN_ROWS = "word STRING, n BIGINT"
+PADDED_ROWS = "file_id BIGINT, byte_offset BIGINT, line STRING"
+QUARANTINE_ROWS = "file_id BIGINT, byte_offset BIGINT, line STRING, reason STRING"
+BOUNDED_FIRST_ROWS = "key STRING, file_id BIGINT, byte_offset BIGINT, line STRING, event_time TIMESTAMP"
+
 # ---------------------------------------------------------------------------
 # sinks
 
@@ -61,9 +73,13 @@ def publish_updates(totals: DataFrame, changelog: str, checkpoint: str,
                   checkpoint, once)
 
 
-def latest_totals(spark: SparkSession, changelog: str, key_cols: Sequence[str]) -> DataFrame:
-    """Current totals: for every key, its row from the latest micro-batch."""
-    runs = spark.read.parquet(changelog)
+def latest_totals(spark: SparkSession, changelog: str, key_cols: Sequence[str],
+                  schema: str) -> DataFrame:
+    """Current totals: for every key, its row from the latest micro-batch.
+
+    ``schema`` is that of the published rows (the aggregation's output).
+    """
+    runs = read_runs(spark, changelog, schema)
     values = [c for c in runs.columns if c not in (*key_cols, RUN_COL)]
     latest = runs.groupBy(*key_cols).agg(
         F.max_by(F.struct(*values), F.col(RUN_COL).cast("long")).alias("v"))
@@ -83,20 +99,20 @@ def publish_first_per_key(keyed: DataFrame, input_files: DataFrame, out_dir: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         firsts = keys.first_line_by_arrival(batch, input_files)
-        try:
-            seen = (spark.read.parquet(out_dir)
-                    .where(F.col(RUN_COL).cast("long") < batch_id).select("key"))
-            firsts = firsts.join(seen, "key", "left_anti")
-        except Exception as err:  # nothing published yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        write_run(firsts, out_dir, str(batch_id))
+        seen = (read_runs(spark, out_dir, FIRST_LINE_SCHEMA)
+                .where(F.col(RUN_COL).cast("long") < batch_id).select("key"))
+        write_run(firsts.join(seen, "key", "left_anti"), out_dir, str(batch_id))
 
     return _start(keyed.writeStream.outputMode("append").foreachBatch(merge), checkpoint, once)
 
 
 def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop(RUN_COL)
+    return read_runs(spark, out_dir, FIRST_LINE_SCHEMA).drop(RUN_COL)
+
+
+def appended_rows(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The rows an append stream has committed (none if it never ran a batch)."""
+    return read_stored(spark, out_dir, schema)
 
 
 # ---------------------------------------------------------------------------

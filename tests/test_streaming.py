@@ -48,7 +48,7 @@ def test_word_counts_restart_neither_loses_nor_repeats(spark, scratch, files):
     land(spark, landing, "f2again", [(2, 0, "\ufeffb a")])  # a position loaded twice
     run(start, spark, landing)
     run(start, spark, landing)  # nothing new: no change
-    got = {r.word: r.n for r in sq.latest_totals(spark, out, ["word"]).collect()}
+    got = {r.word: r.n for r in sq.latest_totals(spark, out, ["word"], sq.WORD_TOTALS).collect()}
     assert got == {"a": 2, "b": 2, "a\x0ba": 1}
 
 
@@ -91,5 +91,5 @@ def test_length_totals_and_days(spark, scratch, files):
     land(spark, landing, "f2", [(2, 0, "xyz")])
     run(start, spark, landing)
     got = sorted((str(r.day), r.lines, r.length)
-                 for r in sq.latest_totals(spark, out, ["day"]).collect())
+                 for r in sq.latest_totals(spark, out, ["day"], sq.DAILY_TOTALS).collect())
     assert got == [("2016-06-01", 1, 3), ("2016-06-02", 2, 4)]
