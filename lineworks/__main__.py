@@ -4,6 +4,9 @@ Jobs over text files (or, with ``--table NAME``, over that line table of each
 input dataset folder): tokens, wordcount, linestats, linemean, wordmean,
 sortlengths, sortints, dedup, sidefile, filterpad, splitpatterns.
 
+Streaming jobs over a landing folder: ``stream JOB --listing LISTING LANDING
+OUTPUT CHECKPOINT`` (see :mod:`lineworks.streaming.jobs`).
+
 Jobs over one dataset folder: kvresults (accepted and rejected stored result
 lines), sortnumbers (valid number lines sorted, the rest quarantined with
 ``--rejected``). The Spark master and settings come from ``spark-submit`` or
@@ -40,8 +43,35 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     return args
 
 
+def stream_main(argv: list[str]) -> int:
+    """``stream JOB --listing LISTING LANDING OUTPUT CHECKPOINT [--continuous]``."""
+    from lineworks.streaming.jobs import STREAM_JOBS, run_stream_job
+
+    p = argparse.ArgumentParser(prog="lineworks stream",
+                                description="run a streaming job over a landing folder")
+    p.add_argument("job", choices=sorted(STREAM_JOBS))
+    p.add_argument("landing", help="folder where Parquet line files land")
+    p.add_argument("output")
+    p.add_argument("checkpoint", help="the job's own checkpoint folder")
+    p.add_argument("--listing", required=True, help="Parquet file listing (input_files)")
+    p.add_argument("--continuous", action="store_true",
+                   help="keep running; by default process what has landed and stop")
+    p.add_argument("--max-files-per-trigger", type=int, default=16)
+    p.add_argument("--master", default=None)
+    args = p.parse_args(argv)
+    spark = build_session(args.master, app_name=f"lineworks-stream-{args.job}")
+    query = run_stream_job(spark, args.job, args.landing, args.listing, args.output,
+                           args.checkpoint, once=not args.continuous,
+                           max_files_per_trigger=args.max_files_per_trigger)
+    query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
-    args = parse_args(sys.argv[1:] if argv is None else argv)
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "stream":
+        return stream_main(argv[1:])
+    args = parse_args(argv)
     inputs, output = args.paths[:-1], args.paths[-1]
     spark = build_session(args.master, app_name=f"lineworks-{args.job}")
     if args.job in jobs.DATASET_JOBS:

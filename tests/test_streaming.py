@@ -93,3 +93,18 @@ def test_length_totals_and_days(spark, scratch, files):
     got = sorted((str(r.day), r.lines, r.length)
                  for r in sq.latest_totals(spark, out, ["day"], sq.DAILY_TOTALS).collect())
     assert got == [("2016-06-01", 1, 3), ("2016-06-02", 2, 4)]
+
+
+def test_stream_command_line(spark, scratch, files):
+    from lineworks.__main__ import main
+
+    landing, out, cp, listing = (os.path.join(scratch, d)
+                                 for d in ("landing", "out", "cp", "listing"))
+    files.write.parquet(listing)
+    land(spark, landing, "f1", [(1, 0, "x y x"), (3, 0, "hidden")])
+    args = ["stream", "wordcounts", "--listing", listing, landing + "/*", out, cp]
+    assert main(args) == 0
+    land(spark, landing, "f2", [(2, 0, "y")])
+    assert main(args) == 0
+    got = {r.word: r.n for r in sq.latest_totals(spark, out, ["word"], sq.WORD_TOTALS).collect()}
+    assert got == {"x": 2, "y": 2}
