@@ -10,10 +10,9 @@ Three sink patterns, all restartable from their checkpoint:
   store; each micro-batch publishes the keys it changed to its own
   partition of a changelog folder (rewritten if the batch is replayed), and
   the current totals are the latest row of every key;
-* **first per key** (streaming deduplication): each micro-batch reduces its
-  lines to the earliest-arrived line per key, drops the keys already
-  published, and appends the rest; the published table is the durable set
-  of seen keys.
+* **first per key** (streaming deduplication): a streaming aggregation
+  keeps each key's earliest-arrived line in the state store; each
+  micro-batch appends the keys it saw for the first time.
 """
 
 from __future__ import annotations
@@ -90,20 +89,34 @@ def publish_first_per_key(keyed: DataFrame, input_files: DataFrame, out_dir: str
                           checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append each key's first line once, in arrival order, across restarts.
 
-    Files arrive in landing order, so a key's first line is in the first
-    micro-batch that holds the key; within it, arrival is landing time, then
-    file, then offset. A replayed batch rewrites only its own partition and
-    compares against the earlier batches, so no key is published twice.
+    A streaming aggregation keeps, per key, the earliest line by arrival
+    (landing time with unknown times last, then file, then offset) in the
+    state store, together with the first and the latest micro-batch time
+    that saw the key. Each micro-batch's changed keys come out in update
+    mode; those whose first and latest times are equal are new, and only
+    they are appended. The aggregate is partial on the map side, so a hot key
+    costs one state update per batch, and a batch costs what its own keys
+    cost, however many keys were published before. A replayed batch keeps
+    its time and state version, and rewrites only its own partition.
     """
-    spark = keyed.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = keys.first_line_by_arrival(batch, input_files)
-        seen = (read_runs(spark, out_dir, FIRST_LINE_SCHEMA)
-                .where(F.col(RUN_COL).cast("long") < batch_id).select("key"))
-        write_run(firsts.join(seen, "key", "left_anti"), out_dir, str(batch_id))
-
-    return _start(keyed.writeStream.outputMode("append").foreachBatch(merge), checkpoint, once)
+    landed = input_files.select("file_id", "modified_at")
+    # The micro-batch time, the same for every row of a batch.
+    timed = join_small(keyed, landed, "file_id", "left").withColumn(
+        "_batch_time", F.current_timestamp())
+    firsts = timed.groupBy("key").agg(
+        F.min(F.struct(*keys.arrival_order(), F.col("line"))).alias("b"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = (batch.where(F.col("first_seen") == F.col("last_seen"))
+               .select("key", F.col("b.file_id").alias("file_id"),
+                       F.col("b.byte_offset").alias("byte_offset"),
+                       F.col("b.line").alias("line")))
+        write_run(new, out_dir, str(batch_id))
+
+    return _start(firsts.writeStream.outputMode("update").foreachBatch(append_new),
+                  checkpoint, once)
 
 
 def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:

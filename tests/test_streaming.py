@@ -56,12 +56,13 @@ def test_first_line_per_key_is_published_once(spark, scratch, files):
     from lineworks.plans.reports import EVENT_KEY
 
     landing, out, cp = (os.path.join(scratch, d) for d in ("landing", "out", "cp"))
-    start = lambda s: sq.publish_first_per_key(visible_line_stream(s, files, EVENT_KEY), files,
-                                               out, cp)
+    start = lambda s: sq.publish_first_per_key(visible_line_stream(s, files, EVENT_KEY, dedup=False),
+                                               files, out, cp)
     land(spark, landing, "f2", [(2, 10, '{"eventId":"k"} second'),
                                 (2, 0, '{"eventId":"k"} first'), (2, 30, "no key")])
     run(start, spark, landing)
-    land(spark, landing, "f1", [(1, 0, '{"eventId":"k"} late file'), (1, 9, '{"eventId":"j"}')])
+    land(spark, landing, "f1", [(1, 0, '{"eventId":"k"} late file'), (1, 9, '{"eventId":"j"}'),
+                                (1, 9, '{"eventId":"j"}')])
     run(start, spark, landing)
     rows = sorted(tuple(r) for r in sq.published_rows(spark, out)
                   .select("key", "file_id", "byte_offset", "line").collect())
