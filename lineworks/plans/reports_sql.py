@@ -228,7 +228,7 @@ FROM {t} GROUP BY file_id, byte_offset HAVING count(*) > 1"""
               "side_lines"))
 
 HIDDEN_INPUT_FILES_SQL = "WITH " + _HIDDEN + """
-SELECT f.file_id, f.path, f.kind, count(DISTINCT (a.file_id, a.byte_offset))::BIGINT AS lines
+SELECT f.file_id, f.path, f.kind, count(DISTINCT a.byte_offset)::BIGINT AS lines
 FROM input_files f
 LEFT JOIN (SELECT file_id, byte_offset FROM event_lines WHERE line IS NOT NULL
            UNION ALL SELECT file_id, byte_offset FROM prose_lines WHERE line IS NOT NULL

@@ -67,3 +67,18 @@ def test_lines_of_files_literal_and_join(spark):
     for bound in (10, 1):  # literal IN list, then the semi-join path
         got = tables.lines_of_files(lines, ids, max_literal=bound)
         assert sorted(r.byte_offset for r in got.collect()) == want
+
+
+def test_hidden_files_with_and_without_lines(spark):
+    from lineworks.operators.loads import hidden_files_with_lines
+
+    # A made-up listing: file 2 is hidden and holds lines, file 3 is hidden and empty.
+    files = spark.createDataFrame([
+        (1, "hdfs://h:8020/d/a", "corpus", None), (2, "hdfs://h:8020/d/.b", "corpus", None),
+        (3, "hdfs://h:8020/_t/c", "events", None)], FILES)
+    prose = spark.createDataFrame([(2, 0, "x"), (2, 0, "x"), (2, 5, None), (1, 0, "y")],
+                                  "file_id BIGINT, byte_offset BIGINT, line STRING")
+    events = spark.createDataFrame([(2, 9, "z")], "file_id BIGINT, byte_offset BIGINT, line STRING")
+    got = sorted(tuple(r) for r in hidden_files_with_lines(
+        files, {"prose_lines": prose, "event_lines": events}).collect())
+    assert got == [(2, "hdfs://h:8020/d/.b", "corpus", 2), (3, "hdfs://h:8020/_t/c", "events", 0)]
