@@ -43,6 +43,7 @@ def stats_by(lens: DataFrame, *keys: str, lines_name: str = "lines") -> DataFram
 
 
 def with_mean(stats: DataFrame, lines_col: str = "lines") -> DataFrame:
+    """Add ``mean``: total length over the line count, in double precision."""
     return stats.withColumn("mean", F.try_divide(F.col("length").cast("double"),
                                                  F.col(lines_col).cast("double")))
 

@@ -13,6 +13,7 @@ from lineworks.functions.text import (PAD_SUFFIX, RECORD_DATE_PATTERN, RECORD_DE
 
 def with_last_field(lines: DataFrame, delimiter: str = RECORD_DELIMITER,
                     line_col: str = "line") -> DataFrame:
+    """Add ``field``: the last delimited field of each line."""
     return lines.withColumn("field", last_field(line_col, delimiter))
 
 

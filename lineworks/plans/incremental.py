@@ -89,6 +89,7 @@ def append_batch_once(rows: DataFrame, table_dir: str, batch_id: str) -> None:
 
 
 def appended_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """All rows appended so far, each batch's once."""
     return read_runs(spark, table_dir, schema).drop(RUN_COL)
 
 

@@ -132,19 +132,23 @@ def mean_word_length_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token occurrences per token length (UTF-16 units) over the visible prose lines."""
     return words.word_length_histogram(_prose(spark, base_dir))
 
 
 def tokens_per_line_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible prose lines per number of tokens (0 for blank lines)."""
     return words.tokens_per_line_histogram(_prose(spark, base_dir))
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct tokens (HyperLogLog++, 1% standard error)."""
     # The sketch ignores repeated tokens, so copies of a line need not be removed.
     return words.approx_distinct_words(_prose(spark, base_dir, dedup=False))
 
 
 def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words making up at least 0.1% of all token occurrences, with their counts."""
     return words.frequent_words(_prose(spark, base_dir), 0.001)
 
 
@@ -161,15 +165,18 @@ def mean_line_length_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def line_stats_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, total length and mean length of each visible event log file."""
     lens = _events(spark, base_dir, derive=LINE_LENGTH, keep_line=False)
     return lengths.with_mean(lengths.stats_by(lens, "file_id"))
 
 
 def line_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible event log lines per length: the compact form of the length sort."""
     return lengths.length_histogram(_events(spark, base_dir, derive=LINE_LENGTH, keep_line=False))
 
 
 def approx_line_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate event log line-length quantiles (rank error at most 1e-4)."""
     return lengths.approx_length_quantiles(
         _events(spark, base_dir, derive=LINE_LENGTH, keep_line=False))
 
@@ -200,29 +207,35 @@ def line_stats_per_kind(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- event keys ------------------------------------------------------------
 
 def event_key_of_each_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event key of every visible event log line: ``file_id, byte_offset, key``."""
     return _events(spark, base_dir, derive=EVENT_KEY, keep_line=False)
 
 
 def event_key_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible event log lines per event key, exposing retries, hot keys and unmatched lines."""
     return keys.key_line_counts(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False))
 
 
 def distinct_event_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct event keys, the unmatched key counted once."""
     # A distinct count ignores repeated rows, so copies need not be removed first.
     return keys.distinct_key_count(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False,
                                            dedup=False))
 
 
 def approx_distinct_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct event keys (HyperLogLog++)."""
     return keys.approx_distinct_keys(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False,
                                              dedup=False))
 
 
 def approx_hot_event_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event keys carrying at least 1% of the event log lines, with their line counts."""
     return keys.hot_keys(_events(spark, base_dir, derive=EVENT_KEY, keep_line=False), 0.01)
 
 
 def unmatched_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible event log lines in which no event key is found."""
     lines = _events(spark, base_dir, derive={"hit": lambda ln: has_key(ln, EVENT_KEY_PATTERN)})
     return lines.where(~F.col("hit")).select("file_id", "byte_offset", "line")
 
@@ -237,6 +250,7 @@ def first_line_per_event_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def smallest_line_per_event_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The smallest line (UTF-8 byte order) of each event key; repeatable and idempotent."""
     return keys.smallest_line_per_key(_events(spark, base_dir, derive=EVENT_KEY, dedup=False))
 
 
@@ -250,10 +264,12 @@ def first_event_line_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame
 # --- records ---------------------------------------------------------------
 
 def last_field_of_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last pipe-delimited field of every visible record line."""
     return _records(spark, base_dir, derive={"field": last_field}, keep_line=False)
 
 
 def record_match_counts_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per record file: all visible lines and those whose last field is dated 2015-01 to 2015-05."""
     hit = {"hit": lambda ln: last_field(ln).rlike(RECORD_DATE_PATTERN)}
     lines = _records(spark, base_dir, derive=hit, keep_line=False)
     return lines.groupBy("file_id").agg(
@@ -262,6 +278,7 @@ def record_match_counts_per_file(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def record_field_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible record lines per number of pipe-delimited fields, trailing pipes removed."""
     return records.field_count_histogram(_records(spark, base_dir))
 
 
@@ -287,6 +304,7 @@ def padded_dated_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def records_by_pattern_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Padded record lines under each date pattern their last field matches."""
     return records.split_by_patterns(_records(spark, base_dir), SPLIT_PATTERNS)
 
 
@@ -301,10 +319,12 @@ def side_file_per_line(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- integers --------------------------------------------------------------
 
 def invalid_integer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible number lines that are not 64-bit integers, with the reason."""
     return integers.invalid_integer_lines(_numbers(spark, base_dir))
 
 
 def sort_valid_integer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid number lines ascending by value with positions; invalid lines left out."""
     return integers.sort_integers(spark, _numbers(spark, base_dir), strict=False)
 
 
@@ -316,10 +336,12 @@ def sort_integer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- sorts and unions ------------------------------------------------------
 
 def sort_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All visible prose lines in UTF-8 byte order, with positions."""
     return sort_with_positions(spark, _prose(spark, base_dir).select("line"), "line")
 
 
 def sort_line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event log line lengths ascending with positions (a counting sort)."""
     lens = _events(spark, base_dir, derive=LINE_LENGTH, keep_line=False).select("len")
     return counting_sort(spark, lens, "len")
 
@@ -335,6 +357,7 @@ def union_line_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- stored results --------------------------------------------------------
 
 def read_key_value_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored ``key<TAB>integer`` result lines as typed rows; malformed lines left out."""
     return key_values.valid_key_values(load_visible(spark, base_dir, "result_lines"))
 
 
@@ -350,11 +373,13 @@ def sum_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_stored_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total per word over the stored word-count result files."""
     kv = key_values.valid_key_values(_results_under(spark, base_dir, WORDCOUNT_RESULTS))
     return key_values.sum_by_key(kv).select(F.col("key").alias("word"), F.col("total").alias("n"))
 
 
 def mean_from_stored_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean line length from the stored count and length result files."""
     kv = key_values.valid_key_values(_results_under(spark, base_dir, WORDMEAN_RESULTS))
     return key_values.stored_totals_mean(kv)
 
@@ -362,9 +387,11 @@ def mean_from_stored_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- load validation -------------------------------------------------------
 
 def repeated_line_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line position stored in more than one row of its table, with the copy count."""
     return loads.repeated_positions({t: read_lines(spark, base_dir, t) for t in LINE_TABLES})
 
 
 def hidden_input_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed files hidden from directory readers, with how many lines they hold."""
     return loads.hidden_files_with_lines(
         read_input_files(spark, base_dir), {t: read_lines(spark, base_dir, t) for t in LINE_TABLES})

@@ -29,6 +29,7 @@ LINE_COLUMNS = ("file_id", "byte_offset", "line")
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` in a dataset folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -43,6 +44,7 @@ def read_lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_input_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The file listing ``input_files`` of a dataset folder."""
     return read_table(spark, base_dir, "input_files")
 
 

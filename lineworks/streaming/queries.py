@@ -120,6 +120,7 @@ def publish_first_per_key(keyed: DataFrame, input_files: DataFrame, out_dir: str
 
 
 def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The first lines published so far: ``key, file_id, byte_offset, line``."""
     return read_runs(spark, out_dir, FIRST_LINE_SCHEMA).drop(RUN_COL)
 
 
