@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import EVENT_KEY_PATTERN, NO_MATCH_KEY, extract_key, has_key
-from lineworks.operators.joins import join_small
+from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 
 
 def with_key(lines: DataFrame, pattern: str = EVENT_KEY_PATTERN,
@@ -70,20 +70,24 @@ def arrival_order(modified_at: str = "modified_at") -> list:
             F.col("file_id").alias("file_id"), F.col("byte_offset").alias("byte_offset")]
 
 
-def first_line_by_arrival(keyed: DataFrame, input_files: DataFrame) -> DataFrame:
+def first_line_by_arrival(keyed: DataFrame, input_files: DataFrame,
+                          max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """For each key the line that arrived first: ``key, file_id, byte_offset, line``.
 
     Arrival order is the file's landing time (NULL last), then ``file_id``,
-    then ``byte_offset``. Lines are first reduced to one per (key, file), so
-    the landing time is joined per file rather than per line; the final
-    choice is a ``min`` over an ordered struct, which aggregates partially.
+    then ``byte_offset``; the choice is a ``min`` over an ordered struct,
+    which aggregates partially. When the landing-time table fits the
+    broadcast bound each line is dated in place and one aggregation does the
+    work; otherwise lines are first reduced to one per (key, file), so the
+    landing time is joined per file rather than per line.
     """
+    landed = input_files.select("file_id", "modified_at")
+    if fits_broadcast(landed, max_broadcast_rows):
+        return first_by_order(keyed.join(F.broadcast(landed), "file_id", "left"))
     per_file = (keyed.groupBy("key", "file_id")
                 .agg(F.min(F.struct("byte_offset", "line")).alias("f"))
                 .select("key", "file_id", "f.byte_offset", "f.line"))
-    timed = join_small(per_file, input_files.select("file_id", "modified_at"),
-                       "file_id", "left")
-    return first_by_order(timed)
+    return first_by_order(per_file.join(landed, "file_id", "left"))
 
 
 def first_by_order(timed: DataFrame) -> DataFrame:

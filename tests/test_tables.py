@@ -82,3 +82,19 @@ def test_hidden_files_with_and_without_lines(spark):
     got = sorted(tuple(r) for r in hidden_files_with_lines(
         files, {"prose_lines": prose, "event_lines": events}).collect())
     assert got == [(2, "hdfs://h:8020/d/.b", "corpus", 2), (3, "hdfs://h:8020/_t/c", "events", 0)]
+
+
+@pytest.mark.parametrize("bound", [2_000_000, 0])
+def test_first_by_arrival_both_plans(spark, data_root, bound):
+    from lineworks.operators import keys
+    from lineworks.plans import reports_sql
+    from lineworks.plans.reports import EVENT_KEY
+    from oracle import compare, duck
+
+    base = os.path.join(data_root, "odd")
+    files = tables.read_input_files(spark, base)
+    keyed = tables.load_visible(spark, base, "event_lines", derive=EVENT_KEY, input_files=files,
+                                dedup=False)
+    got = keys.first_line_by_arrival(keyed, files, max_broadcast_rows=bound)
+    ok, msg = compare(got, duck(base), reports_sql.FIRST_EVENT_LINE_BY_ARRIVAL_SQL)
+    assert ok, msg
