@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import TOKEN_PATTERN, token_count, tokens, utf16_length
+from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 
 
 def emit_tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -35,6 +36,26 @@ def sum_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return counts.groupBy(*by, "word").agg(F.sum("n").cast("long").alias("n"))
 
 
+def word_counts_by_file_group(lines: DataFrame, groups: DataFrame, group_col: str,
+                              max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                              line_col: str = "line") -> DataFrame:
+    """Word counts per group of files: ``group_col, word, n``.
+
+    ``groups`` maps ``file_id`` to the group (a landing day, say); files it
+    does not list fall in the NULL group. When it fits the broadcast bound,
+    each line is tagged in place and counted once per (group, word);
+    otherwise words are counted per file first and the per-file counts, one
+    join row per file, are tagged and summed.
+    """
+    side = groups.select("file_id", group_col)
+    if fits_broadcast(side, max_broadcast_rows):
+        return word_counts(lines.join(F.broadcast(side), "file_id", "left"), line_col,
+                           by=(group_col,))
+    per_file = word_counts(lines, line_col, by=("file_id",))
+    return sum_counts(per_file.join(side, "file_id", "left"), by=(group_col,)).select(
+        group_col, "word", "n")
+
+
 def token_totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row: token occurrences, their total UTF-16 length and the mean length.
 
@@ -88,5 +109,6 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01,
 
 
 __all__ = ["TOKEN_PATTERN", "emit_tokens", "word_counts", "sum_counts", "token_totals",
+           "word_counts_by_file_group",
            "word_length_histogram", "tokens_per_line_histogram", "frequent_words",
            "approx_distinct_words"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, RECORD_DATE_PATTERN,
                                       extract_key, has_key, last_field, utc_day, utf16_length)
 from lineworks.operators import integers, keys, lengths, loads, records, words
-from lineworks.operators.joins import fits_broadcast, join_small, replicate_side
+from lineworks.operators.joins import join_small, replicate_side
 from lineworks.operators.sort import counting_sort, sort_with_positions
 from lineworks.sources import key_values
 from lineworks.sources.tables import (LINE_TABLES, attach_file_info, load_visible,
@@ -108,22 +108,11 @@ def word_counts_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_counts_per_landing_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of each token per UTC day on which its file landed.
-
-    When the file-to-day table fits the broadcast bound, each line is dated
-    in place and the tokens are counted once per (day, word). Otherwise
-    tokens are counted per file first, and the per-file counts, one join row
-    per file, are dated and summed per day.
-    """
+    """Occurrences of each token per UTC day on which its file landed (NULL day if unknown)."""
     files = read_input_files(spark, base_dir)
     days = files.select("file_id", utc_day("modified_at").alias("day"))
     prose = _prose(spark, base_dir, input_files=files)
-    if fits_broadcast(days):
-        dated = prose.join(F.broadcast(days), "file_id", "left")
-        return words.word_counts(dated, by=("day",))
-    per_file = words.word_counts(prose, by=("file_id",))
-    dated = per_file.join(days, "file_id", "left")
-    return words.sum_counts(dated, by=("day",)).select("day", "word", "n")
+    return words.word_counts_by_file_group(prose, days, "day")
 
 
 def mean_word_length_report(spark: SparkSession, base_dir: str) -> DataFrame:

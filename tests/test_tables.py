@@ -98,3 +98,19 @@ def test_first_by_arrival_both_plans(spark, data_root, bound):
     got = keys.first_line_by_arrival(keyed, files, max_broadcast_rows=bound)
     ok, msg = compare(got, duck(base), reports_sql.FIRST_EVENT_LINE_BY_ARRIVAL_SQL)
     assert ok, msg
+
+
+@pytest.mark.parametrize("bound", [2_000_000, 0])
+def test_daily_word_counts_both_plans(spark, data_root, bound):
+    from lineworks.functions.text import utc_day
+    from lineworks.operators import words
+    from lineworks.plans import reports_sql
+    from oracle import compare, duck
+
+    base = os.path.join(data_root, "odd")
+    files = tables.read_input_files(spark, base)
+    days = files.select("file_id", utc_day("modified_at").alias("day"))
+    prose = tables.load_visible(spark, base, "prose_lines", input_files=files)
+    got = words.word_counts_by_file_group(prose, days, "day", max_broadcast_rows=bound)
+    ok, msg = compare(got, duck(base), reports_sql.WORD_COUNTS_PER_LANDING_DAY_SQL)
+    assert ok, msg
