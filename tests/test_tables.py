@@ -114,3 +114,24 @@ def test_daily_word_counts_both_plans(spark, data_root, bound):
     got = words.word_counts_by_file_group(prose, days, "day", max_broadcast_rows=bound)
     ok, msg = compare(got, duck(base), reports_sql.WORD_COUNTS_PER_LANDING_DAY_SQL)
     assert ok, msg
+
+
+@pytest.mark.parametrize("how", ["left_anti", "left_semi", "left", "inner"])
+def test_join_small_broadcast_and_shuffle_agree(spark, how):
+    from lineworks.operators.joins import join_small
+
+    big = spark.createDataFrame([(i % 9, i) for i in range(200)], "file_id BIGINT, v BIGINT")
+    small = spark.createDataFrame([(1, "a"), (4, "b"), (20, "c")], "file_id BIGINT, tag STRING")
+    rows = [sorted(tuple(r) for r in join_small(big, small, "file_id", how, max_rows=m).collect())
+            for m in (10, 0)]
+    assert rows[0] == rows[1]
+
+
+def test_key_based_copy_removal_fallback(spark, small):
+    lines, files = small
+    clean = tables._drop_hidden(lines.where("line IS NOT NULL"), files)
+    cols = [tables.F.col("file_id"), tables.F.col("byte_offset"), tables.F.col("line")]
+    wide = tables.drop_repeats_by_keys(clean, cols, max_repeated=0)
+    narrow = tables.drop_repeats_by_keys(clean, cols)
+    assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
+    assert wide.count() == 4
