@@ -34,25 +34,24 @@ def build_session(master: str | None = None, app_name: str = "lineworks",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session may run
-    without it; it then gets a fresh folder of its own under the system
-    temporary directory, which is visible to all its tasks.
+    Taken from ``spark.checkpoint.dir`` (which also sets the context's
+    checkpoint folder), or from a checkpoint folder set on the context. Only
+    a local-mode session may run without either; it then gets a fresh folder
+    under the system temporary directory, which all its tasks can see.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
-    if sc.getCheckpointDir():
-        return sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="run-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
