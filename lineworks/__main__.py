@@ -59,13 +59,16 @@ def stream_main(argv: list[str]) -> int:
     p.add_argument("--max-files-per-trigger", type=int, default=16)
     p.add_argument("--state-partitions", type=int, default=None,
                    help="state partitions, fixed at the job's first start")
+    p.add_argument("--copies-within", default=None,
+                   help="remember line positions only this long (e.g. '7 days') to bound state")
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
     spark = build_session(args.master, app_name=f"lineworks-stream-{args.job}")
     query = run_stream_job(spark, args.job, args.landing, args.listing, args.output,
                            args.checkpoint, once=not args.continuous,
                            max_files_per_trigger=args.max_files_per_trigger,
-                           state_partitions=args.state_partitions)
+                           state_partitions=args.state_partitions,
+                           copies_within=args.copies_within)
     query.awaitTermination()
     return 0
 

@@ -33,17 +33,26 @@ def read_landed_lines(spark: SparkSession, landing: str,
 
 def visible_line_stream(lines: DataFrame, input_files: DataFrame,
                         derive: Mapping[str, Callable[[Column], Column]] | None = None,
-                        keep_line: bool = True, dedup: bool = True) -> DataFrame:
+                        keep_line: bool = True, dedup: bool = True,
+                        copies_within: str | None = None) -> DataFrame:
     """The visible lines of a line stream, each position once.
 
     The hidden-file ids are a static side joined to every micro-batch,
-    broadcast after a size check. Set ``dedup`` to
-    False only for sources that never deliver a position twice; otherwise
-    the positions seen are kept in the state store.
+    broadcast after a size check. Set ``dedup`` to False for consumers that
+    ignore repeated rows, or sources that never deliver a position twice.
+
+    By default every position seen is kept in the state store, which is
+    exact for copies landing at any time. With ``copies_within`` (for example
+    ``"7 days"``) a position is remembered only that long in processing time,
+    which bounds the state; a copy landing later than that counts again.
     """
     clean = join_small(lines.where(F.col("line").isNotNull()), hidden_file_ids(input_files),
                        "file_id", "left_anti")
-    if dedup:
+    if dedup and copies_within:
+        clean = (clean.withColumn("_landed_at", F.current_timestamp())
+                 .withWatermark("_landed_at", copies_within)
+                 .dropDuplicatesWithinWatermark(["file_id", "byte_offset"]))
+    elif dedup:
         clean = clean.dropDuplicates(["file_id", "byte_offset"])
     line = strip_bom("line", "byte_offset")
     cols = [F.col("file_id"), F.col("byte_offset")]

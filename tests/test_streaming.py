@@ -109,3 +109,15 @@ def test_stream_command_line(spark, scratch, files):
     assert main(args) == 0
     got = {r.word: r.n for r in sq.latest_totals(spark, out, ["word"], sq.WORD_TOTALS).collect()}
     assert got == {"x": 2, "y": 2}
+
+
+def test_bounded_copy_state_within_window(spark, scratch, files):
+    landing, out, cp = (os.path.join(scratch, d) for d in ("landing", "out", "cp"))
+    start = lambda s: sq.append_to_folder(
+        sq.word_token_rows(visible_line_stream(s, files, copies_within="1 hour")), out, cp)
+    land(spark, landing, "f2", [(2, 0, "b a"), (2, 4, "a"), (2, 4, "a")])
+    run(start, spark, landing)
+    land(spark, landing, "f2again", [(2, 0, "b a")])  # a copy landing within the hour
+    run(start, spark, landing)
+    got = sorted(r.word for r in sq.appended_rows(spark, out, sq.TOKEN_ROWS).collect())
+    assert got == ["a", "a", "b"]
