@@ -1,8 +1,8 @@
-"""Joins with a size-checked small side, and side-file replication."""
+"""Joins with a size-checked small side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest small side, in rows, that is shipped whole to every task. The sides
@@ -31,35 +31,3 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
-
-
-def replicate_side(spark: SparkSession, lines: DataFrame, side: DataFrame,
-                   side_col: str = "line", max_side_rows: int = MAX_BROADCAST_ROWS,
-                   rows_per_partition: int = 4_000_000) -> DataFrame:
-    """Every side line repeated once per input line, in ascending line order.
-
-    Only the number N of input lines matters. The sorted side is numbered
-    1..M; output position p (1-based) holds side line ``(p - 1) // N + 1``,
-    so the N x M output is generated by a distributed range with no join of
-    the input against the side. The side is size-checked before it is
-    shipped to every task. Returns ``pos BIGINT, line STRING`` partitioned
-    in ``pos`` order, so writing it keeps the sort across part files.
-    """
-    n = lines.count()
-    side = side.select(F.col(side_col).alias("line"))
-    if not fits_broadcast(side, max_side_rows):
-        raise ValueError("side dataset exceeds the broadcast bound of "
-                         f"{max_side_rows} rows")
-    # The side is bounded, so numbering it through one window partition is safe.
-    from pyspark.sql import Window
-
-    ranked = side.withColumn("slot", F.row_number().over(Window.orderBy("line")) - 1)
-    m = ranked.count()
-    total = n * m
-    if total == 0:
-        return spark.createDataFrame([], "pos BIGINT, line STRING")
-    parts = max(1, -(-total // rows_per_partition))
-    positions = spark.range(0, total, 1, parts).select(
-        (F.col("id") + 1).alias("pos"), F.expr(f"id div {n}").alias("slot"))
-    return (positions.join(F.broadcast(ranked), "slot")
-            .select("pos", "line"))

@@ -58,16 +58,39 @@ def with_positions(spark: SparkSession, ordered: DataFrame, pos_col: str = "pos"
             .select((F.col("_start") + index + 1).cast("long").alias(pos_col), *cols))
 
 
+def expand_runs(runs: DataFrame, value_col: str, count_col: str, start_col: str,
+                total: int, pos_col: str = "pos", chunk_rows: int = 1_000_000,
+                rows_per_partition: int = 8_000_000) -> DataFrame:
+    """Rows ``pos, value`` from runs: each run's value repeated ``count`` times.
+
+    ``runs`` holds ``value, count, start`` with ``start`` the 0-based position
+    of the run's first row and ``total`` rows in all. Runs are cut into
+    chunks of at most ``chunk_rows``; the chunk table (about
+    ``total / chunk_rows`` rows plus one per run) is range-partitioned by
+    start, so each task generates a contiguous slice of positions in order and
+    a run holding most of the rows is spread over many tasks.
+    """
+    chunk = F.lit(chunk_rows).cast("long")
+    chunks = (runs.select(value_col, count_col, start_col, F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.expr(f"({count_col} - 1) div {chunk_rows}")))
+                  .alias("_k"))
+              .select(value_col, (F.col(start_col) + F.col("_k") * chunk).alias("_from"),
+                      F.least(chunk, F.col(count_col) - F.col("_k") * chunk).alias("_len")))
+    parts = max(1, -(-total // rows_per_partition))
+    ordered_chunks = chunks.repartitionByRange(parts, "_from").sortWithinPartitions("_from")
+    return ordered_chunks.select(
+        F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len"))).alias(pos_col),
+        F.col(value_col))
+
+
 def counting_sort(spark: SparkSession, values: DataFrame, value_col: str, pos_col: str = "pos",
                   max_distinct: int = MAX_BROADCAST_ROWS, chunk_rows: int = 1_000_000,
                   rows_per_partition: int = 8_000_000) -> DataFrame:
     """Sorted ``pos, value`` rows of a column with few distinct values.
 
     Counts each value (a partially aggregated histogram), numbers the value
-    runs, and regenerates the rows run by run in chunks of at most
-    ``chunk_rows``; the chunk table is range-partitioned by start position,
-    so the output is in ``pos`` order across partitions and no value row is
-    ever shuffled. Falls back to a range sort when there are more than
+    runs and regenerates the rows run by run (:func:`expand_runs`); no value
+    row is ever shuffled. Falls back to a range sort when there are more than
     ``max_distinct`` values.
     """
     hist_path = scratch_path(spark, "histogram")
@@ -79,19 +102,12 @@ def counting_sort(spark: SparkSession, values: DataFrame, value_col: str, pos_co
     if total == 0:
         return spark.createDataFrame([], values.select(
             F.lit(1).cast("long").alias(pos_col), value_col).schema)
+    # The histogram is within the bound, so one window partition numbers it.
     before = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     runs = hist.select(value_col, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0))
                        .alias("_start"))
-    chunk = F.lit(chunk_rows).cast("long")
-    chunks = (runs.select(value_col, "_n", "_start", F.explode(F.sequence(
-                  F.lit(0).cast("long"), F.expr(f"(_n - 1) div {chunk_rows}"))).alias("_k"))
-              .select(value_col, (F.col("_start") + F.col("_k") * chunk).alias("_from"),
-                      F.least(chunk, F.col("_n") - F.col("_k") * chunk).alias("_len")))
-    parts = max(1, -(-total // rows_per_partition))
-    ordered_chunks = chunks.repartitionByRange(parts, "_from").sortWithinPartitions("_from")
-    return ordered_chunks.select(
-        F.explode(F.sequence(F.col("_from") + 1, F.col("_from") + F.col("_len"))).alias(pos_col),
-        F.col(value_col))
+    return expand_runs(runs, value_col, "_n", "_start", total, pos_col, chunk_rows,
+                       rows_per_partition)
 
 
 def sort_with_positions(spark: SparkSession, df: DataFrame, key: str,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, PAD_SUFFIX,
                                       RECORD_DATE_PATTERN, utf16_length)
 from lineworks.operators import integers, keys, lengths, records, words
-from lineworks.operators.joins import replicate_side
+from lineworks.operators.replicate import replicate_side
 from lineworks.operators.sort import counting_sort, total_sort
 from lineworks.sources.text_files import (check_output_path, read_key_value_text,
                                           read_text_lines, write_key_values, write_lines,

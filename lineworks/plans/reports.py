@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, RECORD_DATE_PATTERN,
                                       extract_key, has_key, last_field, utc_day, utf16_length)
 from lineworks.operators import integers, keys, lengths, loads, records, words
-from lineworks.operators.joins import join_small, replicate_side
+from lineworks.operators.joins import join_small
+from lineworks.operators.replicate import replicate_side
 from lineworks.operators.sort import counting_sort, sort_with_positions
 from lineworks.sources import key_values
 from lineworks.sources.tables import (LINE_TABLES, attach_file_info, load_visible,

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lineworks.operators.joins import replicate_side
+from lineworks.operators.replicate import replicate_side
 from lineworks.operators.sort import counting_sort, sort_with_positions, total_sort
 from lineworks.operators.integers import sort_integers
 from conftest import lines_df
@@ -89,3 +89,14 @@ def test_counting_sort_matches_python(spark, scratch, no_coalesce):
     assert [int(x) for x in read_parts(out)] == sorted(values)
     empty = spark.createDataFrame([], "len BIGINT")
     assert counting_sort(spark, empty, "len").count() == 0
+
+
+def test_replicate_side_beyond_broadcast_bound(spark):
+    lines = spark.range(0, 57).select(F.col("id").cast("string").alias("line"))
+    side_values = ["z", "m", "m", "", "é", "b"]
+    side = spark.createDataFrame([(v,) for v in side_values], "line STRING")
+    got = replicate_side(spark, lines, side, max_side_rows=2, rows_per_partition=40)
+    want = sorted((v for v in side_values for _ in range(57)), key=lambda s: s.encode())
+    rows = sorted(got.collect(), key=lambda r: r.pos)
+    assert [r.line for r in rows] == want
+    assert [r.pos for r in rows] == list(range(1, len(want) + 1))
