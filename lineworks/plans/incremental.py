@@ -31,7 +31,7 @@ def write_run(df: DataFrame, table_dir: str, run_id: str) -> None:
 
 WORD_COUNT_SCHEMA = "word STRING, n BIGINT"
 FIRST_LINE_SCHEMA = "key STRING, file_id BIGINT, byte_offset BIGINT, line STRING"
-TOTALS_SCHEMA = "lines BIGINT, length BIGINT"
+FILE_TOTALS_SCHEMA = "file_id BIGINT, lines BIGINT, length BIGINT"
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -109,39 +109,49 @@ def landing_batches(spark: SparkSession, files: DataFrame, files_per_batch: int)
                          .alias("batch"))
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> set[int]:
-    """Batch numbers already stored (the run partitions present)."""
-    runs = read_runs(spark, table_dir, TOTALS_SCHEMA).select(RUN_COL).distinct()
-    return {int(r[0]) for r in runs.collect()}
+def committed_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``file_id`` of every file whose totals are stored."""
+    return read_runs(spark, table_dir, FILE_TOTALS_SCHEMA).select("file_id").distinct()
 
 
 def run_line_totals(spark: SparkSession, lens_of: Callable[[DataFrame], DataFrame],
-                    batches: DataFrame, table_dir: str, stop_after: int | None = None) -> int:
-    """Fold line counts and lengths into the stored totals, one file batch at a time.
+                    landing: DataFrame, table_dir: str, files_per_batch: int,
+                    stop_after: int | None = None) -> int:
+    """Store per-file line counts and lengths, one batch of files at a time.
 
+    ``landing`` lists the files to count (``file_id, modified_at``);
     ``lens_of(batch_files)`` returns ``file_id, len`` for the visible lines
-    of the files listed in ``batch_files``; ``batches`` maps each file to its
-    landing batch. Committed batches are skipped, so a restart resumes after
-    the last one; ``stop_after`` ends the call after that many new batches.
-    Returns the number of batches processed.
+    of the files listed in ``batch_files``. The files already stored are the
+    durable record of progress: each call numbers the remaining files in
+    landing order, cuts them into batches of ``files_per_batch`` and stores
+    each batch's per-file totals as one run, so a stopped job resumes with
+    the next file and no file is counted twice, even if the listing changed
+    meanwhile. ``stop_after`` ends the call after that many batches. Returns
+    the number of batches stored.
     """
-    done = committed_batches(spark, table_dir)
-    pending = sorted({int(r[0]) for r in batches.select("batch").distinct().collect()} - done)
+    pending = landing.join(committed_files(spark, table_dir), "file_id", "left_anti")
+    batches = landing_batches(spark, pending, files_per_batch)
+    numbers = sorted(int(r[0]) for r in batches.select("batch").distinct().collect())
     processed = 0
-    for b in pending:
+    for b in numbers:
         if stop_after is not None and processed >= stop_after:
             break
-        part = lens_of(batches.where(F.col("batch") == b)).agg(
+        chosen = batches.where(F.col("batch") == b)
+        first = chosen.agg(F.min("file_id")).first()[0]
+        per_file = lens_of(chosen).groupBy("file_id").agg(
             F.count(F.lit(1)).cast("long").alias("lines"),
             F.coalesce(F.sum("len"), F.lit(0)).cast("long").alias("length"))
-        write_run(part, table_dir, str(b))
+        # Files without visible lines are stored too, so they count as done.
+        totals = (chosen.select("file_id").join(per_file, "file_id", "left")
+                  .fillna(0, ["lines", "length"]))
+        write_run(totals, table_dir, f"from-{first}")
         processed += 1
     return processed
 
 
 def stored_line_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored totals as the length job's two tagged rows (none for no lines)."""
-    runs = read_runs(spark, table_dir, TOTALS_SCHEMA)
+    runs = read_runs(spark, table_dir, FILE_TOTALS_SCHEMA)
     total = runs.agg(F.sum("lines").cast("long").alias("count"),
                      F.sum("length").cast("long").alias("length"))
     return (total.where(F.col("count") > 0)

@@ -74,8 +74,9 @@ def incremental_line_totals(spark: SparkSession, base_dir: str, files_per_batch:
     """Restartable length job over prose files in landing order.
 
     The job is started repeatedly, each start stopping after
-    ``batches_per_start`` batches, until no batch is left; every file is
-    counted exactly once. Returns the totals as ``metric, total`` rows.
+    ``batches_per_start`` batches, until no file is left; the stored
+    per-file totals record which files are done, so every file is counted
+    exactly once. Returns the totals as ``metric, total`` rows.
     """
     table_dir = table_dir or scratch_path(spark, "line-totals")
     files = read_input_files(spark, base_dir)
@@ -83,13 +84,12 @@ def incremental_line_totals(spark: SparkSession, base_dir: str, files_per_batch:
     # Every file holding lines, listed or not; unlisted ones sort as unknown landing time.
     present = raw.select("file_id").distinct()
     landing = join_small(present, files.select("file_id", "modified_at"), "file_id", "left")
-    batches = incremental.landing_batches(spark, landing, files_per_batch)
 
     def lens_of(batch_files: DataFrame) -> DataFrame:
         chosen = lines_of_files(raw, batch_files)
         return visible_lines(chosen, files, derive={"len": utf16_length}, keep_line=False)
 
-    while incremental.run_line_totals(spark, lens_of, batches, table_dir,
+    while incremental.run_line_totals(spark, lens_of, landing, table_dir, files_per_batch,
                                       stop_after=batches_per_start):
         pass
     return incremental.stored_line_totals(spark, table_dir)

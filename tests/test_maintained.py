@@ -37,7 +37,9 @@ def test_incremental_totals_survive_stops(spark, base, scratch):
     got = maintained.incremental_line_totals(spark, base, files_per_batch=1,
                                              batches_per_start=1, table_dir=table)
     assert same(got, reports.line_length_totals(spark, base))
-    assert len(incremental.committed_batches(spark, table)) >= 3
+    stored = incremental.read_runs(spark, table, incremental.FILE_TOTALS_SCHEMA)
+    assert stored.select("run").distinct().count() >= 3
+    assert stored.count() == stored.select("file_id").distinct().count()  # each file once
 
 
 def test_append_once_has_no_repeats(spark, base, scratch):
@@ -73,3 +75,25 @@ def test_results_do_not_depend_on_session_time_zone(spark, base, scratch):
             assert ok, msg
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_totals_resume_after_the_listing_changes(spark, scratch):
+    lens = spark.createDataFrame([(f, i, 3) for f in range(1, 6) for i in range(f)],
+                                 "file_id BIGINT, byte_offset BIGINT, len BIGINT")
+    # A made-up listing: file 5 has no landing time at first, then gets one.
+    before = spark.createDataFrame([(1, "2016-06-01"), (2, "2016-06-02"), (3, "2016-06-03"),
+                                    (4, "2016-06-04"), (5, None)], "file_id BIGINT, d STRING")
+    after = before.selectExpr("file_id", "coalesce(d, '2016-05-01') AS d")
+    table = os.path.join(scratch, "t")
+
+    def lens_of(batch_files):
+        return lens.join(batch_files.select("file_id"), "file_id", "left_semi")
+
+    def landing(listing):
+        return listing.selectExpr("file_id", "CAST(d AS TIMESTAMP) AS modified_at")
+
+    assert incremental.run_line_totals(spark, lens_of, landing(before), table, 2, 1) == 1
+    while incremental.run_line_totals(spark, lens_of, landing(after), table, 2, 1):
+        pass
+    row = {r.metric: r.total for r in incremental.stored_line_totals(spark, table).collect()}
+    assert row == {"count": 15, "length": 45}
