@@ -83,9 +83,18 @@ def first_lines_table(spark: SparkSession, table_dir: str, input_files: DataFram
 
 # --- append-once table -----------------------------------------------------
 
-def append_batch_once(rows: DataFrame, table_dir: str, batch_id: str) -> None:
-    """Append a batch's rows to the output table; rerunning the batch adds nothing."""
-    write_run(rows, table_dir, batch_id)
+def append_batch_once(rows: DataFrame, table_dir: str, batch_id: str,
+                      schema: str = "file_id BIGINT, byte_offset BIGINT, line STRING") -> None:
+    """Append a batch's rows to the output table; rerunning the batch adds nothing.
+
+    The batch replaces only its own partition. Rows of files already stored
+    under another batch are left out, so a file that moves to another batch
+    (its landing time corrected, say) is still stored once.
+    """
+    spark = rows.sparkSession
+    elsewhere = (read_runs(spark, table_dir, schema)
+                 .where(F.col(RUN_COL) != F.lit(str(batch_id))).select("file_id").distinct())
+    write_run(rows.join(elsewhere, "file_id", "left_anti"), table_dir, batch_id)
 
 
 def appended_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:

@@ -97,3 +97,15 @@ def test_totals_resume_after_the_listing_changes(spark, scratch):
         pass
     row = {r.metric: r.total for r in incremental.stored_line_totals(spark, table).collect()}
     assert row == {"count": 15, "length": 45}
+
+
+def test_append_once_when_a_file_changes_batch(spark, scratch):
+    table = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([(1, 0, "a|\\N"), (1, 5, "b|\\N"), (2, 0, "c|\\N")],
+                                 "file_id BIGINT, byte_offset BIGINT, line STRING")
+    incremental.append_batch_once(rows.where("file_id = 1"), table, "2016-06-01")
+    incremental.append_batch_once(rows.where("file_id = 1"), table, "2016-06-01")  # rerun
+    incremental.append_batch_once(rows, table, "unknown")  # file 1 shows up in another batch
+    got = sorted(tuple(r) for r in incremental.appended_rows(
+        spark, table, "file_id BIGINT, byte_offset BIGINT, line STRING").collect())
+    assert got == [(1, 0, "a|\\N"), (1, 5, "b|\\N"), (2, 0, "c|\\N")]
