@@ -33,7 +33,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
                    help="filterpad/splitpatterns/dedup: regex (splitpatterns: repeatable)")
     p.add_argument("--suffix", default=None, help="filterpad/splitpatterns: padding suffix")
     p.add_argument("--lenient", action="store_true", help="sortints: skip bad lines")
-    p.add_argument("--rejected", help="sortints --lenient: folder for the bad lines")
+    p.add_argument("--rejected", help="sortints --lenient, sortnumbers: folder for the bad lines")
     p.add_argument("--table", default=None,
                    help="read this line table of each input dataset folder instead of text")
     p.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
