@@ -61,6 +61,15 @@ def word_count_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return words.sum_counts(read_runs(spark, table_dir, WORD_COUNT_SCHEMA).select("word", "n"))
 
 
+def compact_word_counts(spark: SparkSession, table_dir: str, new_dir: str) -> None:
+    """Fold all runs of a word-count table into a new table holding one run.
+
+    Later runs can be added to ``new_dir`` as before; ``table_dir`` is left
+    as it is, for the caller to retire once readers use ``new_dir``.
+    """
+    write_run(word_count_table(spark, table_dir), new_dir, "base")
+
+
 # --- first-line-per-key table ----------------------------------------------
 
 def upsert_first_lines(keyed: DataFrame, input_files: DataFrame, table_dir: str,
@@ -81,6 +90,12 @@ def first_lines_table(spark: SparkSession, table_dir: str, input_files: DataFram
     return keys.first_by_order(timed)
 
 
+def compact_first_lines(spark: SparkSession, table_dir: str, input_files: DataFrame,
+                        new_dir: str) -> None:
+    """Fold all runs of a first-line table into a new table holding one run."""
+    write_run(first_lines_table(spark, table_dir, input_files), new_dir, "base")
+
+
 # --- append-once table -----------------------------------------------------
 
 def append_batch_once(rows: DataFrame, table_dir: str, batch_id: str,

@@ -109,3 +109,21 @@ def test_append_once_when_a_file_changes_batch(spark, scratch):
     got = sorted(tuple(r) for r in incremental.appended_rows(
         spark, table, "file_id BIGINT, byte_offset BIGINT, line STRING").collect())
     assert got == [(1, 0, "a|\\N"), (1, 5, "b|\\N"), (2, 0, "c|\\N")]
+
+
+def test_compaction_keeps_the_folded_table(spark, base, scratch):
+    table, compacted = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    maintained.upsert_word_count_table(spark, base, table)
+    incremental.compact_word_counts(spark, table, compacted)
+    assert same(incremental.word_count_table(spark, compacted),
+                incremental.word_count_table(spark, table))
+    runs = incremental.read_runs(spark, compacted, incremental.WORD_COUNT_SCHEMA)
+    assert [r.run for r in runs.select("run").distinct().collect()] == ["base"]
+    first, first_c = os.path.join(scratch, "f"), os.path.join(scratch, "fc")
+    maintained.upsert_first_event_lines(spark, base, first)
+    from lineworks.sources.tables import read_input_files
+
+    files = read_input_files(spark, base)
+    incremental.compact_first_lines(spark, first, files, first_c)
+    assert same(incremental.first_lines_table(spark, first_c, files),
+                reports.first_event_line_by_arrival(spark, base))
