@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import is_hidden_path, strip_bom
 from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, join_small
+from lineworks.session import scratch_path
 
 LINE_TABLES = ("event_lines", "prose_lines", "record_lines", "number_lines",
                "result_lines", "side_lines")
@@ -107,8 +108,13 @@ def drop_repeats_by_keys(clean: DataFrame, cols: list[Column],
     falls back to one de-duplication shuffle of all rows.
     """
     positions = ["file_id", "byte_offset"]
-    repeated = (clean.groupBy(*positions).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(*positions))
+    spark = clean.sparkSession
+    # Written once to the work folder, so the size check and the joins do not
+    # each recount the whole table.
+    path = scratch_path(spark, "repeated-positions")
+    (clean.groupBy(*positions).agg(F.count(F.lit(1)).alias("_copies"))
+     .where(F.col("_copies") > 1).select(*positions).write.parquet(path))
+    repeated = spark.read.parquet(path)
     if not fits_broadcast(repeated, max_repeated):
         return clean.select(*cols).distinct()
     once = clean.join(F.broadcast(repeated), positions, "left_anti").select(*cols)
