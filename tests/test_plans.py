@@ -51,3 +51,38 @@ def test_text_sort_is_range_partitioned(spark, data_root):
 
     lines = load_visible(spark, os.path.join(data_root, "sf0.001"), "prose_lines")
     assert "rangepartitioning(line" in plan_of(total_sort(lines.select("line"), "line"))
+
+
+@pytest.mark.parametrize("name,partial", [("smallest_line_per_event_id", "partial_min"),
+                                          ("first_event_line_by_arrival", "partial_min"),
+                                          ("event_key_line_counts", "partial_count"),
+                                          ("word_counts", "partial_count")])
+def test_per_key_aggregates_reduce_before_the_shuffle(spark, data_root, name, partial):
+    plan = plan_of(getattr(reports, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert partial in plan
+
+
+def test_hot_key_holding_a_third_of_the_lines(spark):
+    from lineworks.operators import keys
+
+    # Made-up event lines: one key carries a third of them, spread over files.
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 == 0 else f"k{i % 97}"
+        rows.append((i % 11, i, f'{{"eventId":"{key}","n":{(i * 7919) % 1000:04d}}}'))
+    lines = spark.createDataFrame(rows, "file_id BIGINT, byte_offset BIGINT, line STRING")
+    files = spark.createDataFrame([(f, f"hdfs://h/d/{f}", "events", None) for f in range(11)],
+                                  "file_id BIGINT, path STRING, kind STRING, modified_at TIMESTAMP")
+    keyed = keys.with_key(lines.repartition(8))
+    smallest = {r.key: r.line for r in keys.smallest_line_per_key(keyed).collect()}
+    first = {r.key: (r.file_id, r.byte_offset) for r in
+             keys.first_line_by_arrival(keyed, files).collect()}
+    counts = {r.key: r.lines for r in keys.key_line_counts(keyed).collect()}
+    want_small, want_first, want_counts = {}, {}, {}
+    for f, off, line in rows:
+        k = line.split('"')[3]
+        want_small[k] = min(want_small.get(k, line), line)
+        want_first[k] = min(want_first.get(k, (f, off)), (f, off))
+        want_counts[k] = want_counts.get(k, 0) + 1
+    assert smallest == want_small and first == want_first and counts == want_counts
+    assert counts["hot"] == 1000
