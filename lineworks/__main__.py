@@ -56,6 +56,8 @@ def stream_main(argv: list[str]) -> int:
     p.add_argument("--listing", required=True, help="Parquet file listing (input_files)")
     p.add_argument("--continuous", action="store_true",
                    help="keep running; by default process what has landed and stop")
+    p.add_argument("--interval", default=None,
+                   help="with --continuous: time between micro-batches (default 30 seconds)")
     p.add_argument("--max-files-per-trigger", type=int, default=16)
     p.add_argument("--state-partitions", type=int, default=None,
                    help="state partitions, fixed at the job's first start")
@@ -65,7 +67,8 @@ def stream_main(argv: list[str]) -> int:
     args = p.parse_args(argv)
     spark = build_session(args.master, app_name=f"lineworks-stream-{args.job}")
     query = run_stream_job(spark, args.job, args.landing, args.listing, args.output,
-                           args.checkpoint, once=not args.continuous,
+                           args.checkpoint,
+                           once=(args.interval or False) if args.continuous else True,
                            max_files_per_trigger=args.max_files_per_trigger,
                            state_partitions=args.state_partitions,
                            copies_within=args.copies_within)

@@ -47,22 +47,29 @@ BOUNDED_FIRST_ROWS = "key STRING, file_id BIGINT, byte_offset BIGINT, line STRIN
 # sinks
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+CONTINUOUS_INTERVAL = "30 seconds"
+
+
+def _start(writer, checkpoint: str, once: bool | str) -> StreamingQuery:
+    """Start with ``once`` True (process what has landed, then stop), False
+    (keep running, a micro-batch every 30 seconds) or an interval such as
+    ``"5 seconds"`` (keep running at that interval)."""
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start()
+    if once is True:
+        return writer.trigger(availableNow=True).start()
+    interval = once if isinstance(once, str) else CONTINUOUS_INTERVAL
+    return writer.trigger(processingTime=interval).start()
 
 
 def append_to_folder(rows: DataFrame, out_dir: str, checkpoint: str,
-                     once: bool = True) -> StreamingQuery:
+                     once: bool | str = True) -> StreamingQuery:
     """Append the stream's rows to a Parquet folder, each micro-batch exactly once."""
     return _start(rows.writeStream.outputMode("append").format("parquet")
                   .option("path", out_dir), checkpoint, once)
 
 
 def publish_updates(totals: DataFrame, changelog: str, checkpoint: str,
-                    once: bool = True) -> StreamingQuery:
+                    once: bool | str = True) -> StreamingQuery:
     """Publish the rows a streaming aggregation changed, one partition per micro-batch."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +93,7 @@ def latest_totals(spark: SparkSession, changelog: str, key_cols: Sequence[str],
 
 
 def publish_first_per_key(keyed: DataFrame, input_files: DataFrame, out_dir: str,
-                          checkpoint: str, once: bool = True) -> StreamingQuery:
+                          checkpoint: str, once: bool | str = True) -> StreamingQuery:
     """Append each key's first line once, in arrival order, across restarts.
 
     A streaming aggregation keeps, per key, the earliest line by arrival

@@ -121,3 +121,23 @@ def test_bounded_copy_state_within_window(spark, scratch, files):
     run(start, spark, landing)
     got = sorted(r.word for r in sq.appended_rows(spark, out, sq.TOKEN_ROWS).collect())
     assert got == ["a", "a", "b"]
+
+
+def test_continuous_job_picks_up_new_files(spark, scratch, files):
+    from lineworks.streaming.jobs import run_stream_job
+
+    landing, out, cp, listing = (os.path.join(scratch, d)
+                                 for d in ("landing", "out", "cp", "listing"))
+    files.write.parquet(listing)
+    land(spark, landing, "f1", [(1, 0, "12"), (1, 3, "x")])
+    query = run_stream_job(spark, "quarantine", landing + "/*", listing, out, cp,
+                           once="1 second", state_partitions=2)
+    try:
+        query.processAllAvailable()
+        land(spark, landing, "f2", [(2, 0, ""), (2, 1, "7")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r.file_id, r.reason) for r in sq.appended_rows(spark, out, sq.QUARANTINE_ROWS)
+                 .collect())
+    assert got == [(1, "not_integer"), (2, "empty")]
