@@ -19,16 +19,23 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "lineworks",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or fetch a session with the settings the jobs expect."""
-    builder = SparkSession.builder.appName(app_name)
+    """Create or fetch a session with the settings the jobs expect.
+
+    Each of :data:`DEFAULT_CONF` is applied only where the cluster's own
+    configuration (``spark-defaults``, ``spark-submit --conf``) leaves it
+    unset. The web UI stays off.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
     for key, value in DEFAULT_CONF.items():
-        builder = builder.config(key, value)
+        if not given.contains(key):
+            spark.conf.set(key, value)
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
 
 
 def work_dir(spark: SparkSession) -> str:
