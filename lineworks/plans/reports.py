@@ -194,6 +194,23 @@ def line_stats_per_kind(spark: SparkSession, base_dir: str) -> DataFrame:
                                      F.sum("length").cast("long").alias("length"))
 
 
+def line_stats_per_kind_and_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and total length per input kind and UTC landing day of the files.
+
+    Each feed's daily volume: per-file totals from every line table, then
+    one join row per file for its kind and landing day (NULL when unknown).
+    """
+    files = read_input_files(spark, base_dir)
+    per_file = reduce(DataFrame.unionByName, [
+        lengths.stats_by(load_visible(spark, base_dir, t, derive=LINE_LENGTH, keep_line=False,
+                                      input_files=files), "file_id")
+        for t in LINE_TABLES])
+    info = files.select("file_id", "kind", utc_day("modified_at").alias("day"))
+    tagged = attach_file_info(per_file, info, "kind", "day")
+    return tagged.groupBy("kind", "day").agg(F.sum("lines").cast("long").alias("lines"),
+                                            F.sum("length").cast("long").alias("length"))
+
+
 # --- event keys ------------------------------------------------------------
 
 def event_key_of_each_line(spark: SparkSession, base_dir: str) -> DataFrame:

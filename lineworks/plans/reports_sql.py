@@ -264,3 +264,12 @@ SELECT file_id, byte_offset, line || '|\\N' AS line FROM vis"""
 
 SUM_BY_KEY_SQL = _with("result_lines") + f""", {_KV}
 SELECT key, sum(value)::BIGINT AS total FROM kv WHERE value IS NOT NULL GROUP BY key"""
+
+LINE_STATS_PER_KIND_AND_DAY_SQL = _with("event_lines", "prose_lines", "record_lines",
+                                        "number_lines", "result_lines", "side_lines") + f"""
+SELECT f.kind, CAST(timezone('UTC', f.modified_at) AS DATE) AS day, count(*)::BIGINT AS lines,
+       sum({_u16('a.line')})::BIGINT AS length
+FROM (SELECT * FROM event UNION ALL SELECT * FROM prose UNION ALL SELECT * FROM record
+      UNION ALL SELECT * FROM number UNION ALL SELECT * FROM result
+      UNION ALL SELECT * FROM side) a
+LEFT JOIN input_files f USING (file_id) GROUP BY 1, 2"""
