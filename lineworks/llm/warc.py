@@ -252,7 +252,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     ("refers_to", pa.int64()), ("payload", pa.binary())]))
 
     spans = archives.select("path").mapInArrow(ranges, "path string, start long, lengths array<long>")
-    return spans.repartition("path", "start").mapInArrow(
+    # The ranges are tiny rows that stand for much data, so their number of
+    # partitions is fixed: merged by size, they would all go to one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spans.repartition(tasks, "path", "start").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, payload binary")
 
