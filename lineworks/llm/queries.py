@@ -36,9 +36,10 @@ def held_out(doc_id: Column) -> Column:
 
 def mix_by_weight(spark: SparkSession, folder: str) -> DataFrame:
     """What each document contributes to a training mix of weighted sources, and when."""
-    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
-    plan = mixing.plan_mix(docs, mixing.word_count(F.col("text")),
-                           mixing.cyclic_schedules(docs, CURRICULUM), MIX_SHARE, MAX_REPEATS)
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    plan = mixing.plan_mix(docs, F.col("words"), mixing.cyclic_schedules(docs, CURRICULUM),
+                           MIX_SHARE, MAX_REPEATS)
     return plan.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target",
         (F.col("mix.size") * F.col("mix.copies")).alias("taken"),
