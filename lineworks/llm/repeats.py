@@ -18,8 +18,9 @@ found, wherever they begin, without comparing documents with each other:
    occurrences.
 4. Anchors with very many different stretches, such as the borders of a
    passage that a third of all documents share, would make one huge array.
-   Their passages are compared one by one through their hashes instead, which
-   spreads them over all tasks.
+   Their passages are compared through hashes instead, which spreads them over
+   all tasks: first a few neighbouring ones together, and one by one where
+   those differ.
 
 Null texts are empty. Rows repeated in the table repeat each other.
 """
@@ -28,7 +29,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import sha256
+from hashlib import blake2b, sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,8 @@ ANCHOR = 64
 # Different stretches at one anchor up to which they are sorted together.
 ARRAY_ROWS = 1000
 # Places are packed into 24 bits beside 40 bits of hash.
+# Neighbouring passages at a crowded anchor that are compared together.
+TOGETHER = 16
 LONGEST_PART = (1 << 24) - SHORTEST
 
 _STRETCH = "key long, anchor long, at int, low int, high int, content long"
@@ -240,58 +244,88 @@ def _span_batch(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around the flagged anchors; for crowded ones the hash of every passage."""
+    """The text around the flagged anchors; for crowded ones cut into parts, each with its hash."""
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1)
-        sorted_rows, passages = [], []
+        sorted_rows = []
         for key, text, marks in zip(keys, texts, batch.column(2), strict=True):
             data = text.as_buffer().to_pybytes()
-            crowded = []
             for m in marks.as_py():
-                if m["crowded"]:
-                    crowded.append((m["low"], m["high"]))
-                else:
-                    at = m["at"]
-                    sorted_rows.append((m["anchor"], key, data[at:m["high"] + SHORTEST],
-                                        data[m["low"]:at][::-1], at))
-            if crowded:
-                hashes = Hashes(np.frombuffer(data, np.uint8))
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in crowded])
-                found = hashes.of(starts, starts + SHORTEST).astype(np.int64)
-                passages.append((np.full(len(starts), key), found, starts.astype(np.int32)))
-        a = list(zip(*sorted_rows, strict=True)) or [()] * 5
-        p = [np.concatenate(c) for c in zip(*passages, strict=True)] if passages else [()] * 3
-        n, m = len(a[0]), len(p[0])
-        yield pa.RecordBatch.from_arrays([
-            pa.concat_arrays([pa.array(a[0], pa.int64()), pa.array(p[1], pa.int64())]),
-            pa.concat_arrays([pa.array(a[1], pa.int64()), pa.array(p[0], pa.int64())]),
-            pa.concat_arrays([pa.array(a[2], pa.binary()), pa.nulls(m, pa.binary())]),
-            pa.concat_arrays([pa.array(a[3], pa.binary()), pa.nulls(m, pa.binary())]),
-            pa.concat_arrays([pa.array(a[4], pa.int32()), pa.array(p[2], pa.int32())])],
+                at, low, high = m["at"], m["low"], m["high"]
+                if not m["crowded"]:
+                    sorted_rows.append((m["anchor"], key, data[at:high + SHORTEST],
+                                        data[low:at][::-1], at))
+                    continue
+                # Cut at fixed distances from the anchor, so that equal parts are cut alike.
+                for near in range((at - high) // TOGETHER * TOGETHER, at - low + 1, TOGETHER):
+                    start, stop = max(low, at - near - TOGETHER + 1), min(high, at - near)
+                    part = data[start:stop + SHORTEST]
+                    name = blake2b(part, digest_size=8).digest()
+                    sorted_rows.append((int.from_bytes(name, "little", signed=True), key, part, None,
+                                        start))
+        columns = list(zip(*sorted_rows, strict=True)) or [()] * 5
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
             ["anchor", "key", "after", "before", "at"])
 
 
+def _again(found: np.ndarray, known: int | None) -> np.ndarray:
+    """Which values of a sorted list, but for the last, equal a neighbour; ``known`` came before."""
+    same = found[1:] == found[:-1]
+    return np.append(found[0] == known, same)[:-1] | same
+
+
+def _meet_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the parts that occur again, and the single passages of the others.
+
+    Passages have their hash as ``passage``. One of several equal parts also
+    gives its passages, as settled ones, for others to meet.
+    """
+    rest, known = None, None
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([batch]) if batch is not None else None
+        if rest is not None:
+            rows = rest if rows is None else pa.concat_tables([rest, rows])
+        if rows is None:
+            return
+        name = rows["anchor"].to_numpy()
+        again = _again(np.append(name, name[-1] + 1) if batch is None else name, known)
+        out: list[tuple] = []
+        for i, repeated in enumerate(again.tolist()):
+            key, start, part = rows["key"][i].as_py(), rows["at"][i].as_py(), rows["after"][i].as_py()
+            if repeated:
+                out.append((None, key, start, start + len(part), True))
+            if not repeated or name[i] != (name[i - 1] if i else known):
+                hashes = Hashes(np.frombuffer(part, np.uint8)).of_length(SHORTEST).astype(np.int64)
+                out += [(h, key, start + j, start + j + SHORTEST, repeated)
+                        for j, h in enumerate(hashes.tolist())]
+        columns = list(zip(*out, strict=True)) or [()] * 5
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+            ["passage", "key", "start", "stop", "settled"])
+        known = name[len(again) - 1] if len(again) else known
+        rest = rows.slice(len(again))
+
+
 def _meet_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages whose hash the row before or after has too; only one row is ever held."""
+    """Open passages whose hash the row before or after has too; only one row is ever held."""
     rest, known = None, None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if rest is None else pa.concat_tables([rest, rows])
-        found = rows["anchor"].to_numpy()
-        same = found[1:] == found[:-1]
-        again = np.append(found[0] == known, same)[:-1] | same
-        yield _passages(rows, np.append(again, False))
-        known = found[-2] if len(found) > 1 else known
-        rest = rows.slice(len(found) - 1)
-    if rest is not None:
-        yield _passages(rest, np.array([rest["anchor"][0].as_py() == known]))
-
-
-def _passages(rows: pa.Table, again: np.ndarray) -> pa.RecordBatch:
-    start = rows["at"].to_numpy()[again]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows["key"].to_numpy()[again]), pa.array(start), pa.array(start + SHORTEST)],
-        ["key", "start", "stop"])
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([batch]) if batch is not None else None
+        if rest is not None:
+            rows = rest if rows is None else pa.concat_tables([rest, rows])
+        if rows is None:
+            return
+        name = rows["passage"].to_numpy()
+        again = _again(np.append(name, name[-1] + 1) if batch is None else name, known)
+        keep = again & ~rows["settled"].to_numpy()[:len(again)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rows[c].to_numpy()[:len(again)][keep]) for c in ("key", "start", "stop")],
+            ["key", "start", "stop"])
+        known = name[len(again) - 1] if len(again) else known
+        rest = rows.slice(len(again))
 
 
 def repeated_spans(texts: DataFrame, array_rows: int = ARRAY_ROWS) -> DataFrame:
@@ -312,12 +346,16 @@ def repeated_spans(texts: DataFrame, array_rows: int = ARRAY_ROWS) -> DataFrame:
     around = stored(texts.join(open_marks.hint("shuffle_hash"), "key").select("key", "text", "marks")
                     .mapInArrow(_surroundings, "anchor long, key long, after binary, before binary, at int"),
                     "surroundings")
-    in_part = (around.where("after is not null").repartition("anchor")
+    in_part = (around.where("before is not null").repartition("anchor")
                .sortWithinPartitions("anchor", "after")
                .select("anchor", "key", "after", "before", "at").mapInArrow(_sort_out, _SPANS))
-    by_hash = (around.where("after is null").select("anchor", "key", "at").repartition("anchor")
-               .sortWithinPartitions("anchor").mapInArrow(_meet_again, _SPANS))
-    return whole.union(in_part).union(by_hash)
+    parts = stored(around.where("before is null").repartition("anchor").sortWithinPartitions("anchor")
+                   .select("anchor", "key", "after", "at").mapInArrow(
+        _meet_parts, "passage long, key long, start int, stop int, settled boolean"), "parts")
+    in_full = parts.where("passage is null").select("key", "start", "stop")
+    by_hash = (parts.where("passage is not null").repartition("passage")
+               .sortWithinPartitions("passage").mapInArrow(_meet_again, _SPANS))
+    return whole.union(in_part).union(in_full).union(by_hash)
 
 
 def remove_repeats(docs: DataFrame, array_rows: int = ARRAY_ROWS) -> DataFrame:
