@@ -6,8 +6,9 @@ sets that overlap enough must share a sequence among the first few of each,
 so only sets that meet there are compared:
 
 1. Texts with equal sets are taken together from here on.
-2. Each set is compared with the one it meets most often at its first
-   sequences, which joins most groups of copies.
+2. Each set is compared with a few that it meets most often at its first
+   sequences, then with a few of those groups it meets but is not in. That
+   joins most groups of copies.
 3. Sets that meet but are still in different groups are counted against the
    number of meetings that an overlapping pair cannot stay below; the pairs
    left over are compared too. Within a group nothing is compared again, so
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.llm.components import connected_components
-from lineworks.llm.shingles import shingle_sets
+from lineworks.llm.shingles import mixed, shingle_sets
 from lineworks.llm.tables import stored
 from lineworks.operators.joins import join_small
 
@@ -44,6 +45,10 @@ SHARE = (3, 4)
 # number is fixed; they only order the sequences, any order gives the same links.
 COUNTERS = 1 << 18
 COUNTER_PARTS = 16
+# How many others a set is compared with before pairs are looked for.
+HUBS = 4
+# How often sets that are still alone are compared with others they meet.
+ROUNDS = 2
 
 
 def _needed(a, b):
@@ -122,7 +127,7 @@ def meetings(docs: DataFrame, grades) -> DataFrame:
     """Where different sets share one of their first sequences.
 
     Returns ``token`` (the sequence), ``key`` and ``n`` of each set that has
-    it, and ``hub``, one set of them all. Sequences that only one set has are
+    it, its ``place`` there, and ``hub``, another set that has it. Sequences that only one set has are
     left out. A task passes on equal sets once.
     """
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,47 +145,54 @@ def meetings(docs: DataFrame, grades) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*tokens, np.zeros(0, np.int64)])),
                  pa.array(np.repeat(np.array(keys, np.int64), lengths)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), lengths))], ["token", "key", "n"])
+                 pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
+                 pa.array(np.concatenate([*map(np.arange, lengths), np.zeros(0)]).astype(np.int32))],
+                ["token", "key", "n", "place"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last row of a batch waits for the next: it may be the first of a meeting.
         rest, hub = None, (None, None)
         for batch in batches:
-            token, key, n = (batch.column(i).to_numpy() for i in range(3))
+            rows = [batch.column(i).to_numpy() for i in range(4)]
             if rest is not None:
-                token, key, n = (np.append(a, b) for a, b in zip(rest, (token, key, n), strict=True))
-            same = token[1:] == token[:-1]
-            new = np.append(True, ~(same & (key[1:] == key[:-1])))
-            token, key, n = token[new], key[new], n[new]
-            rest = token[-1:], key[-1:], n[-1:]
-            out, hub = _mark(token, key, n, hub, last=False)
+                rows = [np.append(a, b) for a, b in zip(rest, rows, strict=True)]
+            token, key = rows[:2]
+            new = np.append(True, (token[1:] != token[:-1]) | (key[1:] != key[:-1]))
+            rows = [c[new] for c in rows]
+            rest = [c[-1:] for c in rows]
+            out, hub = _mark(*rows, hub, last=False)
             yield out
         if rest is not None:
             yield _mark(*rest, hub, last=True)[0]
 
-    firsts = docs.select("text").mapInArrow(first_tokens, "token long, key long, n int")
+    firsts = docs.select("text").mapInArrow(
+        first_tokens, "token long, key long, n int, place int")
     return (firsts.repartition("token").sortWithinPartitions("token", "key")
-            .mapInArrow(shared, "token long, key long, n int, hub long"))
+            .mapInArrow(shared, "token long, key long, n int, place int, hub long"))
 
 
-def _mark(token, key, n, hub, last: bool):
-    """Rows of meetings with their hub; the last row is held back unless it is the ``last``.
+def _mark(token, key, n, place, hub, last: bool):
+    """Rows of meetings, each with a hub; the last row is held back unless it is the ``last``.
 
-    ``hub`` is the token and hub of the meeting that a former batch left open.
+    ``hub`` is the token and a member of the meeting that a former batch left open.
     """
     starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
     sizes = np.diff(np.append(starts, len(token)))
-    hubs = np.repeat(key[starts], sizes)
-    lone = np.repeat(sizes == 1, sizes)
+    # Another member of the meeting, picked by hash: sets that share many tokens then face
+    # several others, and a group does not depend on one of them being close to all.
+    first, width = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+    step = (mixed((key ^ token).astype(np.uint64)) % width.astype(np.uint64)).astype(np.int64)
+    step = np.where(first + step == np.arange(len(key)), (step + 1) % width, step)
+    hubs, lone = key[first + step], width == 1
     if hub[0] is not None and token[0] == hub[0]:
-        hubs[:sizes[0]] = hub[1]
-        lone[:sizes[0]] = False
+        hubs[0], lone[0] = hub[1], False
     open_hub = (token[-1], hubs[-1]) if not lone[-1] else (None, None)
     keep = ~lone
     if not last:
         keep[-1] = False
     return pa.RecordBatch.from_arrays(
-        [pa.array(c[keep]) for c in (token, key, n, hubs)], ["token", "key", "n", "hub"]), open_hub
+        [pa.array(c[keep]) for c in (token, key, n, place, hubs)],
+        ["token", "key", "n", "place", "hub"]), open_hub
 
 
 class PrefixTree:
@@ -251,62 +263,99 @@ def compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, grades) -> DataF
     return both.select("a", "b", "a_tokens", "b_tokens").mapInArrow(check, "a long, b long")
 
 
+def open_meetings(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The meetings of sets that are still in different groups, with the ``component`` of each."""
+    grouped = met.select("token", "key", "n", "place").join(
+        groups.select(F.col("node").alias("key"), "component"), "key", "left").select(
+        "token", F.coalesce("component", "key").alias("component"), "key", "n", "place")
+    mixed_groups = (grouped.groupBy("token").agg(F.min("component").alias("lo"),
+                                                 F.max("component").alias("hi"))
+                    .where("lo <> hi").select("token"))
+    return grouped.join(mixed_groups, "token")
+
+
+def most_met(faced: DataFrame) -> DataFrame:
+    """The pairs of each ``key`` with the ``HUBS`` hubs it faces most often.
+
+    A set has at most as many hubs as it has first sequences.
+    """
+    hubs = (faced.groupBy("key", "hub").agg(F.count("*").alias("times")).groupBy("key")
+            .agg(F.collect_list(F.struct("times", F.xxhash64("key", "hub").alias("order"), "hub"))
+                 .alias("hubs")))
+    return (hubs.select(F.explode(F.slice(F.sort_array("hubs", False), 1, HUBS)).alias("hub"), "key")
+            .select(F.greatest("hub.hub", "key").alias("a"), F.least("hub.hub", "key").alias("b"))
+            .distinct())
+
+
+def _face_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set at a meeting, a member of another group, picked by hash, if one is near."""
+    for batch in batches:
+        token, group, key = (batch.column(i).to_numpy() for i in range(3))
+        starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+        sizes = np.diff(np.append(starts, len(token)))
+        first, width = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+        step = (mixed((key ^ token).astype(np.uint64)) % width.astype(np.uint64)).astype(np.int64)
+        hub = key.copy()
+        for more in range(8):
+            other = first + (step + more) % width
+            hub = np.where((hub == key) & (group[other] != group), key[other], hub)
+        found = hub != key
+        yield pa.RecordBatch.from_arrays([pa.array(key[found]), pa.array(hub[found])], ["key", "hub"])
+
+
 def open_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups that meet often enough to be linked.
+    """Pairs of sets in different groups that can still be linked, by where and how often they meet.
 
     ``met`` is the output of :func:`meetings`, ``groups`` has ``node`` and
     ``component``. Two linked sets of sizes a and b meet at least as often as
-    their overlap exceeds what the ends of the larger one can hold.
+    their overlap exceeds what the ends of the larger one can hold, and at
+    least once so early in both that the overlap still fits behind it.
     """
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        last_token = last_group = None
-        for batch in batches:
-            token, group, key, n = (batch.column(i).to_numpy() for i in range(4))
-            cuts = np.flatnonzero((np.diff(token) != 0) | (np.diff(group) != 0)) + 1
-            borders = [0, *cuts.tolist(), len(token)]
-            out: list[tuple[np.ndarray, ...]] = []
-            for a, b in zip(borders, borders[1:], strict=False):
-                if a == b:
-                    continue
-                if token[a] != last_token:
-                    held = []
-                elif group[a] == last_group:  # the group goes on from the batch before
-                    former, (keys, sizes) = held[:-1], held[-1]
-                    out += [_cross(x, (key[a:b], n[a:b])) for x in former]
-                    held[-1] = np.append(keys, key[a:b]), np.append(sizes, n[a:b])
-                    continue
-                out += [_cross(x, (key[a:b], n[a:b])) for x in held]
-                held.append((key[a:b], n[a:b]))
-                last_token, last_group = token[a], group[a]
-            columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [
-                np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "na", "nb"])
-
-    grouped = met.select("token", "key", "n").join(
-        groups.select(F.col("node").alias("key"), "component"), "key", "left").select(
-        "token", F.coalesce("component", "key").alias("component"), "key", "n")
-    # Most meetings are within one group by now.
-    mixed = (grouped.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi").select("token"))
-    pairs = (grouped.join(mixed, "token").repartition("token")
+    pairs = (open_meetings(met, groups).repartition("token")
              .sortWithinPartitions("token", "component", "key")
-             .mapInArrow(across, "a long, b long, na int, nb int"))
-    counted = pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("times"))
+             .mapInArrow(_across, "a long, b long, na int, nb int, early boolean"))
+    counted = pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("times"),
+                                                      F.max("early").alias("early"))
     p, q = SHARE
-    most = F.greatest("na", "nb")
-    return counted.where(F.col("times") >= F.ceil(F.lit(p) * (F.col("na") + F.col("nb")) / (p + q))
-                         - F.ceil(F.lit(p) * most / q) + 1).select("a", "b")
+    need = F.ceil(p * (F.col("na") + F.col("nb")) / (p + q))
+    return counted.where(F.col("early") & (
+        F.col("times") >= need - F.ceil(p * F.greatest("na", "nb") / q) + 1)).select("a", "b")
 
 
-def _cross(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, np.ndarray]) -> tuple:
-    """All pairs between two groups whose sizes allow a link, the smaller key first."""
-    i, j = np.nonzero((x[1][:, None] * SHARE[1] >= y[1] * SHARE[0])
-                      & (y[1] * SHARE[1] >= x[1][:, None] * SHARE[0]))
-    a, b, na, nb = x[0][i], y[0][j], x[1][i], y[1][j]
-    swap = a > b
-    return (np.where(swap, b, a), np.where(swap, a, b), np.where(swap, nb, na).astype(np.int32),
-            np.where(swap, na, nb).astype(np.int32))
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of sets that meet at a token and are in different groups.
+
+    Rows come sorted by token and group. A set is paired with those before it,
+    so of each token only the sets seen so far are held.
+    """
+    held = [np.zeros(0, np.int64)] * 5
+    for batch in batches:
+        rows = [np.append(a, batch.column(i).to_numpy()) for i, a in enumerate(held)]
+        old, token = len(held[0]), rows[0]
+        # Each row looks back one row, then two, and so on, as long as the token is the same.
+        back, later, out = 1, np.arange(max(old, 1), len(token)), []
+        while len(later):
+            later = later[token[later] == token[later - back]]
+            out.append(_pair(rows, later - back, later))
+            back += 1
+            later = later[later >= back]
+        held = [c[token == token[-1]] for c in rows]
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [
+            np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int32, bool)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                         ["a", "b", "na", "nb", "early"])
+
+
+def _pair(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs in different groups whose sizes allow a link, the smaller key first."""
+    _, group, key, n, place = rows
+    fit = (group[i] != group[j]) & (n[i] * SHARE[1] >= n[j] * SHARE[0]) & (
+        n[j] * SHARE[1] >= n[i] * SHARE[0])
+    i, j = i[fit], j[fit]
+    i, j = np.where(key[i] > key[j], j, i), np.where(key[i] > key[j], i, j)
+    need = _needed(n[i], n[j])
+    early = (place[i] <= n[i] - need) & (place[j] <= n[j] - need)
+    return key[i], key[j], n[i].astype(np.int32), n[j].astype(np.int32), early
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -319,13 +368,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grades = docs.sparkSession.sparkContext.broadcast(
         np.minimum(np.log2(counts + 1) * 8, 255).astype(np.uint64))
     met = stored(meetings(docs, grades), "meetings")
-    closest = (met.where("key <> hub").groupBy("key", "hub").agg(F.count("*").alias("times"))
-               .groupBy("key").agg(F.max_by("hub", F.struct("times", "hub")).alias("hub"))
-               .select(F.col("hub").alias("a"), F.col("key").alias("b")))
-    near = stored(compare(stored(closest, "closest"), docs, sets, grades), "links")
-    groups = connected_components(near)
-    rest = compare(stored(open_pairs(met, groups), "open-pairs"), docs, sets, grades)
-    groups = connected_components(near.union(rest))
+    links = stored(compare(stored(most_met(met.where("key <> hub")), "faced"), docs, sets, grades),
+                   "links")
+    for _ in range(ROUNDS):
+        groups = connected_components(links)
+        faced = (open_meetings(met, groups).select("token", "component", "key").repartition("token")
+                 .sortWithinPartitions("token").mapInArrow(_face_others, "key long, hub long"))
+        links = stored(links.union(compare(stored(most_met(faced), "faced"), docs, sets, grades)),
+                       "links")
+    pairs = stored(open_pairs(met, connected_components(links)), "open-pairs")
+    groups = connected_components(links.union(compare(pairs, docs, sets, grades)))
     standing = sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"))
     named = (standing.join(groups.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
