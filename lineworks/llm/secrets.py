@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineworks.llm.tables import stored
+
 SCOPE_CHARS = 300
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -135,8 +137,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                        plain_secrets(F.col("text")).alias("plain")).where(F.size("weak") > 0)
     loose = F.filter("weak", lambda w: ~F.exists(
         "plain", lambda p: (p["start"] < w["end"]) & (w["start"] < p["end"])))
-    parts = weak.select("text_key", F.explode(F.concat("plain", loose)).alias("part")).select(
-        "text_key", "part.*").distinct()
+    # Few rows, used by several joins: kept, so that the texts are scanned for them once.
+    parts = stored(weak.select("text_key", F.explode(F.concat("plain", loose)).alias("part"))
+                   .select("text_key", "part.*").distinct(), "credential-parts")
     linked = linked_parts(parts).groupBy("text_key").agg(
         F.collect_list(F.struct("start", "rank", "end")).alias("linked"))
     return plain.join(linked, "text_key", "left").select(
