@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 from lineworks.session import scratch_path
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -84,28 +83,32 @@ def expand_runs(runs: DataFrame, value_col: str, count_col: str, start_col: str,
 
 
 def counting_sort(spark: SparkSession, values: DataFrame, value_col: str, pos_col: str = "pos",
-                  max_distinct: int = MAX_BROADCAST_ROWS, chunk_rows: int = 1_000_000,
+                  chunk_rows: int = 1_000_000,
                   rows_per_partition: int = 8_000_000) -> DataFrame:
-    """Sorted ``pos, value`` rows of a column with few distinct values.
+    """Sorted ``pos, value`` rows of a column, best for few distinct values.
 
     Counts each value (a partially aggregated histogram), numbers the value
     runs and regenerates the rows run by run (:func:`expand_runs`); no value
-    row is ever shuffled. Falls back to a range sort when there are more than
-    ``max_distinct`` values.
+    row is ever shuffled. The histogram is range-sorted and its counts are
+    added up per partition first, so it may have any number of values.
     """
     hist_path = scratch_path(spark, "histogram")
-    values.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")).write.parquet(hist_path)
+    (values.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(value_col)
+     .withColumn("_part", F.spark_partition_id()).write.parquet(hist_path))
     hist = spark.read.parquet(hist_path)
-    if not fits_broadcast(hist, max_distinct):
-        return sort_with_positions(spark, values.select(value_col), value_col, pos_col)
     total = hist.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return spark.createDataFrame([], values.select(
             F.lit(1).cast("long").alias(pos_col), value_col).schema)
-    # The histogram is within the bound, so one window partition numbers it.
-    before = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    runs = hist.select(value_col, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                       .alias("_start"))
+    parts = hist.groupBy("_part").agg(F.sum("_n").alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+                           .alias("_offset"))
+    before = Window.partitionBy("_part").orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    runs = hist.join(F.broadcast(offsets), "_part").select(
+        value_col, "_n", (F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .alias("_start"))
     return expand_runs(runs, value_col, "_n", "_start", total, pos_col, chunk_rows,
                        rows_per_partition)
 

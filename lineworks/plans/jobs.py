@@ -61,7 +61,7 @@ def sort_number_lines_job(spark: SparkSession, dataset: str, output: str,
                           quarantine: str) -> None:
     """Valid number lines ascending as text; the others, with a reason, to ``quarantine``."""
     check_output_path(output, [dataset])
-    check_output_path(quarantine, [dataset])
+    check_output_path(quarantine, [dataset, output])
     lines = load_visible(spark, dataset, "number_lines")
     (integers.invalid_integer_lines(lines).select("file_id", "byte_offset", "line", "reason")
      .write.mode("overwrite").parquet(quarantine))
@@ -105,7 +105,7 @@ def mean_line_length_job(spark: SparkSession, inputs: Sequence[str], output: str
 
     Returns one row ``count, length, mean`` (``(0, 0, NULL)`` for no lines).
     """
-    line_stats_job(spark, inputs, output)
+    line_stats_job(spark, inputs, output, table)
     stored = read_key_value_text(spark, output)
     return stored_totals_mean(stored)
 
@@ -153,10 +153,16 @@ def sort_integers_job(spark: SparkSession, inputs: Sequence[str], output: str,
     values = integers.parse_integers_strict(lines) if strict else integers.valid_integers(lines)
     if rejected and not strict:
         bad_lines = integers.invalid_integer_lines(lines)
-        write_key_values(bad_lines, rejected, "reason", "line", inputs)
+        write_key_values(bad_lines, rejected, "reason", "line", [*inputs, output])
     write_lines(total_sort(values, "n"), output, F.col("n").cast("string"), inputs)
 
 
+def sort_lines_job(spark: SparkSession, inputs: Sequence[str], output: str,
+                   table: str | None = None) -> None:
+    """All lines in ascending order of their UTF-8 bytes, across part files in name order."""
+    write_lines(total_sort(_lines(spark, inputs, output, table), "line"), output, "line", inputs)
+
+
 def dedup_job(spark: SparkSession, inputs: Sequence[str], output: str,
               pattern: str = EVENT_KEY_PATTERN, fallback: str = NO_MATCH_KEY,
               table: str | None = None) -> None:
@@ -172,7 +178,7 @@ def side_file_job(spark: SparkSession, inputs: Sequence[str], output: str, side:
     lines = _lines(spark, inputs, output, table)
     side_lines = read_text_lines(spark, side)
     rows = replicate_side(spark, lines, side_lines)
-    write_lines(rows, output, "line", inputs)
+    write_lines(rows, output, "line", [*inputs, side])
 
 
 def filter_pad_job(spark: SparkSession, inputs: Sequence[str], output: str,
@@ -200,6 +206,7 @@ JOBS = {
     "wordmean": mean_word_length_job,
     "sortlengths": sort_lengths_job,
     "sortints": sort_integers_job,
+    "sortlines": sort_lines_job,
     "dedup": dedup_job,
     "sidefile": side_file_job,
     "filterpad": filter_pad_job,

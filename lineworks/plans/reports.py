@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, RECORD_DATE_PATTERN,
-                                      extract_key, has_key, last_field, utc_day, utf16_length)
+                                      extract_key, field_count, has_key, last_field,
+                                      parse_long_or_null, token_count, utc_day, utf16_length)
 from lineworks.operators import integers, keys, lengths, loads, records, words
 from lineworks.operators.joins import join_small
 from lineworks.operators.replicate import replicate_side
@@ -65,6 +66,10 @@ def _results_under(spark, base_dir, folder: str):
     return join_small(lines, chosen, "file_id", "left_semi")
 
 
+EVENT_MOMENT_PATTERN = (r'"ts":"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}'
+                        r'\.[0-9]{3}Z)"')
+
+
 # --- lines -----------------------------------------------------------------
 
 def scan_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,7 +133,8 @@ def word_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tokens_per_line_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visible prose lines per number of tokens (0 for blank lines)."""
-    return words.tokens_per_line_histogram(_prose(spark, base_dir))
+    lines = _prose(spark, base_dir, derive={"tokens": token_count}, keep_line=False)
+    return lines.groupBy("tokens").agg(F.count(F.lit(1)).cast("long").alias("lines"))
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,7 +292,8 @@ def record_match_counts_per_file(spark: SparkSession, base_dir: str) -> DataFram
 
 def record_field_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visible record lines per number of pipe-delimited fields, trailing pipes removed."""
-    return records.field_count_histogram(_records(spark, base_dir))
+    lines = _records(spark, base_dir, derive={"fields": field_count}, keep_line=False)
+    return lines.groupBy("fields").agg(F.count(F.lit(1)).cast("long").alias("lines"))
 
 
 def filter_pad_dated_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,6 +337,44 @@ def invalid_integer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return integers.invalid_integer_lines(_numbers(spark, base_dir))
 
 
+def parse_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The value of every valid number line, with its position; other lines are left out."""
+    numbers = _numbers(spark, base_dir, derive={"n": parse_long_or_null}, keep_line=False)
+    return numbers.where(F.col("n").isNotNull()).select("file_id", "byte_offset", "n")
+
+
+def record_amounts_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of records and summed amount per status.
+
+    Counts lines whose fourth field is an amount such as ``12.50``.
+    """
+    field = {"status": lambda ln: F.get(F.split(ln, r"\|", -1), F.lit(2)),
+             "amount": lambda ln: F.get(F.split(ln, r"\|", -1), F.lit(3))}
+    priced = _records(spark, base_dir, derive=field, keep_line=False).where(
+        F.col("amount").rlike(r"\A[0-9]+\.[0-9]{2}\z"))
+    return priced.groupBy("status").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.sum(F.col("amount").cast("decimal(38,2)")).cast("decimal(38,2)").alias("amount"))
+
+
+def event_lateness_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event lines per whole hour from the time in the line to the landing of its file.
+
+    Helps to choose how long streaming jobs wait for late lines. NULL hours
+    stand for lines without a valid time and files without a landing time.
+    """
+    files = read_input_files(spark, base_dir)
+    moment = {"at": lambda ln: F.unix_millis(F.try_to_timestamp(F.regexp_extract(
+        ln, EVENT_MOMENT_PATTERN, 1)))}
+    times = _events(spark, base_dir, derive=moment, keep_line=False, input_files=files)
+    # Lines of one file with the same time are counted first, so few rows meet the listing.
+    counted = times.groupBy("file_id", "at").agg(F.count(F.lit(1)).alias("lines"))
+    landed = attach_file_info(counted, files.select(
+        "file_id", F.unix_millis("modified_at").alias("landed")), "landed")
+    hours = F.floor((F.col("landed") - F.col("at")) / F.lit(3_600_000)).cast("long")
+    return landed.groupBy(hours.alias("hours")).agg(F.sum("lines").cast("long").alias("lines"))
+
+
 def sort_valid_integer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid number lines ascending by value with positions; invalid lines left out."""
     return integers.sort_integers(spark, _numbers(spark, base_dir), strict=False)

@@ -273,3 +273,19 @@ FROM (SELECT * FROM event UNION ALL SELECT * FROM prose UNION ALL SELECT * FROM
       UNION ALL SELECT * FROM number UNION ALL SELECT * FROM result
       UNION ALL SELECT * FROM side) a
 LEFT JOIN input_files f USING (file_id) GROUP BY 1, 2"""
+
+PARSE_LONG_SQL = _with("number_lines") + f"""
+SELECT file_id, byte_offset, TRY_CAST(line AS BIGINT) AS n
+FROM vis WHERE {_INT_OK} AND TRY_CAST(line AS BIGINT) IS NOT NULL"""
+
+RECORD_AMOUNTS_BY_STATUS_SQL = _with("record_lines") + """
+SELECT string_split(line, '|')[3] AS status, count(*)::BIGINT AS records,
+       sum(string_split(line, '|')[4]::DECIMAL(38,2))::DECIMAL(38,2) AS amount
+FROM vis WHERE regexp_full_match(coalesce(string_split(line, '|')[4], ''), '[0-9]+[.][0-9]{2}')
+GROUP BY 1"""
+
+EVENT_LATENESS_BY_HOUR_SQL = _with("event_lines") + r"""
+SELECT floor((epoch_ms(f.modified_at) - epoch_ms(TRY_CAST(nullif(regexp_extract(v.line,
+         '"ts":"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z)"', 1), '')
+         AS TIMESTAMPTZ))) / 3600000.0)::BIGINT AS hours, count(*)::BIGINT AS lines
+FROM vis v LEFT JOIN input_files f USING (file_id) GROUP BY 1"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import parse_long_or_null
@@ -37,9 +37,17 @@ def rejected_key_values(lines: DataFrame) -> DataFrame:
     return parse_key_values(lines).where(~F.col("valid")).select("file_id", "byte_offset", "line")
 
 
+def long_sum(value: Column) -> Column:
+    """Sum of integers that fails only if the total does not fit in 64 bits."""
+    return F.sum(value.cast("decimal(38,0)")).cast("long")
+
+
 def sum_by_key(kv: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """64-bit sum of values per key (partial, then final); overflow fails the job."""
-    return kv.groupBy(key).agg(F.sum(value).cast("long").alias("total"))
+    """64-bit sum of values per key (partial, then final); overflow fails the job.
+
+    Only the total has to fit in 64 bits, whatever order the values come in.
+    """
+    return kv.groupBy(key).agg(long_sum(F.col(value)).alias("total"))
 
 
 def stored_totals_mean(kv: DataFrame, count_key: str = "count",
@@ -51,9 +59,9 @@ def stored_totals_mean(kv: DataFrame, count_key: str = "count",
     is 0, and no such lines give ``(0, 0, NULL)``.
     """
     totals = kv.agg(
-        F.coalesce(F.sum(F.when(F.col("key") == count_key, F.col("value"))), F.lit(0))
+        F.coalesce(long_sum(F.when(F.col("key") == count_key, F.col("value"))), F.lit(0))
         .cast("long").alias("count"),
-        F.coalesce(F.sum(F.when(F.col("key") == length_key, F.col("value"))), F.lit(0))
+        F.coalesce(long_sum(F.when(F.col("key") == length_key, F.col("value"))), F.lit(0))
         .cast("long").alias("length"))
     return totals.select("count", "length",
                          F.try_divide(F.col("length").cast("double"),

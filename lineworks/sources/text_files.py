@@ -8,9 +8,7 @@ lines with nothing quoted or escaped.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +27,31 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return spark.read.text(paths).select(F.col("value").alias("line"))
 
 
-def qualify(path: str) -> str:
-    """Absolute URI form of a path, for comparing outputs with inputs."""
-    parsed = urlparse(path)
-    if parsed.scheme and len(parsed.scheme) > 1:
-        return f"{parsed.scheme}://{parsed.netloc}{os.path.normpath(parsed.path or '/')}"
-    return "file://" + os.path.normpath(os.path.abspath(path))
+def _resolved(path: str) -> tuple[str, list[str]]:
+    """The full form of a path or glob, and the full paths that exist for it."""
+    session = SparkSession.active()
+    place = session._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(session._jsc.sc().hadoopConfiguration())
+    found = system.globStatus(place) or []
+    return system.makeQualified(place).toString(), [f.getPath().toString() for f in found]
 
 
 def check_output_path(output: str, inputs: Sequence[str]) -> None:
     """Refuse an output path equal to, containing, or inside any input path.
 
     Overwriting such an output would delete the input before it is read, or
-    mix the output into the input.
+    mix the output into the input. The file system resolves both, so paths
+    with and without a host, globs and brace patterns are compared by what
+    they stand for; an output that an input pattern would match is refused too.
     """
-    out = qualify(output).rstrip("/") + "/"
-    for p in inputs:
-        src = qualify(p.split("*")[0].split("?")[0].split("[")[0]).rstrip("/") + "/"
-        if src.startswith(out) or out.startswith(src):
-            raise ValueError(f"output {output!r} equals or contains input {p!r}")
+    out = _resolved(output)[0].rstrip("/") + "/"
+    for given in inputs:
+        full, found = _resolved(given)
+        pattern = SparkSession.active()._jvm.org.apache.hadoop.fs.GlobPattern(full)
+        for path in [*found, full]:
+            path = path.rstrip("/") + "/"
+            if path.startswith(out) or out.startswith(path) or pattern.matches(out[:-1]):
+                raise ValueError(f"output {output!r} equals or contains input {given!r}")
 
 
 def key_value_line(key: Column | str, value: Column | str | None = None) -> Column:

@@ -30,7 +30,7 @@ from lineworks.operators.integers import invalid_integer_lines
 from lineworks.operators.joins import join_small
 from lineworks.plans.incremental import (FIRST_LINE_SCHEMA, RUN_COL, read_runs, read_stored,
                                          write_run)
-from lineworks.sources.key_values import valid_key_values
+from lineworks.sources.key_values import long_sum, valid_key_values
 
 # Row schemas of the published results, for reading them back (also before
 # the first micro-batch has written anything).
@@ -188,7 +188,7 @@ def stored_word_count_totals(lines: DataFrame, input_files: DataFrame,
     """Running merge of stored ``word<TAB>n`` result lines under ``folder``."""
     chosen = input_files.where(F.col("path").contains(folder)).select("file_id")
     kv = valid_key_values(join_small(lines, chosen, "file_id", "left_semi"))
-    return kv.groupBy("key").agg(F.sum("value").cast("long").alias("n")).withColumnRenamed(
+    return kv.groupBy("key").agg(long_sum(F.col("value")).alias("n")).withColumnRenamed(
         "key", "word")
 
 
@@ -206,14 +206,15 @@ EVENT_TIME_PATTERN = '"ts":"([^"]*)"'
 
 
 def bounded_first_per_key(lines: DataFrame, input_files: DataFrame,
-                          delay: str = "6 hours", pattern: str = EVENT_KEY_PATTERN) -> DataFrame:
+                          delay: str = "96 hours", pattern: str = EVENT_KEY_PATTERN) -> DataFrame:
     """Deduplicate lines by key while remembering each key only for ``delay``.
 
     The event time is the ``ts`` field inside the line, or the file's landing
     time for lines without one. A key is forgotten once the watermark (the
     latest event time seen minus ``delay``) passes its first line, so state
     stays bounded; a retry arriving later than that is emitted again, and a
-    line older than the watermark is dropped as late.
+    line older than the watermark is dropped as late. Files land up to 72 hours
+    after their events, so the default waits longer than that.
     """
     landed = input_files.select("file_id", F.col("modified_at").alias("_landed"))
     timed = join_small(lines, landed, "file_id", "left").withColumn(

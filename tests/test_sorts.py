@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lineworks.operators.replicate import replicate_side
 from lineworks.operators.sort import counting_sort, sort_with_positions, total_sort
 from lineworks.operators.integers import sort_integers
-from conftest import lines_df
+from line_tables import lines_df
 
 
 def read_parts(path):

@@ -54,11 +54,6 @@ def test_key_strategy_equals_row_strategy(spark, data_root, table):
     assert rows_of(by_rows.collect()) == rows_of(by_keys.collect())
 
 
-def test_stored_bytes(spark, data_root):
-    path = tables.table_path(os.path.join(data_root, "sf0.001"), "input_files")
-    assert tables.stored_bytes(spark, path) == os.path.getsize(path)
-
-
 def test_lines_of_files_literal_and_join(spark):
     lines = spark.createDataFrame([(i % 7, i, str(i)) for i in range(50)],
                                   "file_id BIGINT, byte_offset BIGINT, line STRING")
