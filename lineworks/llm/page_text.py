@@ -79,6 +79,8 @@ class PageTree(HTMLParser):
         self._run: list[str] = []
         self._run_linked = 0
         self.feed(html or "")
+        if self.rawdata.startswith("<!--"):  # a comment without end goes on to the end of the page
+            self.rawdata = ""
         self.close()
         self._end_run()
 
