@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b, sha256
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,8 @@ from lineworks.llm.tables import stored
 
 SHORTEST = 200
 ANCHOR = 64
-# Different stretches at one anchor up to which they are sorted together.
-ARRAY_ROWS = 1000
+# Different stretches at one anchor up to which they are sorted together, about 10 MB of text.
+ARRAY_ROWS = 20_000
 # Places are packed into 24 bits beside 40 bits of hash.
 # Neighbouring passages at a crowded anchor that are compared together.
 TOGETHER = 16
@@ -209,9 +209,11 @@ def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[i
     for right, first, last in intervals(common, ANCHOR):
         members = sorted(range(first, last + 1), key=lambda i: before[i])
         lefts = [_alike(before[i], before[j]) for i, j in zip(members, members[1:], strict=False)]
+        # Members with no border of this interval's prefix between them share a longer one.
+        borders = [0, *accumulate(c == right for c in common[first:last])]
         for left, a, b in intervals(lefts, SHORTEST - right):
-            places = sorted(members[a:b + 1])
-            if min(min(common[i:j]) for i, j in zip(places, places[1:], strict=False)) == right:
+            places = members[a:b + 1]
+            if borders[min(places) - first] != borders[max(places) - first]:
                 yield left, right, places
 
 
