@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b, sha256
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,8 @@ from lineworks.llm.tables import stored
 
 SHORTEST = 200
 ANCHOR = 64
-# Different stretches at one anchor up to which they are sorted together, about 10 MB of text.
-ARRAY_ROWS = 20_000
+# Different stretches at one anchor up to which they are sorted together, about 4 MB of text.
+ARRAY_ROWS = 10_000
 # Places are packed into 24 bits beside 40 bits of hash.
 # Neighbouring passages at a crowded anchor that are compared together.
 TOGETHER = 16
@@ -197,24 +197,29 @@ def _alike(a: bytes, b: bytes) -> int:
     return n - (differ.bit_length() + 7) // 8
 
 
-def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[int, int, list[int]]]:
-    """Repeats of at least ``SHORTEST`` bytes around one anchor, each with all its occurrences.
+def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    """Repeats of at least ``SHORTEST`` bytes around one anchor, at each of their occurrences.
 
     ``after`` holds the suffixes from the anchor on, in order; ``before`` the
-    text in front of each, reversed. Yields how far a repeat reaches before
-    and after the anchor, and the places of all that have it. Repeats that all
-    their occurrences would extend, to either side, are not reported apart.
+    text in front of each, reversed. All members of an interval share what
+    follows the anchor. Put in order of what precedes it, each is next to the
+    member with which it goes on longest to the left, before the two differ.
+    Yields the place of a member and how far its repeat reaches before and
+    after the anchor. Longer prefixes come first, so a repeat that reaches no
+    further left than a former one lies within it and is left out.
     """
     common = [_alike(a, b) for a, b in zip(after, after[1:], strict=False)]
+    rank = {i: n for n, i in enumerate(sorted(range(len(before)), key=before.__getitem__))}
+    reach = [-1] * len(after)
     for right, first, last in intervals(common, ANCHOR):
-        members = sorted(range(first, last + 1), key=lambda i: before[i])
-        lefts = [_alike(before[i], before[j]) for i, j in zip(members, members[1:], strict=False)]
-        # Members with no border of this interval's prefix between them share a longer one.
-        borders = [0, *accumulate(c == right for c in common[first:last])]
-        for left, a, b in intervals(lefts, SHORTEST - right):
-            places = members[a:b + 1]
-            if borders[min(places) - first] != borders[max(places) - first]:
-                yield left, right, places
+        members = sorted(range(first, last + 1), key=rank.__getitem__)
+        lefts = [-1, *(_alike(before[i], before[j])
+                       for i, j in zip(members, members[1:], strict=False)), -1]
+        for i, left, other in zip(members, lefts, lefts[1:], strict=False):
+            left = max(left, other)
+            if left + right >= SHORTEST and left > reach[i]:
+                reach[i] = left
+                yield i, left, right
 
 
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +228,8 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans: list[tuple[int, int, int]] = []
 
     def finish() -> None:
-        for left, right, places in maximal_repeats([h[2] for h in held], [h[3] for h in held]):
-            spans.extend((held[i][1], held[i][4] - left, held[i][4] + right) for i in places)
+        for i, left, right in maximal_repeats([h[2] for h in held], [h[3] for h in held]):
+            spans.append((held[i][1], held[i][4] - left, held[i][4] + right))
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
