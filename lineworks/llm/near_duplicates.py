@@ -6,14 +6,18 @@ sets that overlap enough must share a sequence among the first few of each,
 so only sets that meet there are compared:
 
 1. Texts with equal sets are taken together from here on.
-2. Each set is compared with a few that it meets most often at its first
-   sequences, then with a few of those groups it meets but is not in. That
+2. Each set is compared with one of those that it meets most often at its
+   first sequences, then with one of a group it meets but is not in. That
    joins most groups of copies.
 3. Sets that meet but are still in different groups are counted against the
    number of meetings that an overlapping pair cannot stay below; the pairs
    left over are compared too. Within a group nothing is compared again, so
    a group of a million copies does not cost its pairs.
 
+Every set has an outline, a few bits for each sequence. Two outlines tell how
+far their sets differ at least, so most pairs that are not linked are dropped
+before any set is moved.
+
 To compare, the sets that face one set are laid into a prefix tree, frequent
 sequences first, so that copies share most of their path and each shared part
 is compared once. A branch is left as soon as the sequences that remain
@@ -45,7 +49,7 @@ SHARE = (3, 4)
 # number is fixed; they only order the sequences, any order gives the same links.
 COUNTERS = 1 << 18
 COUNTER_PARTS = 16
-# How many others a set is compared with before pairs are looked for.
+# How many others a set's outline is compared with before pairs are looked for.
 HUBS = 4
 # How often sets that are still alone are compared with others they meet.
 ROUNDS = 2
@@ -67,19 +71,41 @@ def _key(found: np.ndarray) -> int:
     return int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _outline(found: np.ndarray) -> bytes:
+    """For each of some bits, four or more to a sequence, whether an odd number falls on it."""
+    bits = 4 << max(4, len(found).bit_length())
+    places = ((found >> np.uint64(9)) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool),
+                       bitorder="little").tobytes()
+
+
+def _apart(a: bytes, b: bytes) -> int:
+    """How many sequences only one of two sets has, at least, by their outlines."""
+    longer, shorter = (a, b) if len(a) > len(b) else (b, a)
+    folded, bits = int.from_bytes(longer, "little"), 8 * len(longer)
+    while bits > 8 * len(shorter):
+        bits //= 2
+        folded = (folded >> bits) ^ (folded & ((1 << bits) - 1))
+    return (folded ^ int.from_bytes(shorter, "little")).bit_count()
+
+
 def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Size and ``key`` of every text's set, and how common the sequences are.
+    """Size, ``key`` and ``outline`` of every text's set, and how common the sequences are.
 
     One pass over the texts. Every task also counts in how many texts its
     sequences occur; the counters are added up part by part.
     """
+    columns = "doc_id long, n long, key long, outline binary, part int, counts binary"
+    names = [c.split()[0] for c in columns.split(", ")]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, outlines = [], [], []
             for found in shingle_sets(batch.column(1), WORDS):
                 sizes.append(len(found))
                 keys.append(_key(found) if len(found) else None)
+                outlines.append(_outline(found) if len(found) else None)
                 counts += np.bincount((found % COUNTERS).astype(np.int64), minlength=COUNTERS) if (
                     len(found) > COUNTERS // 8) else 0
                 if len(found) <= COUNTERS // 8:
@@ -87,13 +113,13 @@ def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                ["doc_id", "n", "key", "part", "counts"])
+                 pa.array(outlines, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                names)
         parts = np.split(counts.astype(np.int32), COUNTER_PARTS)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(COUNTER_PARTS, pa.int64())] * 3
+            [pa.nulls(COUNTER_PARTS, pa.int64())] * 3 + [pa.nulls(COUNTER_PARTS, pa.binary())]
             + [pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])],
-            ["doc_id", "n", "key", "part", "counts"])
+            names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -106,15 +132,14 @@ def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             ["part", "counts"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    both = stored(texts.mapInArrow(
-        scan, "doc_id long, n long, key long, part int, counts binary"), "text-sets")
+    both = stored(texts.mapInArrow(scan, columns), "text-sets")
     parts = (both.where("part is not null").select("part", "counts").repartition("part")
              .mapInArrow(add, "part int, counts binary").collect())
     counts = np.zeros(COUNTERS, np.int64)
     for row in parts:
         width = COUNTERS // COUNTER_PARTS
         counts[row.part * width:(row.part + 1) * width] += np.frombuffer(row.counts, np.int64)
-    return both.where("part is null").select("doc_id", "n", "key"), counts
+    return both.where("part is null").select("doc_id", "n", "key", "outline"), counts
 
 
 def _ordered(found: np.ndarray, grades: np.ndarray) -> np.ndarray:
@@ -229,7 +254,28 @@ class PrefixTree:
         return out
 
 
-def compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, grades) -> DataFrame:
+def possible(pairs: DataFrame, standing: DataFrame) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) of set keys that can be linked by their outlines.
+
+    ``standing`` has ``key``, ``n`` and ``outline`` of each different set.
+    """
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            apart = [_apart(a, b) for a, b in zip(batch.column(4).to_pylist(),
+                                                  batch.column(5).to_pylist(), strict=True)]
+            need = _needed(batch.column(2).to_numpy(), batch.column(3).to_numpy())
+            fit = size - np.array(apart, np.int64) >= 2 * need
+            yield batch.select(["a", "b"]).filter(pa.array(fit))
+
+    for side in "ab":
+        pairs = pairs.join(standing.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"),
+                                           F.col("outline").alias(f"outline_{side}")), side)
+    return pairs.select("a", "b", "n_a", "n_b", "outline_a", "outline_b").mapInArrow(
+        check, "a long, b long")
+
+
+def compare(pairs: DataFrame, docs: DataFrame, standing: DataFrame, grades) -> DataFrame:
     """Those of the pairs (``a``, ``b``) of set keys that are linked."""
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,10 +298,9 @@ def compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, grades) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(b[linked])], ["a", "b"])
 
     # One text stands for all that have its set.
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    standing = (sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-                .join(wanted, "key").select("key", "doc_id"))
-    texts = join_small(docs.select("doc_id", "text"), stored(standing, "wanted"), "doc_id")
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    wanted = standing.join(keys, "key").select("key", "doc_id")
+    texts = join_small(docs.select("doc_id", "text"), stored(wanted, "wanted"), "doc_id")
     loaded = (texts.select("key", "text").mapInArrow(load, "key long, tokens binary")
               .dropDuplicates(["key"]))
     facing = pairs.join(loaded.select(F.col("key").alias("b"), F.col("tokens").alias("b_tokens")), "b")
@@ -274,17 +319,19 @@ def open_meetings(met: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(mixed_groups, "token")
 
 
-def most_met(faced: DataFrame) -> DataFrame:
-    """The pairs of each ``key`` with the ``HUBS`` hubs it faces most often.
+def most_met(faced: DataFrame, standing: DataFrame) -> DataFrame:
+    """A pair for each ``key``: one of the ``HUBS`` hubs it faces most often that it can be linked with.
 
-    A set has at most as many hubs as it has first sequences.
+    A set has at most as many hubs as it has first sequences. Which of the hubs
+    is taken depends on a hash, so that the pairs hold large groups together.
     """
     hubs = (faced.groupBy("key", "hub").agg(F.count("*").alias("times")).groupBy("key")
             .agg(F.collect_list(F.struct("times", F.xxhash64("key", "hub").alias("order"), "hub"))
                  .alias("hubs")))
-    return (hubs.select(F.explode(F.slice(F.sort_array("hubs", False), 1, HUBS)).alias("hub"), "key")
-            .select(F.greatest("hub.hub", "key").alias("a"), F.least("hub.hub", "key").alias("b"))
-            .distinct())
+    near = possible(hubs.select(F.col("key").alias("a"), F.explode(F.slice(F.sort_array(
+        "hubs", False), 1, HUBS)).alias("hub")).select("a", F.col("hub.hub").alias("b")), standing)
+    return (near.groupBy("a").agg(F.min_by("b", F.xxhash64("a", "b")).alias("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def _face_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -367,21 +414,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets, counts = text_sets(docs)
     grades = docs.sparkSession.sparkContext.broadcast(
         np.minimum(np.log2(counts + 1) * 8, 255).astype(np.uint64))
+    standing = stored(sets.where("key is not null").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("outline").alias("outline")),
+        "sets")
     met = stored(meetings(docs, grades), "meetings")
-    links = stored(compare(stored(most_met(met.where("key <> hub")), "faced"), docs, sets, grades),
-                   "links")
+    faced = stored(most_met(met.where("key <> hub"), standing), "faced")
+    links = stored(compare(faced, docs, standing, grades), "links")
     for _ in range(ROUNDS):
         groups = connected_components(links)
-        faced = (open_meetings(met, groups).select("token", "component", "key").repartition("token")
-                 .sortWithinPartitions("token").mapInArrow(_face_others, "key long, hub long"))
-        links = stored(links.union(compare(stored(most_met(faced), "faced"), docs, sets, grades)),
-                       "links")
-    pairs = stored(open_pairs(met, connected_components(links)), "open-pairs")
-    groups = connected_components(links.union(compare(pairs, docs, sets, grades)))
-    standing = sets.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"))
+        others = (open_meetings(met, groups).select("token", "component", "key").repartition("token")
+                  .sortWithinPartitions("token").mapInArrow(_face_others, "key long, hub long"))
+        faced = stored(most_met(others, standing), "faced")
+        links = stored(links.union(compare(faced, docs, standing, grades)), "links")
+    pairs = stored(possible(open_pairs(met, connected_components(links)), standing), "open-pairs")
+    groups = connected_components(links.union(compare(pairs, docs, standing, grades)))
     named = (standing.join(groups.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     members = named.join(least, "component").select("key", "component_id")
     return sets.join(members, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lineworks.session import scratch_path
 
+# Whether Spark deletes the shuffle files of a query when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a dataset folder."""
@@ -17,8 +20,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from files every executor can read, so losing an
     executor costs only the tasks it ran, and work before this point is not
-    repeated for each use.
+    repeated for each use. The shuffle files behind the result are not needed
+    any more and are deleted at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
