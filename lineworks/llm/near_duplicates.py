@@ -419,15 +419,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "sets")
     met = stored(meetings(docs, grades), "meetings")
     faced = stored(most_met(met.where("key <> hub"), standing), "faced")
-    links = stored(compare(faced, docs, standing, grades), "links")
+    groups = connected_components(compare(faced, docs, standing, grades))
     for _ in range(ROUNDS):
-        groups = connected_components(links)
         others = (open_meetings(met, groups).select("token", "component", "key").repartition("token")
                   .sortWithinPartitions("token").mapInArrow(_face_others, "key long, hub long"))
         faced = stored(most_met(others, standing), "faced")
-        links = stored(links.union(compare(faced, docs, standing, grades)), "links")
-    pairs = stored(possible(open_pairs(met, connected_components(links)), standing), "open-pairs")
-    groups = connected_components(links.union(compare(pairs, docs, standing, grades)))
+        # Nodes linked to their component stand for the links found so far.
+        groups = connected_components(groups.union(compare(faced, docs, standing, grades)))
+    pairs = stored(possible(open_pairs(met, groups), standing), "open-pairs")
+    groups = connected_components(groups.union(compare(pairs, docs, standing, grades)))
     named = (standing.join(groups.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
