@@ -31,8 +31,8 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
 # Weak parts: a 40-character string with a digit, a capital and a small letter,
-# the value of a login setting, the address of a service.
-KEY = (r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
+# also right behind an equals sign, the value of a login setting, the address of a service.
+KEY = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
        r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])")
 LOGIN = r"""(?i)(?<![a-z0-9])(?:user(?:name|_?id)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}"""
 ENDPOINT = r"(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._~:/?#@!$&*+,;=%-]+"
