@@ -96,20 +96,24 @@ def linked_parts(parts: DataFrame) -> DataFrame:
     """Weak parts whose complements stand in the same scope.
 
     ``parts`` has ``text_key``, ``start``, ``rank`` and ``end``, strong and
-    weak ones. Each part is put into its own cell of ``SCOPE_CHARS``
-    characters and the candidates also look into the two cells beside theirs;
+    weak ones. Each part stands in every cell of ``SCOPE_CHARS`` characters
+    that it covers, and a candidate looks into every cell that its scope
+    covers, so parts in the same scope share a cell however long they are;
     within a cell, the distance decides. These are semi joins: they keep or
     drop a candidate and never list the pairs.
     """
     rank = {kind: i for i, kind in enumerate(KINDS)}
-    cell = F.floor(F.col("start") / SCOPE_CHARS)
+
+    def cells(margin: int) -> Column:
+        return F.explode(F.sequence(F.floor((F.col("start") - margin) / SCOPE_CHARS),
+                                    F.floor((F.col("end") - 1 + margin) / SCOPE_CHARS)))
+
     identifiers = parts.where(F.col("rank").isin(rank["access"], rank["login"]))
     secrets = parts.where(F.col("rank").isin(rank["assign"], rank["hex"], rank["key"]))
 
     def near(candidates: DataFrame, others: DataFrame) -> DataFrame:
-        looking = candidates.withColumn("cell", F.explode(
-            F.array(cell - 1, cell, cell + 1))).alias("a")
-        standing = others.select("text_key", cell.alias("cell"), "start", "end").alias("b")
+        looking = candidates.withColumn("cell", cells(SCOPE_CHARS)).alias("a")
+        standing = others.select("text_key", cells(0).alias("cell"), "start", "end").alias("b")
         found = looking.join(standing, (F.col("a.text_key") == F.col("b.text_key"))
                              & (F.col("a.cell") == F.col("b.cell"))
                              & (F.col("b.start") < F.col("a.end") + SCOPE_CHARS)
