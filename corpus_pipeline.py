@@ -20,6 +20,9 @@ from lineworks.llm.queries import CURRICULUM, KEEP_SCORE, MAX_REPEATS, MIX_SHARE
 from lineworks.llm.secrets import mask_secrets
 from lineworks.llm.tables import stored, table
 
+# The column that tells rows apart within a stage.
+ROW = "__row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -27,17 +30,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(train_quality_model(docs, labels).score(F.col("text")) >= KEEP_SCORE)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a number of each row's own in ``ROW``.
+
+    Ids can be missing, or repeated with the same or another text. The rows are
+    stored, so a row has the same number whenever it is read.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    copies = (near_duplicate_groups(docs).where("doc_id <> component_id")
-              .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, one with the smallest id."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicate_groups(keyed.select(F.col(ROW).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(ROW), "component_id")
+    kept = (groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
+                 .alias("first")).select(f"first.{ROW}"))
+    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = find_items(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    found = find_items(keyed.select(F.col(ROW).alias("doc_id"), "text"),
+                       table(spark, folder, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW,
+                      "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
