@@ -34,7 +34,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.llm.components import connected_components
@@ -89,20 +89,27 @@ def _apart(a: bytes, b: bytes) -> int:
     return (folded ^ int.from_bytes(shorter, "little")).bit_count()
 
 
+def _row_key() -> Column:
+    """Finds a text again. Never null, and tells texts under one id apart."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Size, ``key`` and ``outline`` of every text's set, and how common the sequences are.
 
+    ``row_key`` is for finding the text again.
+
     One pass over the texts. Every task also counts in how many texts its
     sequences occur; the counters are added up part by part.
     """
-    columns = "doc_id long, n long, key long, outline binary, part int, counts binary"
+    columns = "doc_id long, row_key long, n long, key long, outline binary, part int, counts binary"
     names = [c.split()[0] for c in columns.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             sizes, keys, outlines = [], [], []
-            for found in shingle_sets(batch.column(1), WORDS):
+            for found in shingle_sets(batch.column(2), WORDS):
                 sizes.append(len(found))
                 keys.append(_key(found) if len(found) else None)
                 outlines.append(_outline(found) if len(found) else None)
@@ -112,12 +119,12 @@ def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                     counts[(found % COUNTERS).astype(np.int64)] += 1
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(outlines, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                names)
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.int64()), pa.array(outlines, pa.binary()),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
         parts = np.split(counts.astype(np.int32), COUNTER_PARTS)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(COUNTER_PARTS, pa.int64())] * 3 + [pa.nulls(COUNTER_PARTS, pa.binary())]
+            [pa.nulls(COUNTER_PARTS, pa.int64())] * 4 + [pa.nulls(COUNTER_PARTS, pa.binary())]
             + [pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])],
             names)
 
@@ -131,7 +138,7 @@ def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             [pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
             ["part", "counts"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key(), "text")
     both = stored(texts.mapInArrow(scan, columns), "text-sets")
     parts = (both.where("part is not null").select("part", "counts").repartition("part")
              .mapInArrow(add, "part int, counts binary").collect())
@@ -139,7 +146,7 @@ def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     for row in parts:
         width = COUNTERS // COUNTER_PARTS
         counts[row.part * width:(row.part + 1) * width] += np.frombuffer(row.counts, np.int64)
-    return both.where("part is null").select("doc_id", "n", "key", "outline"), counts
+    return both.where("part is null").select("doc_id", "row_key", "n", "key", "outline"), counts
 
 
 def _ordered(found: np.ndarray, grades: np.ndarray) -> np.ndarray:
@@ -279,10 +286,14 @@ def compare(pairs: DataFrame, docs: DataFrame, standing: DataFrame, grades) -> D
     """Those of the pairs (``a``, ``b``) of set keys that are linked."""
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [_ordered(found, grades.value)[::-1].tobytes()
-                      for found in shingle_sets(batch.column(1), WORDS)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())],
-                                             ["key", "tokens"])
+            # Row keys are hashes: only a text that has the wanted set is taken.
+            tokens = {key: _ordered(found, grades.value)[::-1].tobytes()
+                      for key, found in zip(batch.column(0).to_pylist(),
+                                            shingle_sets(batch.column(1), WORDS), strict=True)
+                      if len(found) and _key(found) == key}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tokens, pa.int64()), pa.array(tokens.values(), pa.binary())],
+                ["key", "tokens"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,8 +310,8 @@ def compare(pairs: DataFrame, docs: DataFrame, standing: DataFrame, grades) -> D
 
     # One text stands for all that have its set.
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = standing.join(keys, "key").select("key", "doc_id")
-    texts = join_small(docs.select("doc_id", "text"), stored(wanted, "wanted"), "doc_id")
+    wanted = standing.join(keys, "key").select("key", "row_key")
+    texts = join_small(docs.select(_row_key(), "text"), stored(wanted, "wanted"), "row_key")
     loaded = (texts.select("key", "text").mapInArrow(load, "key long, tokens binary")
               .dropDuplicates(["key"]))
     facing = pairs.join(loaded.select(F.col("key").alias("b"), F.col("tokens").alias("b_tokens")), "b")
@@ -415,8 +426,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grades = docs.sparkSession.sparkContext.broadcast(
         np.minimum(np.log2(counts + 1) * 8, 255).astype(np.uint64))
     standing = stored(sets.where("key is not null").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("outline").alias("outline")),
-        "sets")
+        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("n").alias("n"),
+        F.first("outline").alias("outline")), "sets")
     met = stored(meetings(docs, grades), "meetings")
     faced = stored(most_met(met.where("key <> hub"), standing), "faced")
     groups = connected_components(compare(faced, docs, standing, grades))
