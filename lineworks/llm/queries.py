@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lineworks.llm import mixing, secrets, warc
 from lineworks.llm.decontaminate import find_items
+from lineworks.llm.exact_copies import exact_copies
 from lineworks.llm.near_duplicates import near_duplicate_groups
 from lineworks.llm.neighbors import top_inner_products
 from lineworks.llm.page_text import main_text, train_page_model
@@ -115,3 +116,8 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, with the number of edits between them."""
     return find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents by groups of identical texts; the newest, that with the largest id, stays."""
+    return exact_copies(table(spark, folder, "documents"), keep_largest=True)
