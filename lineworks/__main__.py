@@ -2,15 +2,17 @@
 
 Jobs over text files (or, with ``--table NAME``, over that line table of each
 input dataset folder): tokens, wordcount, linestats, linemean, wordmean,
-sortlengths, sortints, dedup, sidefile, filterpad, splitpatterns.
+sortlengths, sortints, dedup, sidefile, filterpad, splitpatterns, padwidth.
+``rawlines`` reads whole files as bytes and writes their lines.
 
 Streaming jobs over a landing folder: ``stream JOB --listing LISTING LANDING
 OUTPUT CHECKPOINT`` (see :mod:`lineworks.streaming.jobs`).
 
 Jobs over one dataset folder: kvresults (accepted and rejected stored result
 lines), sortnumbers (valid number lines sorted, the rest quarantined with
-``--rejected``). The Spark master and settings come from ``spark-submit`` or
-the environment as usual.
+``--rejected``), eventtable (events by day, the other lines set aside likewise).
+The Spark master and settings come from ``spark-submit`` or the environment as
+usual.
 """
 
 from __future__ import annotations
@@ -24,16 +26,16 @@ from lineworks.session import build_session
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="lineworks", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=sorted([*jobs.JOBS, *jobs.DATASET_JOBS]))
+    p.add_argument("job", choices=sorted([*jobs.JOBS, *jobs.DATASET_JOBS, "rawlines"]))
     p.add_argument("paths", nargs="+", help="one or more input paths, then the output path")
     p.add_argument("--named-output", action="append", default=[],
                    help="wordcount: extra output names (repeatable)")
     p.add_argument("--side", help="sidefile: the side file shipped to every task")
     p.add_argument("--pattern", action="append", default=[],
                    help="filterpad/splitpatterns/dedup: regex (splitpatterns: repeatable)")
-    p.add_argument("--suffix", default=None, help="filterpad/splitpatterns: padding suffix")
+    p.add_argument("--suffix", default=None, help="filterpad/splitpatterns/padwidth: padding suffix")
     p.add_argument("--lenient", action="store_true", help="sortints: skip bad lines")
-    p.add_argument("--rejected", help="sortints --lenient, sortnumbers: folder for the bad lines")
+    p.add_argument("--rejected", help="sortints --lenient, sortnumbers, eventtable: folder for the bad lines")
     p.add_argument("--table", default=None,
                    help="read this line table of each input dataset folder instead of text")
     p.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
@@ -86,12 +88,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.job in jobs.DATASET_JOBS:
         if len(inputs) != 1:
             raise SystemExit(f"{args.job} takes one dataset folder, then the output path")
-        if args.job == "sortnumbers":
-            if not args.rejected:
-                raise SystemExit("sortnumbers needs --rejected")
-            jobs.sort_number_lines_job(spark, inputs[0], output, args.rejected)
-        else:
+        if args.job == "kvresults":
             jobs.key_value_results_job(spark, inputs[0], output)
+        elif args.rejected:
+            jobs.DATASET_JOBS[args.job](spark, inputs[0], output, args.rejected)
+        else:
+            raise SystemExit(f"{args.job} needs --rejected")
+        return 0
+    if args.job == "rawlines":
+        jobs.raw_files_job(spark, inputs, output)
         return 0
     kwargs = {"table": args.table}
     if args.job == "wordcount":
@@ -107,7 +112,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "sortints":
         kwargs["strict"] = not args.lenient
         kwargs["rejected"] = args.rejected
-    if args.suffix is not None and args.job in ("filterpad", "splitpatterns"):
+    if args.suffix is not None and args.job in ("filterpad", "splitpatterns", "padwidth"):
         kwargs["suffix"] = args.suffix
     result = jobs.JOBS[args.job](spark, inputs, output, **kwargs)
     if result is not None:

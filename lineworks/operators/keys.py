@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.functions.text import EVENT_KEY_PATTERN, NO_MATCH_KEY, extract_key, has_key
+from lineworks.functions.text import EVENT_KEY_PATTERN, NO_MATCH_KEY, extract_key
 from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
 
 
@@ -23,12 +23,6 @@ def with_key(lines: DataFrame, pattern: str = EVENT_KEY_PATTERN,
     return lines.withColumn("key", extract_key(line_col, pattern, fallback))
 
 
-def unmatched_lines(lines: DataFrame, pattern: str = EVENT_KEY_PATTERN,
-                    line_col: str = "line") -> DataFrame:
-    """Lines in which the key pattern is not found (a captured fallback text is a match)."""
-    return lines.where(~has_key(line_col, pattern))
-
-
 def key_line_counts(keyed: DataFrame) -> DataFrame:
     """Lines per key: ``key STRING, lines BIGINT``."""
     return keyed.groupBy("key").agg(F.count(F.lit(1)).cast("long").alias("lines"))

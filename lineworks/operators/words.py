@@ -108,7 +108,27 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01,
     return exploded.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))
 
 
+def pair_associations(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """How often one token directly follows another, against chance: ``first, second, n, lift``.
+
+    ``lift`` is 1 if the second token follows the first as often as it would
+    in random order, and above 1 if the two belong together.
+    """
+    row = lines.select(tokens(line_col).alias("t")).where(F.size("t") > 1)
+    pairs = row.select(F.explode(F.arrays_zip(
+        F.slice("t", 1, F.size("t") - 1).alias("first"), F.slice("t", 2, F.size("t") - 1)
+        .alias("second"))).alias("pair")).select("pair.first", "pair.second")
+    counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    # Both sums and the total start from the counts, whose shuffle is reused.
+    leads = counts.groupBy("first").agg(F.sum("n").alias("a"))
+    follows = counts.groupBy("second").agg(F.sum("n").alias("b"))
+    total = counts.agg(F.sum("n").alias("total")).scalar()
+    lift = F.col("n").cast("double") * total / (F.col("a").cast("double") * F.col("b"))
+    return counts.join(leads, "first").join(follows, "second").select(
+        "first", "second", "n", lift.alias("lift"))
+
+
 __all__ = ["TOKEN_PATTERN", "emit_tokens", "word_counts", "sum_counts", "token_totals",
            "word_counts_by_file_group",
            "word_length_histogram", "tokens_per_line_histogram", "frequent_words",
-           "approx_distinct_words"]
+           "approx_distinct_words", "pair_associations"]

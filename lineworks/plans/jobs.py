@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, PAD_SUFFIX,
                                       RECORD_DATE_PATTERN, utf16_length)
-from lineworks.operators import integers, keys, lengths, records, words
+from lineworks.operators import events, integers, keys, lengths, records, words
 from lineworks.operators.replicate import replicate_side
 from lineworks.operators.sort import counting_sort, total_sort
 from lineworks.sources.text_files import (check_output_path, read_key_value_text,
                                           read_text_lines, write_key_values, write_lines,
-                                          write_named_outputs)
+                                          write_named_outputs, write_no_lines)
 from lineworks.sources.key_values import parse_key_values, stored_totals_mean
-from lineworks.sources.tables import load_visible
+from lineworks.sources.raw_files import raw_file_lines
+from lineworks.sources.tables import load_visible, read_input_files
 
 
 def _lines(spark: SparkSession, inputs: Sequence[str], output: str,
@@ -69,6 +70,31 @@ def sort_number_lines_job(spark: SparkSession, dataset: str, output: str,
     write_lines(total_sort(values, "n"), output, F.col("n").cast("string"), [dataset])
 
 
+def event_table_job(spark: SparkSession, dataset: str, output: str, rejected: str) -> None:
+    """Event log lines as a table of events partitioned by day; lines without one to ``rejected``."""
+    check_output_path(output, [dataset])
+    check_output_path(rejected, [dataset, output])
+    files = read_input_files(spark, dataset)
+    lines = events.with_event(load_visible(spark, dataset, "event_lines", input_files=files))
+    (lines.where("event IS NULL").drop("event").write.mode("overwrite").parquet(rejected))
+    (events.event_table(lines, files).write.mode("overwrite").partitionBy("day").parquet(output))
+
+
+def raw_files_job(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
+    """Lines of whole files, read as bytes, to text. Every compressed member counts."""
+    check_output_path(output, inputs)
+    files = spark.read.format("binaryFile").load(list(inputs)).select(
+        F.lit(0).alias("file_id"), "path", "content")
+    write_lines(raw_file_lines(files), output, "line", inputs)
+
+
+def pad_records_job(spark: SparkSession, inputs: Sequence[str], output: str, suffix: str = PAD_SUFFIX,
+                    table: str | None = None) -> None:
+    """Records padded with ``suffix`` to the width of the widest, one text line per record."""
+    lines = _lines(spark, inputs, output, table)
+    write_lines(records.pad_to_full_width(lines, lines, suffix), output, "line", inputs)
+
+
 def emit_tokens_job(spark: SparkSession, inputs: Sequence[str], output: str,
                     table: str | None = None) -> None:
     """One ``word<TAB>1`` line per token, not summed (a map-only job)."""
@@ -141,15 +167,12 @@ def sort_integers_job(spark: SparkSession, inputs: Sequence[str], output: str,
                       table: str | None = None) -> None:
     """Integer lines ascending by value; strict mode fails on any bad line.
 
-    Strict mode looks for a bad line before the output is replaced, so a
-    failed run leaves the previous output in place. In lenient mode the bad
-    lines, with a reason, can go to ``rejected``.
+    A failed run leaves no output, not even that of an earlier one. In lenient
+    mode the bad lines, with a reason, can go to ``rejected``.
     """
     lines = _lines(spark, inputs, output, table)
     if strict:
-        bad = integers.invalid_integer_lines(lines).select("line", "reason").limit(1).collect()
-        if bad:
-            raise ValueError(f"not a 64-bit integer line ({bad[0].reason}): {bad[0].line!r}")
+        write_no_lines(spark, output, inputs)
     values = integers.parse_integers_strict(lines) if strict else integers.valid_integers(lines)
     if rejected and not strict:
         bad_lines = integers.invalid_integer_lines(lines)
@@ -211,9 +234,11 @@ JOBS = {
     "sidefile": side_file_job,
     "filterpad": filter_pad_job,
     "splitpatterns": split_by_patterns_job,
+    "padwidth": pad_records_job,
 }
 
 DATASET_JOBS = {
     "kvresults": key_value_results_job,
     "sortnumbers": sort_number_lines_job,
+    "eventtable": event_table_job,
 }

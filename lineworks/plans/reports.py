@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import (EVENT_KEY_PATTERN, NO_MATCH_KEY, RECORD_DATE_PATTERN,
-                                      extract_key, field_count, has_key, last_field,
+                                      extract_key, field_count, has_key, is_hidden_path, last_field,
                                       parse_long_or_null, token_count, utc_day, utf16_length)
-from lineworks.operators import integers, keys, lengths, loads, records, words
+from lineworks.operators import events, integers, keys, lengths, loads, records, words
 from lineworks.operators.joins import join_small
 from lineworks.operators.replicate import replicate_side
 from lineworks.operators.sort import counting_sort, sort_with_positions
 from lineworks.sources import key_values
+from lineworks.sources.raw_files import raw_file_lines
 from lineworks.sources.tables import (LINE_TABLES, attach_file_info, load_visible,
-                                      read_input_files, read_lines)
+                                      read_input_files, read_lines, read_table)
 
 WORDCOUNT_RESULTS = "/data/out/wordcount/"
 WORDMEAN_RESULTS = "/data/out/wordmean/"
@@ -66,11 +67,12 @@ def _results_under(spark, base_dir, folder: str):
     return join_small(lines, chosen, "file_id", "left_semi")
 
 
-EVENT_MOMENT_PATTERN = (r'"ts":"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}'
-                        r'\.[0-9]{3}Z)"')
+# --- lines -----------------------------------------------------------------
 
+def read_raw_text_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of whole files, whatever their line ends, compression or byte-order mark."""
+    return raw_file_lines(read_table(spark, base_dir, "text_files"))
 
-# --- lines -----------------------------------------------------------------
 
 def scan_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The visible prose lines, one row per position: ``file_id, byte_offset, line``."""
@@ -137,6 +139,11 @@ def tokens_per_line_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.groupBy("tokens").agg(F.count(F.lit(1)).cast("long").alias("lines"))
 
 
+def word_pair_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which prose tokens follow one another more often than chance would have it."""
+    return words.pair_associations(_prose(spark, base_dir))
+
+
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct tokens (HyperLogLog++, 1% standard error)."""
     # The sketch ignores repeated tokens, so copies of a line need not be removed.
@@ -274,6 +281,25 @@ def first_event_line_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame
     return keys.first_line_by_arrival(keyed, files)
 
 
+def load_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed row per event id, from its line that arrived first."""
+    files = read_input_files(spark, base_dir)
+    lines = _events(spark, base_dir, input_files=files, dedup=False)
+    return events.event_table(events.with_event(lines), files)
+
+
+def join_multiline_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log records such as stack traces, each as one text with all its lines."""
+    return events.multiline_records(_events(spark, base_dir, dedup=False))
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's visits: when they began and ended, and how many lines they left."""
+    found = {"user": lambda ln: F.when(ln.rlike(events.USER_PATTERN), F.regexp_extract(
+                 ln, events.USER_PATTERN, 1)), "moment": events.event_moment}
+    return events.user_visits(_events(spark, base_dir, derive=found, keep_line=False))
+
+
 # --- records ---------------------------------------------------------------
 
 def last_field_of_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,6 +343,14 @@ def padded_dated_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.filter_pad(_records(spark, base_dir)).select("file_id", "byte_offset", "line")
 
 
+def pad_records_to_full_width(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record with missing-column markers up to the width of the widest one."""
+    files = read_input_files(spark, base_dir)
+    every = _records(spark, base_dir, input_files=files, dedup=False)
+    once = _records(spark, base_dir, input_files=files, repeats="keys")
+    return records.pad_to_full_width(once, every)
+
+
 def records_by_pattern_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Padded record lines under each date pattern their last field matches."""
     return records.split_by_patterns(_records(spark, base_dir), SPLIT_PATTERNS)
@@ -364,8 +398,7 @@ def event_lateness_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     stand for lines without a valid time and files without a landing time.
     """
     files = read_input_files(spark, base_dir)
-    moment = {"at": lambda ln: F.unix_millis(F.try_to_timestamp(F.regexp_extract(
-        ln, EVENT_MOMENT_PATTERN, 1)))}
+    moment = {"at": lambda ln: F.unix_millis(events.event_moment(ln))}
     times = _events(spark, base_dir, derive=moment, keep_line=False, input_files=files)
     # Lines of one file with the same time are counted first, so few rows meet the listing.
     counted = times.groupBy("file_id", "at").agg(F.count(F.lit(1)).alias("lines"))
@@ -375,6 +408,13 @@ def event_lateness_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return landed.groupBy(hours.alias("hours")).agg(F.sum("lines").cast("long").alias("lines"))
 
 
+def validate_sorted_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place where a stored run of sorted integers stops ascending, and its invalid lines."""
+    lines = read_table(spark, base_dir, "sorted_number_lines").where(
+        F.col("line").isNotNull() & ~is_hidden_path("path"))
+    return integers.order_breaks(lines.select("path", "file_id", "byte_offset", "line").distinct())
+
+
 def sort_valid_integer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid number lines ascending by value with positions; invalid lines left out."""
     return integers.sort_integers(spark, _numbers(spark, base_dir), strict=False)
@@ -430,6 +470,16 @@ def merge_stored_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_values.sum_by_key(kv).select(F.col("key").alias("word"), F.col("total").alias("n"))
 
 
+def word_count_changes_between_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that are new, gone or counted differently in a stored run than in the one before."""
+    files = read_input_files(spark, base_dir)
+    run = F.regexp_extract("path", f"{WORDCOUNT_RESULTS}([^/]+)/", 1)
+    of_runs = files.select("file_id", run.alias("run")).where("run <> ''")
+    kv = key_values.valid_key_values(load_visible(spark, base_dir, "result_lines", input_files=files))
+    changes = key_values.changes_between_runs(join_small(kv, of_runs, "file_id"))
+    return changes.withColumnRenamed("key", "word")
+
+
 def mean_from_stored_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean line length from the stored count and length result files."""
     kv = key_values.valid_key_values(_results_under(spark, base_dir, WORDMEAN_RESULTS))

@@ -289,3 +289,72 @@ SELECT floor((epoch_ms(f.modified_at) - epoch_ms(TRY_CAST(nullif(regexp_extract(
          '"ts":"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z)"', 1), '')
          AS TIMESTAMPTZ))) / 3600000.0)::BIGINT AS hours, count(*)::BIGINT AS lines
 FROM vis v LEFT JOIN input_files f USING (file_id) GROUP BY 1"""
+
+
+VALIDATE_SORTED_OUTPUTS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT regexp_replace(path, '/[^/]*$', '') AS run, regexp_extract(path, '[^/]*$') AS name,
+         file_id, byte_offset, CASE WHEN {_INT_OK} THEN TRY_CAST(line AS BIGINT) END AS n
+  FROM sorted_number_lines
+  WHERE line IS NOT NULL AND NOT regexp_matches(regexp_replace(
+    path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', ''), '(^|/)[_.]')
+), compared AS (
+  SELECT *, last_value(n IGNORE NULLS) OVER (
+    PARTITION BY run ORDER BY name, file_id, byte_offset
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+  FROM v
+)
+SELECT run, file_id, byte_offset, n, CASE WHEN n IS NOT NULL THEN previous END AS previous
+FROM compared WHERE n IS NULL OR n < previous"""
+
+PAD_RECORDS_TO_FULL_WIDTH_SQL = _with("record_lines") + """,
+w AS (SELECT *, length(line) - length(replace(line, '|', '')) AS bars FROM vis)
+SELECT file_id, byte_offset, line || repeat('|\\N', ((SELECT max(bars) FROM w) - bars)::INT) AS line
+FROM w"""
+
+JOIN_MULTILINE_LOG_RECORDS_SQL = _with("event_lines") + """,
+r AS (SELECT *, sum(CASE WHEN line[1] IN (' ', chr(9)) AND earlier THEN 0 ELSE 1 END) OVER (
+        PARTITION BY file_id ORDER BY byte_offset) AS record
+      FROM (SELECT *, lag(byte_offset) OVER (PARTITION BY file_id ORDER BY byte_offset)
+                      IS NOT NULL AS earlier FROM vis))
+SELECT file_id, min(byte_offset) AS byte_offset, count(*)::BIGINT AS lines,
+       string_agg(line, chr(10) ORDER BY byte_offset) AS record
+FROM r GROUP BY file_id, r.record"""
+
+USER_SESSIONS_SQL = _with("event_lines") + r""",
+t AS (SELECT regexp_extract(line, '"user":"([^"]*)"', 1) AS user, TRY_CAST(nullif(regexp_extract(line,
+        '"ts":"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z)"', 1), '')
+        AS TIMESTAMPTZ) AS seen_at
+      FROM vis WHERE regexp_matches(line, '"user":"([^"]*)"')),
+g AS (SELECT *, seen_at - lag(seen_at) OVER (
+        PARTITION BY "user" ORDER BY seen_at) AS gap FROM t WHERE seen_at IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN gap <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END) OVER (
+        PARTITION BY "user" ORDER BY seen_at ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT "user", min(seen_at) AS started, max(seen_at) AS ended, count(*)::BIGINT AS lines
+FROM s GROUP BY "user", visit"""
+
+WORD_COUNT_CHANGES_BETWEEN_RUNS_SQL = _with("result_lines") + """,
+t AS (SELECT regexp_extract(path, '/data/out/wordcount/([^/]+)/', 1) AS run,
+             string_split(line, chr(9))[1] AS word,
+             sum(string_split(line, chr(9))[2]::BIGINT)::BIGINT AS n
+      FROM vis JOIN input_files USING (file_id)
+      WHERE regexp_matches(path, '/data/out/wordcount/[^/]+/')
+        AND regexp_full_match(line, '(?s)[^\t]*\t[+-]?[0-9]+')
+        AND TRY_CAST(string_split(line, chr(9))[2] AS BIGINT) IS NOT NULL
+      GROUP BY 1, 2),
+r AS (SELECT run, lag(run) OVER (ORDER BY run) AS before FROM (SELECT DISTINCT run FROM t)),
+now AS (SELECT t.*, before FROM t JOIN r USING (run) WHERE before IS NOT NULL),
+old AS (SELECT r.run, t.word, t.n FROM t JOIN r ON r.before = t.run)
+SELECT coalesce(now.run, old.run) AS run, coalesce(now.word, old.word) AS word, now.n AS n,
+       old.n AS previous
+FROM now FULL JOIN old ON now.run = old.run AND now.word = old.word
+WHERE now.n IS DISTINCT FROM old.n"""
+
+WORD_PAIR_ASSOCIATIONS_SQL = _with("prose_lines") + f""",
+p AS (SELECT t[i] AS first, t[i + 1] AS second, count(*)::BIGINT AS n
+      FROM (SELECT t, unnest(range(1, len(t))) AS i
+            FROM (SELECT regexp_extract_all(line, '{_TOKENS}') AS t FROM vis))
+      GROUP BY 1, 2)
+SELECT first, second, n, n::DOUBLE * (SELECT sum(n) FROM p)::DOUBLE
+       / (sum(n) OVER (PARTITION BY first)::DOUBLE * sum(n) OVER (PARTITION BY second)::DOUBLE) AS lift
+FROM p"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import parse_long_or_null
@@ -66,3 +66,20 @@ def stored_totals_mean(kv: DataFrame, count_key: str = "count",
     return totals.select("count", "length",
                          F.try_divide(F.col("length").cast("double"),
                                       F.col("count").cast("double")).alias("mean"))
+
+
+def changes_between_runs(kv: DataFrame) -> DataFrame:
+    """Keys whose totals differ from those of the run before: ``run, key, n, previous``.
+
+    ``kv`` has ``run``, ``key`` and ``value``. Runs follow by name. A total is
+    NULL where the run lacks the key. The first run has nothing to differ from.
+    """
+    totals = kv.groupBy("run", "key").agg(long_sum(F.col("value")).alias("n"))
+    # One row for each run, so a window over all of them stays small.
+    runs = totals.select("run").distinct().select("run", F.lead("run").over(
+        Window.orderBy("run")).alias("next")).where("next IS NOT NULL")
+    earlier = totals.join(F.broadcast(runs), "run").select(
+        F.col("next").alias("run"), "key", F.col("n").alias("previous"))
+    later = totals.join(F.broadcast(runs.select(F.col("next").alias("run"))), "run", "left_semi")
+    return later.join(earlier, ["run", "key"], "full").where(
+        ~F.col("n").eqNullSafe(F.col("previous"))).select("run", "key", "n", "previous")

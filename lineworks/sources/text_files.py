@@ -79,6 +79,13 @@ def write_lines(df: DataFrame, path: str, line: Column | str = "line",
     writer.text(path)
 
 
+def write_no_lines(spark: SparkSession, path: str, inputs: Sequence[str] = ()) -> None:
+    """Replace ``path`` with an output that has no files, not even a mark of success."""
+    check_output_path(path, inputs)
+    (spark.createDataFrame([], "value string, output string").write.mode("overwrite")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("output").text(path))
+
+
 def write_key_values(df: DataFrame, path: str, key: str, value: str | None = None,
                      inputs: Sequence[str] = (), single_file: bool = False,
                      order_by: str | None = None, lazy: bool = False) -> None:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("input_files", "event_lines", "prose_lines", "record_lines", "number_lines",
-          "result_lines", "side_lines")
+          "result_lines", "side_lines", "sorted_number_lines")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

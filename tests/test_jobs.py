@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from lineworks.__main__ import main
 from lineworks.plans import jobs
 from lineworks.sources.text_files import read_text_lines
 
@@ -113,9 +114,9 @@ def test_sort_jobs_order_across_parts(spark, scratch):
     got = [int(x) for x in read_parts(out)]
     assert got == sorted(got) and len(got) == 300
     bad = write(os.path.join(scratch, "bad", "n.txt"), b"1\n 12\n")
-    with pytest.raises(ValueError, match="not_integer"):
+    with pytest.raises(Exception, match="not a 64-bit integer"):
         jobs.sort_integers_job(spark, [bad], out)
-    assert [int(x) for x in read_parts(out)] == got  # the earlier output is kept
+    assert data_files(out) == [] and "_SUCCESS" not in os.listdir(out)
 
 
 def test_dedup_job_key_order(spark, scratch):
@@ -203,3 +204,30 @@ def test_mean_word_length_job(spark, scratch):
     row = jobs.mean_word_length_job(spark, [src], out).first()
     assert (row["count"], row["length"], row["mean"]) == (8, 18, 2.25)
     assert sorted(read_parts(out)) == ["count\t8", "length\t18"]
+
+
+def test_padding_to_full_width(spark, scratch):
+    src = write(os.path.join(scratch, "in", "r.txt"), b"a|b|c\na||\n\na\n a |\n")
+    out = os.path.join(scratch, "out")
+    assert main(["padwidth", src, out]) == 0
+    assert sorted(read_parts(out)) == sorted(
+        ["a|b|c", "a||", r"|\N|\N", r"a|\N|\N", r" a ||\N"])
+
+
+def test_raw_files_as_text(spark, scratch):
+    write(os.path.join(scratch, "in", "a.gz"), gzip.compress(b"one\r") + gzip.compress(b"\ntwo"))
+    write(os.path.join(scratch, "in", "b"), b"three\r\r")
+    out = os.path.join(scratch, "out")
+    assert main(["rawlines", os.path.join(scratch, "in"), out]) == 0
+    assert sorted(read_parts(out)) == ["", "one", "three", "two"]
+
+
+def test_event_table_by_day(spark, data_root, scratch):
+    out, rejected = os.path.join(scratch, "out"), os.path.join(scratch, "rejected")
+    dataset = os.path.join(data_root, "sf0.001")
+    assert main(["eventtable", "--rejected", rejected, dataset, out]) == 0
+    table, others = spark.read.parquet(out), spark.read.parquet(rejected)
+    assert sorted(table.columns) == ["day", "event_id", "ts", "type", "user", "value"]
+    assert any("day=2016-06-" in path for path in data_files(out))
+    assert table.count() == table.select("event_id").distinct().count() > 100
+    assert others.columns == ["file_id", "byte_offset", "line"] and others.where("line = ''").count() > 0
