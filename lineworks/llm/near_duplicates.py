@@ -9,10 +9,10 @@ so only sets that meet there are compared:
 2. Each set is compared with one of those that it meets most often at its
    first sequences, then with one of a group it meets but is not in. That
    joins most groups of copies.
-3. Sets that meet but are still in different groups are counted against the
-   number of meetings that an overlapping pair cannot stay below; the pairs
-   left over are compared too. Within a group nothing is compared again, so
-   a group of a million copies does not cost its pairs.
+3. Sets that meet but are still in different groups are compared too, if the
+   place where they meet can be the first that a linked pair shares. Within a
+   group nothing is compared again, so a group of a million copies does not
+   cost its pairs.
 
 Every set has an outline, a few bits for each sequence. Two outlines tell how
 far their sets differ at least, so most pairs that are not linked are dropped
@@ -34,7 +34,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.llm.components import connected_components
@@ -51,8 +51,14 @@ COUNTERS = 1 << 18
 COUNTER_PARTS = 16
 # How many others a set's outline is compared with before pairs are looked for.
 HUBS = 4
-# How often sets that are still alone are compared with others they meet.
+# Length of a badge. For sets of up to some hundred sequences it tells most strangers apart.
+BADGE_BYTES = 64
+# How many of a set's meetings before one are known there.
+BEFORE = 3
+# How often sets are compared with one of another group that they meet.
 ROUNDS = 2
+# How many members of a meeting a set looks at to find one of another group.
+TRIES = 16
 
 
 def _needed(a, b):
@@ -73,12 +79,17 @@ def _key(found: np.ndarray) -> int:
 
 def _outline(found: np.ndarray) -> bytes:
     """For each of some bits, four or more to a sequence, whether an odd number falls on it."""
-    bits = 4 << max(4, len(found).bit_length())
+    bits = max(8 * BADGE_BYTES, 4 << len(found).bit_length())
     places = ((found >> np.uint64(9)) % np.uint64(bits)).astype(np.int64)
     return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool),
                        bitorder="little").tobytes()
 
 
+def _badge(outline: bytes) -> bytes:
+    """An outline folded to a fixed length, small enough to go wherever its set is named."""
+    return np.bitwise_xor.reduce(np.frombuffer(outline, np.uint8).reshape(-1, BADGE_BYTES)).tobytes()
+
+
 def _apart(a: bytes, b: bytes) -> int:
     """How many sequences only one of two sets has, at least, by their outlines."""
     longer, shorter = (a, b) if len(a) > len(b) else (b, a)
@@ -95,14 +106,14 @@ def _row_key() -> Column:
 
 
 def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Size, ``key`` and ``outline`` of every text's set, and how common the sequences are.
+    """Size, ``key``, ``outline`` and ``badge`` of every text's set, and how common the sequences are.
 
     ``row_key`` is for finding the text again.
 
     One pass over the texts. Every task also counts in how many texts its
     sequences occur; the counters are added up part by part.
     """
-    columns = "doc_id long, row_key long, n long, key long, outline binary, part int, counts binary"
+    columns = "doc_id long, row_key long, n long, key long, outline binary, badge binary, part int, counts binary"
     names = [c.split()[0] for c in columns.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +132,11 @@ def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
                  pa.array(keys, pa.int64()), pa.array(outlines, pa.binary()),
+                 pa.array([o and _badge(o) for o in outlines], pa.binary()),
                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
         parts = np.split(counts.astype(np.int32), COUNTER_PARTS)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(COUNTER_PARTS, pa.int64())] * 4 + [pa.nulls(COUNTER_PARTS, pa.binary())]
+            [pa.nulls(COUNTER_PARTS, pa.int64())] * 4 + [pa.nulls(COUNTER_PARTS, pa.binary())] * 2
             + [pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])],
             names)
 
@@ -146,7 +158,7 @@ def text_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     for row in parts:
         width = COUNTERS // COUNTER_PARTS
         counts[row.part * width:(row.part + 1) * width] += np.frombuffer(row.counts, np.int64)
-    return both.where("part is null").select("doc_id", "row_key", "n", "key", "outline"), counts
+    return both.where("part is null").drop("part", "counts"), counts
 
 
 def _ordered(found: np.ndarray, grades: np.ndarray) -> np.ndarray:
@@ -345,75 +357,90 @@ def most_met(faced: DataFrame, standing: DataFrame) -> DataFrame:
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
+def _can_link(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether sets that meet are in different groups and this can be the first place they share.
+
+    Two linked sets have their first common sequence so early in both that
+    the overlap they need still fits behind it. Where they meet later on, they
+    can only be linked if they have met before.
+    """
+    _, group, _, n, place = rows
+    need = _needed(n[i], n[j])
+    return (group[i] != group[j]) & (place[i] <= n[i] - need) & (place[j] <= n[j] - need)
+
+
 def _face_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set at a meeting, a member of another group, picked by hash, if one is near."""
+    """For each set at a meeting, one of another group that it can be linked with, picked by hash."""
     for batch in batches:
-        token, group, key = (batch.column(i).to_numpy() for i in range(3))
+        rows = [batch.column(i).to_numpy() for i in range(5)]
+        token, _, key = rows[:3]
         starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
         sizes = np.diff(np.append(starts, len(token)))
         first, width = np.repeat(starts, sizes), np.repeat(sizes, sizes)
         step = (mixed((key ^ token).astype(np.uint64)) % width.astype(np.uint64)).astype(np.int64)
-        hub = key.copy()
-        for more in range(8):
+        found, itself = np.arange(len(key)), np.arange(len(key))
+        for more in range(TRIES):
             other = first + (step + more) % width
-            hub = np.where((hub == key) & (group[other] != group), key[other], hub)
-        found = hub != key
-        yield pa.RecordBatch.from_arrays([pa.array(key[found]), pa.array(hub[found])], ["key", "hub"])
+            found = np.where((found == itself) & _can_link(rows, itself, other), other, found)
+        linked = found != itself
+        yield pa.RecordBatch.from_arrays([pa.array(key[linked]), pa.array(key[found[linked]])],
+                                         ["key", "hub"])
 
 
-def open_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets in different groups that can still be linked, by where and how often they meet.
+def open_pairs(met: DataFrame, groups: DataFrame, standing: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups that can still be linked by where they meet.
 
     ``met`` is the output of :func:`meetings`, ``groups`` has ``node`` and
-    ``component``. Two linked sets of sizes a and b meet at least as often as
-    their overlap exceeds what the ends of the larger one can hold, and at
-    least once so early in both that the overlap still fits behind it.
+    ``component``, ``standing`` has ``key`` and ``badge`` of each different set.
+    Strangers that meet at a passage which many texts share are told apart by
+    their badges on the spot, so their pairs never leave the task.
     """
-    pairs = (open_meetings(met, groups).repartition("token")
-             .sortWithinPartitions("token", "component", "key")
-             .mapInArrow(_across, "a long, b long, na int, nb int, early boolean"))
-    counted = pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("times"),
-                                                      F.max("early").alias("early"))
-    p, q = SHARE
-    need = F.ceil(p * (F.col("na") + F.col("nb")) / (p + q))
-    return counted.where(F.col("early") & (
-        F.col("times") >= need - F.ceil(p * F.greatest("na", "nb") / q) + 1)).select("a", "b")
+    earlier = Window.partitionBy("key").orderBy("place")
+    badged = open_meetings(met, groups).join(standing.select("key", "badge"), "key").select(
+        "token", "component", "key", "n", "place",
+        *[F.coalesce(F.lag("token", i).over(earlier), "key").alias(f"before_{i}") for i in range(1, BEFORE + 1)],
+        "badge")
+    return (badged.repartition("token").sortWithinPartitions("token", "n", "key")
+            .mapInArrow(_across, "a long, b long"))
+
+
+def _badges(column: pa.Array) -> np.ndarray:
+    """One row of numbers for each badge."""
+    fixed = column.cast(pa.binary(BADGE_BYTES))
+    return np.frombuffer(fixed.buffers()[1], np.uint64).reshape(len(fixed) + fixed.offset, -1)[fixed.offset:]
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of sets that meet at a token and are in different groups.
+    """The pairs of sets that can be linked and meet at a token, seldom more than once.
+
+    If one of the last few meetings of two sets was the same, they are left out:
+    they have been paired there, or even before.
 
-    Rows come sorted by token and group. A set is paired with those before it,
-    so of each token only the sets seen so far are held.
+    Rows come sorted by token and size. A set is paired with those before it as
+    long as they are not too small for it, so only these are held.
     """
-    held = [np.zeros(0, np.int64)] * 5
+    held = [np.zeros(0, np.int64)] * (5 + BEFORE) + [np.zeros((0, BADGE_BYTES // 8), np.uint64)]
     for batch in batches:
-        rows = [np.append(a, batch.column(i).to_numpy()) for i, a in enumerate(held)]
-        old, token = len(held[0]), rows[0]
-        # Each row looks back one row, then two, and so on, as long as the token is the same.
-        back, later, out = 1, np.arange(max(old, 1), len(token)), []
+        new = [batch.column(i).to_numpy() for i in range(5 + BEFORE)] + [
+            _badges(batch.column(5 + BEFORE))]
+        rows = [np.concatenate(both) for both in zip(held, new, strict=True)]
+        old, (token, _, key, n, _, *before, badge) = len(held[0]), rows
+        # Each row looks back one row, then two, and so on.
+        back, later, out = 1, np.arange(max(old, 1), len(token)), [np.zeros((2, 0), np.int64)]
         while len(later):
-            later = later[token[later] == token[later - back]]
-            out.append(_pair(rows, later - back, later))
+            later = later[(token[later] == token[later - back])
+                          & (n[later - back] * SHARE[1] >= n[later] * SHARE[0])]
+            met = later[_can_link(rows[:5], later - back, later)]
+            apart = np.bitwise_count(badge[met - back] ^ badge[met]).sum(axis=1, dtype=np.int64)
+            both = n[met - back] + n[met]
+            met = met[both - apart >= 2 * _needed(n[met - back], n[met])]
+            again = [a[met - back] == b[met] for a in before for b in before]
+            met = met[~np.any(again, axis=0)]
+            out.append(np.sort([key[met - back], key[met]], axis=0))
             back += 1
             later = later[later >= back]
-        held = [c[token == token[-1]] for c in rows]
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [
-            np.zeros(0, t) for t in (np.int64, np.int64, np.int32, np.int32, bool)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                         ["a", "b", "na", "nb", "early"])
-
-
-def _pair(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pairs in different groups whose sizes allow a link, the smaller key first."""
-    _, group, key, n, place = rows
-    fit = (group[i] != group[j]) & (n[i] * SHARE[1] >= n[j] * SHARE[0]) & (
-        n[j] * SHARE[1] >= n[i] * SHARE[0])
-    i, j = i[fit], j[fit]
-    i, j = np.where(key[i] > key[j], j, i), np.where(key[i] > key[j], i, j)
-    need = _needed(n[i], n[j])
-    early = (place[i] <= n[i] - need) & (place[j] <= n[j] - need)
-    return key[i], key[j], n[i].astype(np.int32), n[j].astype(np.int32), early
+        held = [c[(token == token[-1]) & (n * SHARE[1] >= n[-1] * SHARE[0])] for c in rows]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(out, axis=1))), ["a", "b"])
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -427,17 +454,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         np.minimum(np.log2(counts + 1) * 8, 255).astype(np.uint64))
     standing = stored(sets.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("n").alias("n"),
-        F.first("outline").alias("outline")), "sets")
+        F.first("outline").alias("outline"), F.first("badge").alias("badge")), "sets")
     met = stored(meetings(docs, grades), "meetings")
     faced = stored(most_met(met.where("key <> hub"), standing), "faced")
     groups = connected_components(compare(faced, docs, standing, grades))
     for _ in range(ROUNDS):
-        others = (open_meetings(met, groups).select("token", "component", "key").repartition("token")
+        others = (open_meetings(met, groups).repartition("token")
                   .sortWithinPartitions("token").mapInArrow(_face_others, "key long, hub long"))
         faced = stored(most_met(others, standing), "faced")
         # Nodes linked to their component stand for the links found so far.
         groups = connected_components(groups.union(compare(faced, docs, standing, grades)))
-    pairs = stored(possible(open_pairs(met, groups), standing), "open-pairs")
+    pairs = stored(possible(open_pairs(met, groups, standing).distinct(), standing), "open-pairs")
     groups = connected_components(groups.union(compare(pairs, docs, standing, grades)))
     named = (standing.join(groups.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
