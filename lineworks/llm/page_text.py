@@ -37,7 +37,7 @@ BLOCKS = frozenset(
     "section summary table tbody td tfoot th thead tr ul".split())
 # Elements whose content is no text of the page.
 HIDDEN = frozenset(
-    "audio button canvas datalist head iframe math noscript object option script select style svg "
+    "annotation audio button canvas datalist head iframe noscript object option script select style svg "
     "template textarea title video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An opening tag that ends an open element of these kinds, up to the given borders.
@@ -312,11 +312,14 @@ def train_page_model(pages: DataFrame, sample_pages: int = SAMPLE_PAGES,
     ``pages`` has ``html``. ``sample_pages`` marked pages are picked by a hash
     of their content: a fixed number, however many pages there are.
     """
-    content = F.col("html")
-    rows = (pages.where(content.rlike("(?i)<(article|main)[ >]") & (F.length(content) < 1_000_000))
-            .select(content.alias("html")).orderBy(F.xxhash64("html")).limit(sample_pages).collect())
+    content, number = F.col("html"), F.xxhash64("html")
+    marked = pages.where(content.rlike("(?i)<(article|main)[ >]") & (F.length(content) < 1_000_000))
+    picked = [r[0] for r in marked.select(number.alias("n")).orderBy("n").limit(sample_pages).collect()]
+    # Only the pages picked are fetched, not the first ones of every task.
+    fetched = dict(pages.where(number.isin(picked)).select(number.alias("n"), "html")
+                   .dropDuplicates(["n"]).collect())
     chance = random.Random(7)
-    trees = [PageTree(r.html) for r in rows]
+    trees = [PageTree(fetched[n]) for n in picked]
     foreign = [t for tree in trees for t in list(tree.texts.values())[-8:]] or ["None."]
     cases = []
     for tree in trees:

@@ -17,12 +17,17 @@ Positions count code points from 0; ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.llm.tables import stored
+from lineworks.llm.tables import free_name, stored
+from lineworks.operators.joins import join_small
 
 SCOPE_CHARS = 300
+# Texts with secrets whose spans are sent to all tasks. Beyond that, texts are shuffled.
+MAX_MASKED = 200_000
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
@@ -43,6 +48,35 @@ KINDS = ("assign", "access", "hex", "key", "login", "endpoint")
 _SPANS = "array<struct<start: bigint, rank: int, end: bigint>>"
 
 
+# An array that grows element by element is copied each time, so long ones are built in parts.
+PART = 256
+
+
+def _parts(values: Column) -> Column:
+    """An array that is not empty, cut into arrays of at most ``PART``."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / PART).cast("int")),
+                       lambda i: F.slice(values, i * PART + 1, PART))
+
+
+def _running(values: Column, first: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each value the total of those before it, in time that grows with their number."""
+    def totals(part: Column, start: Column) -> Column:
+        return F.aggregate(part, F.array(start), lambda done, value: F.concat(
+            done, F.array(join(F.element_at(done, -1), value))))
+
+    def by_parts(parts: Column) -> Column:
+        starts = totals(F.transform(parts, lambda part: F.aggregate(part, first, join)), first)
+        return F.flatten(F.zip_with(parts, F.slice(starts, 1, F.size(parts)), lambda part, start: F.slice(
+            totals(part, start), 1, F.size(part))))
+
+    return F.when(F.size(values) > 0, _with(_parts(values), by_parts)).otherwise(F.slice(F.array(first), 1, 0))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, kind: str, pattern: str, hint: Column, keep: int = 0) -> Column:
     """Spans of the leftmost matches of a pattern that do not overlap.
 
@@ -51,28 +85,25 @@ def _spans(text: Column, kind: str, pattern: str, hint: Column, keep: int = 0) -
     the pattern matches. With ``keep``, matches whose second group is shorter
     are dropped after matching.
     """
-    lengths = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
-    kept = (F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(2)),
-                        lambda g: F.length(g) >= keep) if keep
-            else F.transform(lengths, lambda n: F.lit(True)))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    rank = KINDS.index(kind)
-    none = F.expr(f"cast(array() as {_SPANS})")
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
-        end = begin + match["length"]
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(
-            match["kept"], F.concat(state["spans"], F.array(span))).otherwise(
-            state["spans"]).alias("spans"))
-
-    matches = F.transform(F.arrays_zip(lengths.alias("length"), kept.alias("kept"), F.slice(
-        gaps, 1, F.size(lengths)).alias("gap")), lambda m: F.struct(
-            F.get(F.array(m["length"]), F.lit(0)).alias("length"), m["kept"].alias("kept"),
-            m["gap"].alias("gap")))
-    return F.when(hint, F.aggregate(matches, start, step, lambda s: s["spans"])).otherwise(none)
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if keep else matches
+    found = F.zip_with(
+        F.zip_with(matches, values, lambda match, value: F.struct(
+            F.length(match).cast("long").alias("length"), (F.length(value) >= keep).alias("kept"))),
+        F.slice(F.split(text, pattern, -1), 1, F.size(matches)),
+        lambda match, before: F.struct(match["length"].alias("length"), match["kept"].alias("kept"),
+                                       F.length(before).cast("long").alias("gap")))
+
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda m: m["gap"] + m["length"]), F.lit(0).cast("long"),
+                        lambda a, b: a + b)
+        return F.transform(F.filter(F.zip_with(found, ends, lambda m, at: F.struct(
+            m["kept"].alias("kept"), F.struct(
+                (at + m["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                (at + m["gap"] + m["length"]).alias("end")).alias("span"))), lambda m: m["kept"]),
+            lambda m: m["span"])
+
+    return F.when(hint, _with(found, placed)).otherwise(F.expr(f"cast(array() as {_SPANS})"))
 
 
 def plain_secrets(text: Column) -> Column:
@@ -164,20 +195,32 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     Rows, columns and all other text stay as they are. Overlapping spans are
     replaced together.
     """
-    found = (find_secrets(docs.select("doc_id", "text")).where(F.size("spans") > 0)
-             .select("text_key", "spans").dropDuplicates(["text_key"])
-             .select(F.col("text_key").alias("__key"), F.col("spans").alias("__spans")))
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substr("text", (done["at"] + 1).cast("int"),
-                       F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mask)))
-            .otherwise(done["out"]).alias("out"))
-
-    masked = F.aggregate("__spans", state, step, lambda s: F.concat(
-        s["out"], F.substr("text", (s["at"] + 1).cast("int"))))
-    return (docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(found, "__key", "left")
-            .withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(masked))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    key, spans = free_name(docs, "text_key"), free_name(docs, "spans")
+    found = stored(find_secrets(docs.select("doc_id", "text")).where(F.size("spans") > 0)
+                   .select(F.col("text_key").alias(key), F.col("spans").alias(spans))
+                   .dropDuplicates([key]), "secrets")
+    text = F.col("text")
+
+    def between(source: Column, start: Column, end: Column) -> Column:
+        return F.substr(source, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+
+    def masked(part: Column) -> Column:
+        """What stands before each span, and the mask; nothing for spans within earlier ones."""
+        base = F.element_at(part, 1)["at"]
+        # Finding a place takes time that grows with the text before it, so look in a piece.
+        return _with(between(text, base, F.element_at(part, -1)["start"]), lambda near: F.array_join(
+            F.transform(part, lambda span: F.when(span["start"] >= span["at"], F.concat(
+                between(near, span["at"] - base, span["start"] - base), F.lit(mask)))), ""))
+
+    def pieces(ends: Column) -> Column:
+        placed = F.zip_with(spans, ends, lambda span, at: F.struct(span["start"].alias("start"), at.alias("at")))
+        end = F.greatest(F.element_at(ends, -1), F.element_at(spans, -1)["end"])
+        return F.concat(F.array_join(F.transform(_parts(placed), masked), ""),
+                        F.substr(text, (end + 1).cast("int")))
+
+    ends = _running(F.transform(spans, lambda span: span["end"]), F.lit(0).cast("long"),
+                    lambda a, b: F.greatest(a, b))
+    # Few texts hold secrets, so the others can mostly stay where they are.
+    joined = join_small(docs.withColumn(key, F.xxhash64("doc_id", "text")), found, key, "left", MAX_MASKED)
+    return joined.withColumn("text", F.when(F.col(spans).isNull(), text).otherwise(_with(ends, pieces))).select(
+        *[F.col(f"`{c}`") for c in docs.columns])

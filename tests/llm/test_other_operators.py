@@ -69,6 +69,8 @@ def test_page_text(spark):
     other = (f"<body><div id=menu><a href=x>Home</a></div><div><h2>A &amp; B</h2><p>{TEXT}</p><p>{TEXT}</p>"
              f"</div><div class='comments'><p>{TEXT} no!</p></div></body>")
     assert model.text(other) == f"A & B\n{TEXT}\n{TEXT}"
+    formula = f"<article><p>{TEXT} So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p></article>"
+    assert model.text(formula) == f"{TEXT} So x=1 holds."
     odd = spark.createDataFrame([(None,), ("",), ("<p>",), ("<!-- x",)], "html string")
     assert [r[0] for r in odd.select(main_text(model, F.col("html"))).collect()] == [""] * 4
     assert list(PageTree("<ul><li>a<li>b</ul>c").texts.values()) == ["a", "b", "c"]
