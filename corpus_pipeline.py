@@ -18,11 +18,8 @@ from lineworks.llm.near_duplicates import near_duplicate_groups
 from lineworks.llm.quality import train_quality_model
 from lineworks.llm.queries import CURRICULUM, KEEP_SCORE, MAX_REPEATS, MIX_SHARE, held_out
 from lineworks.llm.secrets import mask_secrets
-from lineworks.llm.tables import stored, table
-
-# The column that tells rows apart within a stage.
-ROW = "__row"
-
+from lineworks.llm.tables import free_name, stored, table
+from lineworks.operators.joins import join_small
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -30,33 +27,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(train_quality_model(docs, labels).score(F.col("text")) >= KEEP_SCORE)
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a number of each row's own in ``ROW``.
+def with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key in a new column, and its name.
 
-    Ids can be missing, or repeated with the same or another text. The rows are
-    stored, so a row has the same number whenever it is read.
+    Ids can be missing, or repeated with the same or another text. The key is a
+    hash of id and text, so equal rows share it, and nothing has to be stored.
     """
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+    name = free_name(docs, "row_key")
+    return docs.withColumn(name, F.xxhash64("doc_id", "text")), name
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates, one with the smallest id."""
-    keyed = with_row_keys(docs)
-    groups = near_duplicate_groups(keyed.select(F.col(ROW).alias("doc_id"), "text")).select(
-        F.col("doc_id").alias(ROW), "component_id")
-    kept = (groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
-                 .alias("first")).select(f"first.{ROW}"))
-    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates, one with the smallest id.
+
+    Of rows with the same id and text, one stays, with or without a text.
+    """
+    keyed, key = with_keys(docs)
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("key"), "component_id").distinct()
+    ids = keyed.select(F.col(key).alias("key"), "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))
+    kept = groups.join(ids, "key").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select(F.col("first.key").alias(key)), key, "left_semi").dropDuplicates(
+        [key, "doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    keyed = with_row_keys(docs)
-    found = find_items(keyed.select(F.col(ROW).alias("doc_id"), "text"),
-                       table(spark, folder, "benchmark"))
-    return keyed.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW,
-                      "left_anti").select(docs.columns)
+    keyed, key = with_keys(docs)
+    found = find_items(keyed.select(F.col(key).alias("doc_id"), "text"),
+                       table(spark, folder, "benchmark")).select(F.col("doc_id").alias(key))
+    # Few documents hold an item, so the others can mostly stay where they are.
+    return join_small(keyed, stored(found.distinct(), "leaks"), key, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import TOKEN_PATTERN, token_count, tokens, utf16_length
 from lineworks.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
+from lineworks.session import scratch_path
 
 
 def emit_tokens(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -112,14 +113,16 @@ def pair_associations(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """How often one token directly follows another, against chance: ``first, second, n, lift``.
 
     ``lift`` is 1 if the second token follows the first as often as it would
-    in random order, and above 1 if the two belong together.
+    in random order, and above 1 if the two belong together. The counts of the
+    pairs are stored in the work folder, as both sides are summed from them.
     """
     row = lines.select(tokens(line_col).alias("t")).where(F.size("t") > 1)
     pairs = row.select(F.explode(F.arrays_zip(
         F.slice("t", 1, F.size("t") - 1).alias("first"), F.slice("t", 2, F.size("t") - 1)
         .alias("second"))).alias("pair")).select("pair.first", "pair.second")
-    counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
-    # Both sums and the total start from the counts, whose shuffle is reused.
+    path = scratch_path(lines.sparkSession, "pair-counts")
+    pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    counts = lines.sparkSession.read.parquet(path)
     leads = counts.groupBy("first").agg(F.sum("n").alias("a"))
     follows = counts.groupBy("second").agg(F.sum("n").alias("b"))
     total = counts.agg(F.sum("n").alias("total")).scalar()
