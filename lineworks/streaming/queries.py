@@ -9,7 +9,9 @@ Three sink patterns, all restartable from their checkpoint:
   volume): a streaming aggregation in update mode, its state in the state
   store; each micro-batch publishes the keys it changed to its own
   partition of a changelog folder (rewritten if the batch is replayed), and
-  the current totals are the latest row of every key;
+  the current totals are the latest row of every key. From time to time the
+  changes so far are folded into one table, so reading the totals does not
+  take longer with every batch;
 * **first per key** (streaming deduplication): a streaming aggregation
   keeps each key's earliest-arrived line in the state store; each
   micro-batch appends the keys it saw for the first time.
@@ -18,6 +20,7 @@ Three sink patterns, all restartable from their checkpoint:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,27 +72,73 @@ def append_to_folder(rows: DataFrame, out_dir: str, checkpoint: str,
 
 
 def publish_updates(totals: DataFrame, changelog: str, checkpoint: str,
-                    once: bool | str = True) -> StreamingQuery:
-    """Publish the rows a streaming aggregation changed, one partition per micro-batch."""
+                    once: bool | str = True, key_cols: Sequence[str] | None = None,
+                    compact_every: int = 100) -> StreamingQuery:
+    """Publish the rows a streaming aggregation changed, one partition per micro-batch.
+
+    With ``key_cols``, the columns that name a total, every
+    ``compact_every``-th micro-batch also folds the changes before it
+    (see :func:`compact_totals`).
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_run(batch, changelog, str(batch_id))
+        if key_cols is not None and batch_id and batch_id % compact_every == 0:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+            compact_totals(batch.sparkSession, changelog, key_cols, schema, batch_id - 1)
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(publish),
                   checkpoint, once)
 
 
+def _folded(spark: SparkSession, changelog: str) -> DataFrame:
+    """One row for each finished fold of a changelog: its last micro-batch and its folder."""
+    return read_stored(spark, f"{changelog.rstrip('/')}-folds", "upto BIGINT, folder STRING")
+
+
+def _latest(rows: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """For every key, its row from the latest micro-batch."""
+    values = [c for c in rows.columns if c not in key_cols]
+    latest = rows.groupBy(*key_cols).agg(
+        F.max_by(F.struct(*values), F.col(RUN_COL).cast("long")).alias("v"))
+    return latest.select(*key_cols, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _changes(spark: SparkSession, changelog: str, schema: str) -> DataFrame:
+    """The last finished fold, and the changes of the micro-batches after it."""
+    runs = read_runs(spark, changelog, schema)
+    fold = _folded(spark, changelog).orderBy(F.desc("upto"), "folder").first()
+    if fold is None:
+        return runs
+    return (read_stored(spark, fold.folder, f"{schema}, {RUN_COL} STRING")
+            .unionByName(runs.where(F.col(RUN_COL).cast("long") > fold.upto)))
+
+
+def compact_totals(spark: SparkSession, changelog: str, key_cols: Sequence[str], schema: str,
+                   upto: int) -> None:
+    """Fold the changes up to micro-batch ``upto`` into one row per key.
+
+    Safe while the stream writes and others read: the fold goes to a folder of
+    its own, and readers use it only once a single small file names it. Until
+    then they read the former fold and the changes since. Only the latest
+    micro-batch of a stream can be replayed, so ``upto`` must be an earlier one.
+    Partitions of the changelog up to ``upto`` are not read any more, and a
+    retention rule may delete them.
+    """
+    folder = f"{changelog.rstrip('/')}-fold-{upto}-{uuid4().hex[:12]}"
+    changes = _changes(spark, changelog, schema).where(F.col(RUN_COL).cast("long") <= upto)
+    _latest(changes, key_cols).write.parquet(folder)
+    (spark.range(1).select(F.lit(upto).cast("long").alias("upto"), F.lit(folder).alias("folder"))
+     .coalesce(1).write.mode("append").parquet(f"{changelog.rstrip('/')}-folds"))
+
+
 def latest_totals(spark: SparkSession, changelog: str, key_cols: Sequence[str],
                   schema: str) -> DataFrame:
     """Current totals: for every key, its row from the latest micro-batch.
 
     ``schema`` is that of the published rows (the aggregation's output).
     """
-    runs = read_runs(spark, changelog, schema)
-    values = [c for c in runs.columns if c not in (*key_cols, RUN_COL)]
-    latest = runs.groupBy(*key_cols).agg(
-        F.max_by(F.struct(*values), F.col(RUN_COL).cast("long")).alias("v"))
-    return latest.select(*key_cols, *[F.col(f"v.{c}").alias(c) for c in values])
+    return _latest(_changes(spark, changelog, schema), key_cols).drop(RUN_COL)
 
 
 def publish_first_per_key(keyed: DataFrame, input_files: DataFrame, out_dir: str,
@@ -215,13 +264,31 @@ def bounded_first_per_key(lines: DataFrame, input_files: DataFrame,
     stays bounded; a retry arriving later than that is emitted again, and a
     line older than the watermark is dropped as late. Files land up to 72 hours
     after their events, so the default waits longer than that.
+
+    Lines without any time can't be told late or early. They pass through as
+    they are, with a NULL ``event_time``, and :func:`bounded_first_rows` settles
+    them when the result is read.
     """
     landed = input_files.select("file_id", F.col("modified_at").alias("_landed"))
-    timed = join_small(lines, landed, "file_id", "left").withColumn(
-        "event_time", F.coalesce(
-            F.try_to_timestamp(F.regexp_extract("line", EVENT_TIME_PATTERN, 1)),
-            F.col("_landed"), F.timestamp_seconds(F.lit(0))))
-    keyed = timed.withColumn("key", extract_key("line", pattern, NO_MATCH_KEY))
-    return (keyed.withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(["key"])
-            .select("key", "file_id", "byte_offset", "line", "event_time"))
+    timed = join_small(lines, landed, "file_id", "left").select(
+        extract_key("line", pattern, NO_MATCH_KEY).alias("key"), "file_id", "byte_offset", "line",
+        F.coalesce(F.try_to_timestamp(F.regexp_extract("line", EVENT_TIME_PATTERN, 1)),
+                   F.col("_landed")).alias("event_time"))
+    firsts = (timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+              .dropDuplicatesWithinWatermark(["key"]))
+    return firsts.unionByName(timed.where(F.col("event_time").isNull()))
+
+
+def bounded_first_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that :func:`bounded_first_per_key` has published to ``out_dir``.
+
+    Of the lines without any time, the first by file and offset stands for a
+    key that has no other line.
+    """
+    rows = appended_rows(spark, out_dir, BOUNDED_FIRST_ROWS)
+    timed = rows.where(F.col("event_time").isNotNull())
+    others = [c for c in rows.columns if c != "key"]
+    untimed = (rows.where(F.col("event_time").isNull()).groupBy("key")
+               .agg(F.min(F.struct(*others)).alias("v"))
+               .join(timed.select("key").distinct(), "key", "left_anti"))
+    return timed.unionByName(untimed.select("key", "v.*"))

@@ -141,3 +141,49 @@ def test_continuous_job_picks_up_new_files(spark, scratch, files):
     got = sorted((r.file_id, r.reason) for r in sq.appended_rows(spark, out, sq.QUARANTINE_ROWS)
                  .collect())
     assert got == [(1, "not_integer"), (2, "empty")]
+
+
+def test_totals_agree_before_during_and_after_compaction(spark, scratch, files):
+    landing, out, cp = (os.path.join(scratch, d) for d in ("landing", "out", "cp"))
+    start = lambda s: sq.publish_updates(sq.word_count_totals(visible_line_stream(s, files)),
+                                         out, cp, key_cols=["word"], compact_every=2)
+
+    def totals():
+        return {r.word: r.n for r in sq.latest_totals(spark, out, ["word"], sq.WORD_TOTALS)
+                .collect()}
+
+    for i, text in enumerate(["a b", "a", "c"]):
+        land(spark, landing, f"f{i}", [(1, 10 * i, text)])
+        run(start, spark, landing)
+    want = {"a": 2, "b": 1, "c": 1}
+    folds = spark.read.parquet(out + "-folds").collect()
+    assert [f.upto for f in folds] == [1]
+    assert totals() == want
+    # A fold that was written but never named, as after a crash, is not read.
+    spark.createDataFrame([("a", 99, "9")], "word STRING, n BIGINT, run STRING").write.parquet(
+        out + "-fold-9-unfinished")
+    assert totals() == want
+    # What a fold covers is not read again: a changed old partition has no effect.
+    spark.createDataFrame([("b", 50)], sq.WORD_TOTALS).write.mode("append").parquet(out + "/run=0")
+    assert totals() == want
+    land(spark, landing, "f3", [(1, 30, "a d")])
+    run(start, spark, landing)
+    sq.compact_totals(spark, out, ["word"], sq.WORD_TOTALS, 2)
+    assert totals() == {"a": 3, "b": 1, "c": 1, "d": 1}
+
+
+def test_bounded_stream_keeps_keys_without_any_time(spark, scratch, files):
+    landing, out, cp = (os.path.join(scratch, d) for d in ("landing", "out", "cp"))
+    start = lambda s: sq.append_to_folder(
+        sq.bounded_first_per_key(visible_line_stream(s, files, dedup=False), files), out, cp)
+    # Made-up lines. File 9 is not in the listing, so its lines have no landing time either.
+    land(spark, landing, "f1", [(1, 0, '{"eventId":"k","ts":"2016-06-01T00:00:00Z"}')])
+    run(start, spark, landing)
+    land(spark, landing, "f2", [(2, 0, '{"eventId":"j","ts":"2016-07-01T00:00:00Z"}')])
+    run(start, spark, landing)
+    land(spark, landing, "f9", [(9, 5, '{"eventId":"u"} again'), (9, 0, '{"eventId":"u"}'),
+                                (9, 0, '{"eventId":"u"}'), (9, 9, '{"eventId":"k"}')])
+    run(start, spark, landing)
+    got = sorted((r.key, r.file_id, r.byte_offset) for r in sq.bounded_first_rows(spark, out)
+                 .collect())
+    assert got == [("j", 2, 0), ("k", 1, 0), ("u", 9, 0)]
