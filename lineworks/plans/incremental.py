@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.operators import keys, words
-from lineworks.operators.sort import with_positions
+from lineworks.operators.joins import join_small
+from lineworks.session import scratch_path
 from lineworks.sources.tables import attach_file_info
 
 RUN_COL = "run"
@@ -24,8 +25,12 @@ RUN_COL = "run"
 
 def write_run(df: DataFrame, table_dir: str, run_id: str) -> None:
     """Replace run ``run_id`` of the stored table with ``df`` (other runs untouched)."""
-    (df.withColumn(RUN_COL, F.lit(str(run_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write_runs(df.withColumn(RUN_COL, F.lit(str(run_id))), table_dir)
+
+
+def write_runs(df: DataFrame, table_dir: str) -> None:
+    """Replace the runs that the ``run`` column of ``df`` names (other runs untouched)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RUN_COL).parquet(table_dir))
 
 
@@ -98,18 +103,29 @@ def compact_first_lines(spark: SparkSession, table_dir: str, input_files: DataFr
 
 # --- append-once table -----------------------------------------------------
 
-def append_batch_once(rows: DataFrame, table_dir: str, batch_id: str,
-                      schema: str = "file_id BIGINT, byte_offset BIGINT, line STRING") -> None:
-    """Append a batch's rows to the output table; rerunning the batch adds nothing.
+def append_batches_once(rows: DataFrame, batches: DataFrame, table_dir: str,
+                        schema: str = "file_id BIGINT, byte_offset BIGINT, line STRING") -> None:
+    """Append the rows of one or more batches to the output table; a rerun adds nothing.
 
-    The batch replaces only its own partition. Rows of files already stored
-    under another batch are left out, so a file that moves to another batch
-    (its landing time corrected, say) is still stored once.
+    ``batches`` has ``file_id, batch``. One job writes all batches given, each
+    replacing only its own partition. Rows of files already stored under
+    another batch are left out, so a file that moves to another batch (its
+    landing time corrected, say) is still stored once.
     """
     spark = rows.sparkSession
-    elsewhere = (read_runs(spark, table_dir, schema)
-                 .where(F.col(RUN_COL) != F.lit(str(batch_id))).select("file_id").distinct())
-    write_run(rows.join(elsewhere, "file_id", "left_anti"), table_dir, batch_id)
+    named = join_small(rows, batches.select("file_id", F.col("batch").cast("string").alias(RUN_COL)),
+                       "file_id")
+    stored = read_runs(spark, table_dir, schema).select(
+        "file_id", F.col(RUN_COL).alias("_stored")).distinct()
+    elsewhere = join_small(stored, batches, "file_id").where("_stored <> batch").select("file_id")
+    write_runs(named.join(elsewhere, "file_id", "left_anti"), table_dir)
+
+
+def append_batch_once(rows: DataFrame, table_dir: str, batch_id: str,
+                      schema: str = "file_id BIGINT, byte_offset BIGINT, line STRING") -> None:
+    """Append one batch, see :func:`append_batches_once`."""
+    batches = rows.select("file_id").distinct().withColumn("batch", F.lit(str(batch_id)))
+    append_batches_once(rows, batches, table_dir, schema)
 
 
 def appended_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
@@ -119,18 +135,30 @@ def appended_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame
 
 # --- restartable totals over files in landing order ------------------------
 
-def landing_batches(spark: SparkSession, files: DataFrame, files_per_batch: int) -> DataFrame:
-    """``file_id, batch``: files numbered in landing order, ``files_per_batch`` a batch.
+def landing_batches(spark: SparkSession, files: DataFrame, batch_lines: int) -> DataFrame:
+    """``file_id, batch``: files in landing order, a new batch about every ``batch_lines`` lines.
 
-    ``files`` has ``file_id, modified_at``. Landing order is ``modified_at``
-    (NULL last), then ``file_id``. The numbering is a distributed total
-    sort, not a single-partition window.
+    ``files`` has ``file_id, modified_at, lines``. Landing order is
+    ``modified_at`` (NULL last), then ``file_id``. Batches follow the volume,
+    so many small files share one and their number does not grow with that of
+    the files. The lines before each file are added up per range of the sorted
+    listing first, so no task passes over all files. The result is stored.
     """
-    ordered = files.select(F.col("modified_at").isNull().alias("late"),
-                           "modified_at", "file_id")
-    ranked = with_positions(spark, ordered.orderBy("late", "modified_at", "file_id"))
-    return ranked.select("file_id", F.expr(f"(pos - 1) div {int(files_per_batch)}")
-                         .alias("batch"))
+    order = [F.col("modified_at").isNull(), F.col("modified_at"), F.col("file_id")]
+    ordered, planned = scratch_path(spark, "landing-order"), scratch_path(spark, "batches")
+    (files.select("file_id", "modified_at", "lines").repartitionByRange(*order)
+     .withColumn("_part", F.spark_partition_id()).write.parquet(ordered))
+    listing = spark.read.parquet(ordered)
+    # One row per partition.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = listing.groupBy("_part").agg(F.sum("lines").alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = listing.join(F.broadcast(offsets), "_part").select("file_id", (
+        F.col("_offset") + F.coalesce(F.sum("lines").over(before), F.lit(0))).alias("_before"))
+    (placed.select("file_id", F.expr(f"_before div {int(batch_lines)}").alias("batch"))
+     .write.parquet(planned))
+    return spark.read.parquet(planned)
 
 
 def committed_files(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -139,38 +167,35 @@ def committed_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def run_line_totals(spark: SparkSession, lens_of: Callable[[DataFrame], DataFrame],
-                    landing: DataFrame, table_dir: str, files_per_batch: int,
+                    landing: DataFrame, table_dir: str, batch_lines: int,
                     stop_after: int | None = None) -> int:
     """Store per-file line counts and lengths, one batch of files at a time.
 
-    ``landing`` lists the files to count (``file_id, modified_at``);
+    ``landing`` lists the files to count (``file_id, modified_at, lines``, the
+    last being how many rows a file has about);
     ``lens_of(batch_files)`` returns ``file_id, len`` for the visible lines
     of the files listed in ``batch_files``. The files already stored are the
-    durable record of progress: each call numbers the remaining files in
-    landing order, cuts them into batches of ``files_per_batch`` and stores
-    each batch's per-file totals as one run, so a stopped job resumes with
-    the next file and no file is counted twice, even if the listing changed
-    meanwhile. ``stop_after`` ends the call after that many batches. Returns
-    the number of batches stored.
+    durable record of progress: each call takes the remaining files in
+    landing order, cuts them into batches of about ``batch_lines`` lines and
+    stores each batch's per-file totals as one run, so a stopped job resumes
+    with the next file and no file is counted twice, even if the listing
+    changed meanwhile. ``stop_after`` ends the call after that many batches.
+    Returns the number of batches stored.
     """
     pending = landing.join(committed_files(spark, table_dir), "file_id", "left_anti")
-    batches = landing_batches(spark, pending, files_per_batch)
-    numbers = sorted(int(r[0]) for r in batches.select("batch").distinct().collect())
-    processed = 0
-    for b in numbers:
-        if stop_after is not None and processed >= stop_after:
-            break
-        chosen = batches.where(F.col("batch") == b)
-        first = chosen.agg(F.min("file_id")).first()[0]
+    batches = landing_batches(spark, pending, batch_lines)
+    todo = batches.groupBy("batch").agg(F.min("file_id").alias("first")).orderBy("batch")
+    runs = (todo if stop_after is None else todo.limit(stop_after)).collect()
+    for run in runs:
+        chosen = batches.where(F.col("batch") == run.batch)
         per_file = lens_of(chosen).groupBy("file_id").agg(
             F.count(F.lit(1)).cast("long").alias("lines"),
             F.coalesce(F.sum("len"), F.lit(0)).cast("long").alias("length"))
         # Files without visible lines are stored too, so they count as done.
         totals = (chosen.select("file_id").join(per_file, "file_id", "left")
                   .fillna(0, ["lines", "length"]))
-        write_run(totals, table_dir, f"from-{first}")
-        processed += 1
-    return processed
+        write_run(totals, table_dir, f"from-{run.first}")
+    return len(runs)
 
 
 def stored_line_totals(spark: SparkSession, table_dir: str) -> DataFrame:

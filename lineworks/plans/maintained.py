@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import utc_day, utf16_length
@@ -51,7 +51,6 @@ def upsert_word_count_table(spark: SparkSession, base_dir: str,
                              files, LANDING_CUTOFF)
     incremental.upsert_word_counts(run1, table_dir, "1")
     incremental.upsert_word_counts(run2, table_dir, "2")
-    incremental.upsert_word_counts(run2, table_dir, "2")  # a repeated run changes nothing
     return incremental.word_count_table(spark, table_dir)
 
 
@@ -65,58 +64,78 @@ def upsert_first_event_lines(spark: SparkSession, base_dir: str,
     run1, run2 = _split_runs(keyed, files, LANDING_CUTOFF)
     incremental.upsert_first_lines(run1, files, table_dir, "1")
     incremental.upsert_first_lines(run2, files, table_dir, "2")
-    incremental.upsert_first_lines(run2, files, table_dir, "2")
     return incremental.first_lines_table(spark, table_dir, files)
 
 
-def incremental_line_totals(spark: SparkSession, base_dir: str, files_per_batch: int = 8,
+def _file_sizes(spark: SparkSession, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_id, modified_at, lines`` of every file holding lines, listed or not.
+
+    One pass over the ``file_id`` column; the listing is stored.
+    """
+    path = scratch_path(spark, "file-sizes")
+    sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    join_small(sizes, files.select("file_id", "modified_at"), "file_id", "left").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _share(sizes: DataFrame, batches: int) -> int:
+    """The lines of a batch, if all lines are to make about so many batches."""
+    return -(-(sizes.agg(F.sum("lines")).first()[0] or 1) // batches)
+
+
+def incremental_line_totals(spark: SparkSession, base_dir: str, batches: int = 3,
                             batches_per_start: int = 2, table_dir: str | None = None) -> DataFrame:
     """Restartable length job over prose files in landing order.
 
-    The job is started repeatedly, each start stopping after
-    ``batches_per_start`` batches, until no file is left; the stored
-    per-file totals record which files are done, so every file is counted
-    exactly once. Returns the totals as ``metric, total`` rows.
+    The files are cut into about ``batches`` batches of equal volume, so how
+    often the table is read does not depend on the number of files. The job is
+    started repeatedly, each start stopping after ``batches_per_start``
+    batches, until no file is left; the stored per-file totals record which
+    files are done, so every file is counted exactly once. Returns the totals
+    as ``metric, total`` rows.
     """
     table_dir = table_dir or scratch_path(spark, "line-totals")
     files = read_input_files(spark, base_dir)
     raw = read_lines(spark, base_dir, "prose_lines")
-    # Every file holding lines, listed or not; unlisted ones sort as unknown landing time.
-    present = raw.select("file_id").distinct()
-    landing = join_small(present, files.select("file_id", "modified_at"), "file_id", "left")
+    landing = _file_sizes(spark, raw, files)
 
     def lens_of(batch_files: DataFrame) -> DataFrame:
         chosen = lines_of_files(raw, batch_files)
         return visible_lines(chosen, files, derive={"len": utf16_length}, keep_line=False)
 
-    while incremental.run_line_totals(spark, lens_of, landing, table_dir, files_per_batch,
-                                      stop_after=batches_per_start):
+    # A start that stores fewer batches than it may has found the last one.
+    while incremental.run_line_totals(spark, lens_of, landing, table_dir, _share(landing, batches),
+                                      stop_after=batches_per_start) == batches_per_start:
         pass
     return incremental.stored_line_totals(spark, table_dir)
 
 
-def append_padded_records_once(spark: SparkSession, base_dir: str,
+def append_padded_records_once(spark: SparkSession, base_dir: str, jobs: int = 2,
                                table_dir: str | None = None) -> DataFrame:
-    """Padded dated records appended batch by batch (one batch per landing day).
+    """Padded dated records appended to a table, one batch per landing day.
 
-    Each batch reads only its own files (see
-    :func:`lineworks.sources.tables.lines_of_files`). The first batch is run a second time to show that a
-    rerun adds no rows.
+    Days are taken in order, as many together as make up one of about ``jobs``
+    equal shares of the lines. Each job reads only its own files (see
+    :func:`lineworks.sources.tables.lines_of_files`) and replaces only the
+    days it holds, so any of them can run again.
     """
     table_dir = table_dir or scratch_path(spark, "padded-records")
     files = read_input_files(spark, base_dir)
     raw = read_lines(spark, base_dir, "record_lines")
-    present = raw.select("file_id").distinct()
     # Files without a landing time, and files missing from the listing, form the last batch.
-    batches = join_small(present, files.select("file_id", "modified_at"), "file_id", "left") \
-        .select("file_id", F.coalesce(utc_day("modified_at").cast("string"),
-                                      F.lit("unknown")).alias("batch"))
-    batch_ids = sorted(r[0] for r in batches.select("batch").distinct().collect())
-    for b in batch_ids + batch_ids[:1]:
-        chosen = lines_of_files(raw, batches.where(F.col("batch") == b))
-        lines = visible_lines(chosen, files)
-        incremental.append_batch_once(
-            records.filter_pad(lines).select("file_id", "byte_offset", "line"), table_dir, b)
+    sizes = _file_sizes(spark, raw, files).withColumn(
+        "batch", F.coalesce(utc_day("modified_at").cast("string"), F.lit("unknown")))
+    # One row per day.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    days = (sizes.groupBy("batch").agg(F.sum("lines").alias("lines"))
+            .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+            .groupBy(F.expr(f"before div {_share(sizes, jobs)}").alias("job"))
+            .agg(F.min("batch").alias("first"), F.max("batch").alias("last")))
+    for job in days.orderBy("job").collect():
+        chosen = sizes.where(F.col("batch").between(job.first, job.last)).select("file_id", "batch")
+        lines = visible_lines(lines_of_files(raw, chosen), files)
+        incremental.append_batches_once(
+            records.filter_pad(lines).select("file_id", "byte_offset", "line"), chosen, table_dir)
     return incremental.appended_rows(spark, table_dir,
                                      "file_id BIGINT, byte_offset BIGINT, line STRING")
 

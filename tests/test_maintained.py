@@ -28,13 +28,16 @@ def test_upsert_word_count_table_equals_batch(spark, base, scratch):
 
 
 def test_upsert_first_event_lines_equals_batch(spark, base, scratch):
-    got = maintained.upsert_first_event_lines(spark, base, os.path.join(scratch, "t"))
+    table = os.path.join(scratch, "t")
+    got = maintained.upsert_first_event_lines(spark, base, table)
     assert same(got, reports.first_event_line_by_arrival(spark, base))
+    again = maintained.upsert_first_event_lines(spark, base, table)  # whole rerun
+    assert same(again, reports.first_event_line_by_arrival(spark, base))
 
 
 def test_incremental_totals_survive_stops(spark, base, scratch):
     table = os.path.join(scratch, "t")
-    got = maintained.incremental_line_totals(spark, base, files_per_batch=1,
+    got = maintained.incremental_line_totals(spark, base, batches=1_000_000,  # one file each
                                              batches_per_start=1, table_dir=table)
     assert same(got, reports.line_length_totals(spark, base))
     stored = incremental.read_runs(spark, table, incremental.FILE_TOTALS_SCHEMA)
@@ -43,7 +46,9 @@ def test_incremental_totals_survive_stops(spark, base, scratch):
 
 
 def test_append_once_has_no_repeats(spark, base, scratch):
-    got = maintained.append_padded_records_once(spark, base, os.path.join(scratch, "t"))
+    table = os.path.join(scratch, "t")
+    maintained.append_padded_records_once(spark, base, 1_000_000, table)  # one day each
+    got = maintained.append_padded_records_once(spark, base, 2, table)  # a rerun adds no rows
     rows = got.select("file_id", "byte_offset").collect()
     assert len(rows) == len(set(rows))
     want = reports.filter_pad_dated_records(spark, base).select("line")
@@ -90,7 +95,8 @@ def test_totals_resume_after_the_listing_changes(spark, scratch):
         return lens.join(batch_files.select("file_id"), "file_id", "left_semi")
 
     def landing(listing):
-        return listing.selectExpr("file_id", "CAST(d AS TIMESTAMP) AS modified_at")
+        return listing.selectExpr("file_id", "CAST(d AS TIMESTAMP) AS modified_at",
+                                  "file_id AS lines")
 
     assert incremental.run_line_totals(spark, lens_of, landing(before), table, 2, 1) == 1
     while incremental.run_line_totals(spark, lens_of, landing(after), table, 2, 1):
@@ -127,3 +133,17 @@ def test_compaction_keeps_the_folded_table(spark, base, scratch):
     incremental.compact_first_lines(spark, first, files, first_c)
     assert same(incremental.first_lines_table(spark, first_c, files),
                 reports.first_event_line_by_arrival(spark, base))
+
+
+def test_batches_follow_the_volume_in_landing_order(spark):
+    # A made-up listing: sizes differ widely, and two files have no landing time.
+    sizes = {1: (5, 10), 2: (4, 1), 3: (None, 3), 4: (1, 500), 5: (2, 1), 6: (2, 1), 7: (None, 900)}
+    files = spark.createDataFrame([(f, at, n) for f, (at, n) in sizes.items()],
+                                  "file_id BIGINT, at BIGINT, lines BIGINT").selectExpr(
+        "file_id", "timestamp_seconds(at) AS modified_at", "lines")
+    want, before = {}, 0
+    for f in sorted(sizes, key=lambda f: (sizes[f][0] is None, sizes[f][0] or 0, f)):
+        want[f], before = before // 100, before + sizes[f][1]
+    for parts in (files.repartition(1), files.repartition(5)):
+        got = incremental.landing_batches(spark, parts, 100)
+        assert {r.file_id: r.batch for r in got.collect()} == want
