@@ -27,7 +27,15 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
         moved = joined.where(F.col("v") != F.col("m")).select(
             F.col("v").alias("u"), F.col("m").alias("v")).union(
             least.select("u", F.col("m").alias("v")))
-    return moved.where(F.col("u") != F.col("v")).distinct()
+    return moved.where(F.col("u") != F.col("v"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node is either the centre ``v`` of its edges or has one edge, to a centre."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("v", F.lit(0), F.lit(1)))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+            .where("up > 1 OR (up > 0 AND down > 0)").isEmpty())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,12 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     u, v = edges.columns
     now = stored(edges.select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v"))
                  .where(F.col("u") != F.col("v")).distinct(), "edges")
-    state = None
-    while True:
-        now = stored(_to_smallest(_to_smallest(now, True), False), "edges")
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
+    while not _are_stars(now):
+        now = stored(_to_smallest(_to_smallest(now, True), False).distinct(), "edges")
     found = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return found.union(found.select("component", "component").distinct())
