@@ -48,6 +48,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 def stream_main(argv: list[str]) -> int:
     """``stream JOB --listing LISTING LANDING OUTPUT CHECKPOINT [--continuous]``."""
     from lineworks.streaming.jobs import STREAM_JOBS, run_stream_job
+    from lineworks.streaming.lines import BATCH_BYTES
 
     p = argparse.ArgumentParser(prog="lineworks stream",
                                 description="run a streaming job over a landing folder")
@@ -60,7 +61,10 @@ def stream_main(argv: list[str]) -> int:
                    help="keep running; by default process what has landed and stop")
     p.add_argument("--interval", default=None,
                    help="with --continuous: time between micro-batches (default 30 seconds)")
-    p.add_argument("--max-files-per-trigger", type=int, default=16)
+    p.add_argument("--max-bytes-per-trigger", type=int, default=BATCH_BYTES,
+                   help="how much of the landed files a micro-batch takes (default 256 MB)")
+    p.add_argument("--max-files-per-trigger", type=int, default=None,
+                   help="take this many files a micro-batch instead, whatever their size")
     p.add_argument("--state-partitions", type=int, default=None,
                    help="state partitions, fixed at the job's first start")
     p.add_argument("--copies-within", default=None,
@@ -72,6 +76,7 @@ def stream_main(argv: list[str]) -> int:
                            args.checkpoint,
                            once=(args.interval or False) if args.continuous else True,
                            max_files_per_trigger=args.max_files_per_trigger,
+                           max_bytes_per_trigger=args.max_bytes_per_trigger,
                            state_partitions=args.state_partitions,
                            copies_within=args.copies_within)
     query.awaitTermination()

@@ -2,8 +2,8 @@
 
 A landing folder receives Parquet files of line rows (``file_id,
 byte_offset, line``) as input files arrive; Spark's file source picks them up
-in modification-time order, ``max_files_per_trigger`` at a time. The
-reader applies the same rules as the batch reader: hidden files and NULL
+in modification-time order. A micro-batch takes files up to a volume, so many
+small files share one. The reader applies the same rules as the batch reader: hidden files and NULL
 lines are dropped (the file listing is a static side, re-read every
 micro-batch), a line position seen before is dropped using streaming
 de-duplication state, and a first line's byte-order mark is removed.
@@ -21,14 +21,24 @@ from lineworks.operators.joins import join_small
 from lineworks.sources.tables import hidden_file_ids
 
 LINE_SCHEMA = "file_id BIGINT, byte_offset BIGINT, line STRING"
+# How much of the landed files a micro-batch takes, unless told otherwise.
+BATCH_BYTES = 256 << 20
 
 
-def read_landed_lines(spark: SparkSession, landing: str,
-                      max_files_per_trigger: int = 16) -> DataFrame:
-    """A streaming DataFrame of the line rows in files landing under ``landing``."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+def read_landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """A streaming DataFrame of the line rows in files landing under ``landing``.
+
+    Every micro-batch has a cost of its own (state commits, logs), so their
+    number follows the volume that landed, not the number of files. With
+    ``max_files_per_trigger``, files are counted instead.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def visible_line_stream(lines: DataFrame, input_files: DataFrame,

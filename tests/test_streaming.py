@@ -187,3 +187,21 @@ def test_bounded_stream_keeps_keys_without_any_time(spark, scratch, files):
     got = sorted((r.key, r.file_id, r.byte_offset) for r in sq.bounded_first_rows(spark, out)
                  .collect())
     assert got == [("j", 2, 0), ("k", 1, 0), ("u", 9, 0)]
+
+
+def test_small_files_share_a_batch(spark, scratch, files):
+    landing = os.path.join(scratch, "landing")
+    for at in range(0, 40, 2):
+        land(spark, landing, f"f{at}", [(1, at, "a")])
+
+    def batches(name, **limit):
+        out, cp = os.path.join(scratch, name), os.path.join(scratch, name + "-cp")
+        query = sq.append_to_folder(sq.word_token_rows(visible_line_stream(
+            read_landed_lines(spark, landing + "/*", **limit), files, dedup=False)), out, cp)
+        query.awaitTermination()
+        assert sq.appended_rows(spark, out, sq.TOKEN_ROWS).count() == 20
+        return len([f for f in os.listdir(cp + "/commits") if f.isdigit()])
+
+    assert batches("by-volume") == 1
+    assert batches("one-file-each", max_bytes_per_trigger=1) == 20
+    assert batches("by-number", max_files_per_trigger=10) == 2
