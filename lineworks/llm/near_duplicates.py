@@ -299,47 +299,52 @@ def compare(pairs: DataFrame, docs: DataFrame, standing: DataFrame, grades) -> D
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Row keys are hashes: only a text that has the wanted set is taken.
-            tokens = {key: _ordered(found, grades.value)[::-1].tobytes()
-                      for key, found in zip(batch.column(0).to_pylist(),
-                                            shingle_sets(batch.column(1), WORDS), strict=True)
-                      if len(found) and _key(found) == key}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens, pa.int64()), pa.array(tokens.values(), pa.binary())],
-                ["key", "tokens"])
+            right = [bool(len(found)) and _key(found) == key
+                     for key, found in zip(batch.column(0).to_pylist(),
+                                           shingle_sets(batch.column(1), WORDS), strict=True)]
+            yield batch.filter(pa.array(right, pa.bool_()))
+
+    def sets(texts: pa.Array, keys: np.ndarray) -> dict[int, np.ndarray]:
+        """The set of each key, frequent sequences first."""
+        once, rows = np.unique(keys, return_index=True)
+        return {key: _ordered(found, grades.value)[::-1] for key, found in zip(
+            once.tolist(), shingle_sets(texts.take(pa.array(rows)), WORDS), strict=True)}
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            probes, facing = sets(batch.column(2), a), sets(batch.column(3), b)
             linked = np.zeros(len(a), bool)
-            for rows in np.split(np.argsort(a, kind="stable"), np.flatnonzero(
-                    np.diff(np.sort(a))) + 1):
-                if len(rows):
-                    facing = [np.frombuffer(batch.column(3)[i].as_buffer(), np.int64)
-                              for i in rows.tolist()]
-                    probe = np.frombuffer(batch.column(2)[int(rows[0])].as_buffer(), np.int64)
-                    linked[rows] = PrefixTree(facing).linked(np.sort(probe))
+            for key, probe in probes.items():
+                rows = np.flatnonzero(a == key)
+                linked[rows] = PrefixTree([facing[other] for other in b[rows].tolist()]).linked(
+                    np.sort(probe))
             yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(b[linked])], ["a", "b"])
 
     # One text stands for all that have its set.
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     wanted = standing.join(keys, "key").select("key", "row_key")
     texts = join_small(docs.select(_row_key(), "text"), stored(wanted, "wanted"), "row_key")
-    loaded = (texts.select("key", "text").mapInArrow(load, "key long, tokens binary")
-              .dropDuplicates(["key"]))
-    facing = pairs.join(loaded.select(F.col("key").alias("b"), F.col("tokens").alias("b_tokens")), "b")
-    both = facing.join(loaded.select(F.col("key").alias("a"), F.col("tokens").alias("a_tokens")), "a")
-    return both.select("a", "b", "a_tokens", "b_tokens").mapInArrow(check, "a long, b long")
+    # Texts travel, not their sets: they take half the room.
+    loaded = texts.select("key", "text").mapInArrow(load, "key long, text string").dropDuplicates(["key"])
+    facing = pairs.join(loaded.select(F.col("key").alias("b"), F.col("text").alias("b_text")), "b")
+    both = facing.join(loaded.select(F.col("key").alias("a"), F.col("text").alias("a_text")), "a")
+    return both.select("a", "b", "a_text", "b_text").mapInArrow(check, "a long, b long")
 
 
 def open_meetings(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """The meetings of sets that are still in different groups, with the ``component`` of each."""
+    """The meetings of sets that are still in different groups, with the ``component`` of each.
+
+    All rows of a meeting are in one partition.
+    """
     grouped = met.select("token", "key", "n", "place").join(
         groups.select(F.col("node").alias("key"), "component"), "key", "left").select(
         "token", F.coalesce("component", "key").alias("component"), "key", "n", "place")
-    mixed_groups = (grouped.groupBy("token").agg(F.min("component").alias("lo"),
-                                                 F.max("component").alias("hi"))
-                    .where("lo <> hi").select("token"))
-    return grouped.join(mixed_groups, "token")
+    # Both ends come from one pass over each meeting, so its rows are moved once.
+    whole = Window.partitionBy("token")
+    return (grouped.select("*", F.min("component").over(whole).alias("lo"),
+                           F.max("component").over(whole).alias("hi"))
+            .where("lo <> hi").drop("lo", "hi"))
 
 
 def most_met(faced: DataFrame, standing: DataFrame) -> DataFrame:
@@ -348,7 +353,9 @@ def most_met(faced: DataFrame, standing: DataFrame) -> DataFrame:
     A set has at most as many hubs as it has first sequences. Which of the hubs
     is taken depends on a hash, so that the pairs hold large groups together.
     """
-    hubs = (faced.groupBy("key", "hub").agg(F.count("*").alias("times")).groupBy("key")
+    # Dealt by key alone, the rows are in place for both groupings.
+    hubs = (faced.select("key", "hub").repartition("key")
+            .groupBy("key", "hub").agg(F.count("*").alias("times")).groupBy("key")
             .agg(F.collect_list(F.struct("times", F.xxhash64("key", "hub").alias("order"), "hub"))
                  .alias("hubs")))
     near = possible(hubs.select(F.col("key").alias("a"), F.explode(F.slice(F.sort_array(
@@ -459,8 +466,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     faced = stored(most_met(met.where("key <> hub"), standing), "faced")
     groups = connected_components(compare(faced, docs, standing, grades))
     for _ in range(ROUNDS):
-        others = (open_meetings(met, groups).repartition("token")
-                  .sortWithinPartitions("token").mapInArrow(_face_others, "key long, hub long"))
+        others = (open_meetings(met, groups).sortWithinPartitions("token")
+                  .mapInArrow(_face_others, "key long, hub long"))
         faced = stored(most_met(others, standing), "faced")
         # Nodes linked to their component stand for the links found so far.
         groups = connected_components(groups.union(compare(faced, docs, standing, grades)))
