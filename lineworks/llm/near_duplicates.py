@@ -30,6 +30,7 @@ Sequences are compared as hashes of 55 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -57,8 +58,11 @@ BADGE_BYTES = 64
 BEFORE = 3
 # How often sets are compared with one of another group that they meet.
 ROUNDS = 2
-# How many members of a meeting a set looks at to find one of another group.
+# How many members of a meeting a set looks at to find one that it can be linked with.
 TRIES = 16
+# Meetings are looked for in so many shares, one after another. Only one share of the
+# sequences is on the disks at a time; each share costs a pass over the texts.
+SHARES = 2
 
 
 def _needed(a, b):
@@ -167,22 +171,25 @@ def _ordered(found: np.ndarray, grades: np.ndarray) -> np.ndarray:
                    | (found >> np.uint64(9))).astype(np.int64)
 
 
-def meetings(docs: DataFrame, grades) -> DataFrame:
-    """Where different sets share one of their first sequences.
+def meetings(docs: DataFrame, grades, share: int) -> DataFrame:
+    """Where different sets share one of their first sequences, for one of ``SHARES`` shares of these.
 
     Returns ``token`` (the sequence), ``key`` and ``n`` of each set that has
-    it, its ``place`` there, and ``hub``, another set that has it. Sequences that only one set has are
-    left out. A task passes on equal sets once.
+    it, its ``place`` there, and ``hub``, another set that it can be linked with there, or
+    itself if none was found. Left out are sequences that only one set has, and sets that
+    can be linked with none of the others there. A task passes on equal sets once.
     """
     def first_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            tokens, keys, sizes = [], [], []
+            tokens, places, keys, sizes = [], [], [], []
             for found in shingle_sets(batch.column(0), WORDS):
                 key = _key(found) if len(found) else None
                 if key is not None and key not in seen:
                     seen.add(key)
-                    tokens.append(_ordered(found, grades.value)[:len(found) - _rest(len(found))])
+                    first = _ordered(found, grades.value)[:len(found) - _rest(len(found))]
+                    places.append(np.flatnonzero(first % SHARES == share))
+                    tokens.append(first[places[-1]])
                     keys.append(key)
                     sizes.append(len(found))
             lengths = [len(t) for t in tokens]
@@ -190,7 +197,7 @@ def meetings(docs: DataFrame, grades) -> DataFrame:
                 [pa.array(np.concatenate([*tokens, np.zeros(0, np.int64)])),
                  pa.array(np.repeat(np.array(keys, np.int64), lengths)),
                  pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                 pa.array(np.concatenate([*map(np.arange, lengths), np.zeros(0)]).astype(np.int32))],
+                 pa.array(np.concatenate([*places, np.zeros(0)]).astype(np.int32))],
                 ["token", "key", "n", "place"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,23 +222,54 @@ def meetings(docs: DataFrame, grades) -> DataFrame:
             .mapInArrow(shared, "token long, key long, n int, place int, hub long"))
 
 
-def _mark(token, key, n, place, hub, last: bool):
-    """Rows of meetings, each with a hub; the last row is held back unless it is the ``last``.
+def _can_link(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether sets that meet are in different groups and this can be the first place they share.
 
-    ``hub`` is the token and a member of the meeting that a former batch left open.
+    Two linked sets have their first common sequence so early in both that
+    the overlap they need still fits behind it. Where they meet later on, they
+    can only be linked if they have met before.
     """
+    _, group, _, n, place = rows
+    need = _needed(n[i], n[j])
+    return (group[i] != group[j]) & (place[i] <= n[i] - need) & (place[j] <= n[j] - need)
+
+
+def _partners(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each set at a meeting, the row of one that it can be linked with, and how many meet.
+
+    The row is its own if none of ``TRIES`` members will do. Which is taken depends on a
+    hash: sets that share many tokens then face several others, and a group does not
+    depend on one of them being close to all.
+    """
+    token, _, key = rows[:3]
     starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
     sizes = np.diff(np.append(starts, len(token)))
-    # Another member of the meeting, picked by hash: sets that share many tokens then face
-    # several others, and a group does not depend on one of them being close to all.
     first, width = np.repeat(starts, sizes), np.repeat(sizes, sizes)
     step = (mixed((key ^ token).astype(np.uint64)) % width.astype(np.uint64)).astype(np.int64)
-    step = np.where(first + step == np.arange(len(key)), (step + 1) % width, step)
-    hubs, lone = key[first + step], width == 1
+    found, left = np.arange(len(key)), np.arange(len(key))
+    for more in range(TRIES):
+        left = left[width[left] > more]
+        other = first[left] + (step[left] + more) % width[left]
+        fit = _can_link(rows, left, other)
+        found[left[fit]] = other[fit]
+        left = left[~fit]
+    return found, width
+
+
+def _mark(token, key, n, place, hub, last: bool):
+    """Rows of meetings, each with a hub; the last row is held back unless it is the ``last``.
+
+    ``hub`` is the token and a member of the meeting that a former batch left open.
+    """
+    found, width = _partners([token, key, key, n, place])
+    hubs, lone = key[found], width == 1
+    # Of a meeting that is not all here, nothing can be left out.
+    torn = (token == token[-1]) & (not last)
     if hub[0] is not None and token[0] == hub[0]:
         hubs[0], lone[0] = hub[1], False
+        torn |= token == token[0]
     open_hub = (token[-1], hubs[-1]) if not lone[-1] else (None, None)
-    keep = ~lone
+    keep = ~lone & (torn | (width > TRIES) | (hubs != key))
     if not last:
         keep[-1] = False
     return pa.RecordBatch.from_arrays(
@@ -273,10 +311,16 @@ class PrefixTree:
         return out
 
 
-def possible(pairs: DataFrame, standing: DataFrame) -> DataFrame:
+def among(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the ``sets`` whose ``key`` is in one of the stored pairs (``a``, ``b``)."""
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    return join_small(sets, stored(keys, "wanted"), "key")
+
+
+def possible(pairs: DataFrame, sets: DataFrame, by: str) -> DataFrame:
     """Those of the pairs (``a``, ``b``) of set keys that can be linked by their outlines.
 
-    ``standing`` has ``key``, ``n`` and ``outline`` of each different set.
+    ``sets`` has ``key``, ``n`` and the column ``by``, which holds outlines or badges.
     """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -288,9 +332,9 @@ def possible(pairs: DataFrame, standing: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(fit))
 
     for side in "ab":
-        pairs = pairs.join(standing.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"),
-                                           F.col("outline").alias(f"outline_{side}")), side)
-    return pairs.select("a", "b", "n_a", "n_b", "outline_a", "outline_b").mapInArrow(
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"),
+                                       F.col(by).alias(f"{by}_{side}")), side)
+    return pairs.select("a", "b", "n_a", "n_b", f"{by}_a", f"{by}_b").mapInArrow(
         check, "a long, b long")
 
 
@@ -322,8 +366,7 @@ def compare(pairs: DataFrame, docs: DataFrame, standing: DataFrame, grades) -> D
             yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(b[linked])], ["a", "b"])
 
     # One text stands for all that have its set.
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = standing.join(keys, "key").select("key", "row_key")
+    wanted = among(standing.select("key", "row_key"), pairs)
     texts = join_small(docs.select(_row_key(), "text"), stored(wanted, "wanted"), "row_key")
     # Texts travel, not their sets: they take half the room.
     loaded = texts.select("key", "text").mapInArrow(load, "key long, text string").dropDuplicates(["key"])
@@ -358,38 +401,21 @@ def most_met(faced: DataFrame, standing: DataFrame) -> DataFrame:
             .groupBy("key", "hub").agg(F.count("*").alias("times")).groupBy("key")
             .agg(F.collect_list(F.struct("times", F.xxhash64("key", "hub").alias("order"), "hub"))
                  .alias("hubs")))
-    near = possible(hubs.select(F.col("key").alias("a"), F.explode(F.slice(F.sort_array(
-        "hubs", False), 1, HUBS)).alias("hub")).select("a", F.col("hub.hub").alias("b")), standing)
+    chosen = hubs.select(F.col("key").alias("a"), F.explode(F.slice(F.sort_array(
+        "hubs", False), 1, HUBS)).alias("hub")).select("a", F.col("hub.hub").alias("b"))
+    # Badges are small. Outlines are only moved for the pairs that these leave.
+    alike = stored(possible(chosen, standing, "badge"), "alike")
+    near = possible(alike, among(standing.select("key", "n", "outline"), alike), "outline")
     return (near.groupBy("a").agg(F.min_by("b", F.xxhash64("a", "b")).alias("b"))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
-def _can_link(rows: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether sets that meet are in different groups and this can be the first place they share.
-
-    Two linked sets have their first common sequence so early in both that
-    the overlap they need still fits behind it. Where they meet later on, they
-    can only be linked if they have met before.
-    """
-    _, group, _, n, place = rows
-    need = _needed(n[i], n[j])
-    return (group[i] != group[j]) & (place[i] <= n[i] - need) & (place[j] <= n[j] - need)
-
-
 def _face_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each set at a meeting, one of another group that it can be linked with, picked by hash."""
     for batch in batches:
         rows = [batch.column(i).to_numpy() for i in range(5)]
-        token, _, key = rows[:3]
-        starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-        sizes = np.diff(np.append(starts, len(token)))
-        first, width = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-        step = (mixed((key ^ token).astype(np.uint64)) % width.astype(np.uint64)).astype(np.int64)
-        found, itself = np.arange(len(key)), np.arange(len(key))
-        for more in range(TRIES):
-            other = first + (step + more) % width
-            found = np.where((found == itself) & _can_link(rows, itself, other), other, found)
-        linked = found != itself
+        found, key = _partners(rows)[0], rows[2]
+        linked = found != np.arange(len(key))
         yield pa.RecordBatch.from_arrays([pa.array(key[linked]), pa.array(key[found[linked]])],
                                          ["key", "hub"])
 
@@ -462,7 +488,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     standing = stored(sets.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("n").alias("n"),
         F.first("outline").alias("outline"), F.first("badge").alias("badge")), "sets")
-    met = stored(meetings(docs, grades), "meetings")
+    met = reduce(DataFrame.union, [stored(meetings(docs, grades, share), "meetings")
+                                   for share in range(SHARES)])
     faced = stored(most_met(met.where("key <> hub"), standing), "faced")
     groups = connected_components(compare(faced, docs, standing, grades))
     for _ in range(ROUNDS):
@@ -471,7 +498,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         faced = stored(most_met(others, standing), "faced")
         # Nodes linked to their component stand for the links found so far.
         groups = connected_components(groups.union(compare(faced, docs, standing, grades)))
-    pairs = stored(possible(open_pairs(met, groups, standing).distinct(), standing), "open-pairs")
+    met_again = stored(open_pairs(met, groups, standing).distinct(), "open-pairs")
+    pairs = stored(possible(met_again, among(standing.select("key", "n", "outline"), met_again),
+                            "outline"), "near-pairs")
     groups = connected_components(groups.union(compare(pairs, docs, standing, grades)))
     named = (standing.join(groups.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
